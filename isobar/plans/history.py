@@ -59,3 +59,86 @@ def upsert_feed_into_refined(spark: SparkSession, tables_dir: str, table_path: s
 
 
 
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+
+# The newest snapshot: rows whose run date is the greatest valid dd-MM-yyyy date.
+LATEST_SNAPSHOT_SQL = """
+SELECT * FROM refined_obs
+WHERE as_of_date = (
+  SELECT as_of_date FROM refined_obs
+  WHERE regexp_full_match(as_of_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+    AND try_strptime(as_of_date, '%d-%m-%Y') IS NOT NULL
+  ORDER BY try_strptime(as_of_date, '%d-%m-%Y') DESC
+  LIMIT 1)
+"""
+
+SNAPSHOT_ROW_COUNTS_SQL = """
+SELECT as_of_date,
+       CASE WHEN regexp_full_match(as_of_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+            THEN CAST(try_strptime(as_of_date, '%d-%m-%Y') AS DATE) END AS run_date,
+       count(*) AS n_rows,
+       count(DISTINCT stationNumber) AS n_stations,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM refined_obs r2 WHERE r2.as_of_date = r.as_of_date)) AS n_distinct
+FROM refined_obs r
+GROUP BY as_of_date
+"""
+
+STATION_COUNTS_BY_SNAPSHOT_SQL = """
+SELECT stationNumber, as_of_date, count(*) AS n_rows FROM refined_obs GROUP BY stationNumber, as_of_date
+"""
+
+INVALID_TIMESTAMPS_SQL = """
+SELECT as_of_date, stationNumber, reason, count(*) AS n_rows FROM (
+  SELECT as_of_date, stationNumber,
+    CASE WHEN year NOT BETWEEN 1 AND 9999 THEN 'bad_year'
+         WHEN month NOT BETWEEN 1 AND 12 THEN 'bad_month'
+         WHEN day NOT BETWEEN 1 AND CASE WHEN month = 2 THEN
+               CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 29 ELSE 28 END
+             WHEN month IN (4, 6, 9, 11) THEN 30 ELSE 31 END THEN 'bad_day'
+         WHEN hour NOT BETWEEN 0 AND 23 THEN 'bad_hour' END AS reason
+  FROM refined_obs) t
+WHERE reason IS NOT NULL
+GROUP BY as_of_date, stationNumber, reason
+"""
+
+SNAPSHOT_DIFF_SQL = """
+WITH dates AS (
+  SELECT as_of_date, lag(as_of_date) OVER (ORDER BY d) AS prev_date FROM (
+    SELECT DISTINCT as_of_date, try_strptime(as_of_date, '%d-%m-%Y') AS d FROM refined_obs
+    WHERE regexp_full_match(as_of_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+      AND try_strptime(as_of_date, '%d-%m-%Y') IS NOT NULL)),
+counts AS (
+  SELECT stationNumber, year, month, day, hour, air_temperature, dew_temperature, sea_level_pressure,
+         wind_direction, wind_speed_rate, sky_condition, liqd_per_dept_dimen_hr, liqd_per_dept_dimen_6hr,
+         as_of_date, count(*) AS c
+  FROM refined_obs GROUP BY ALL),
+cur AS (SELECT c.* FROM counts c JOIN dates d USING (as_of_date) WHERE d.prev_date IS NOT NULL),
+prev AS (SELECT c.* EXCLUDE (as_of_date), d.as_of_date FROM counts c JOIN dates d ON c.as_of_date = d.prev_date),
+j AS (
+  SELECT coalesce(a.as_of_date, b.as_of_date) AS as_of_date,
+         coalesce(a.stationNumber, b.stationNumber) AS stationNumber, coalesce(a.year, b.year) AS year,
+         coalesce(a.month, b.month) AS month, coalesce(a.day, b.day) AS day, coalesce(a.hour, b.hour) AS hour,
+         coalesce(a.air_temperature, b.air_temperature) AS air_temperature,
+         coalesce(a.dew_temperature, b.dew_temperature) AS dew_temperature,
+         coalesce(a.sea_level_pressure, b.sea_level_pressure) AS sea_level_pressure,
+         coalesce(a.wind_direction, b.wind_direction) AS wind_direction,
+         coalesce(a.wind_speed_rate, b.wind_speed_rate) AS wind_speed_rate,
+         coalesce(a.sky_condition, b.sky_condition) AS sky_condition,
+         coalesce(a.liqd_per_dept_dimen_hr, b.liqd_per_dept_dimen_hr) AS liqd_per_dept_dimen_hr,
+         coalesce(a.liqd_per_dept_dimen_6hr, b.liqd_per_dept_dimen_6hr) AS liqd_per_dept_dimen_6hr,
+         coalesce(a.c, 0) - coalesce(b.c, 0) AS delta
+  FROM cur a FULL OUTER JOIN prev b
+    ON a.as_of_date = b.as_of_date AND a.stationNumber = b.stationNumber AND a.year = b.year
+   AND a.month = b.month AND a.day = b.day AND a.hour = b.hour AND a.air_temperature = b.air_temperature
+   AND a.dew_temperature = b.dew_temperature AND a.sea_level_pressure = b.sea_level_pressure
+   AND a.wind_direction = b.wind_direction AND a.wind_speed_rate = b.wind_speed_rate
+   AND a.sky_condition = b.sky_condition AND a.liqd_per_dept_dimen_hr = b.liqd_per_dept_dimen_hr
+   AND a.liqd_per_dept_dimen_6hr = b.liqd_per_dept_dimen_6hr)
+SELECT as_of_date, CASE WHEN delta > 0 THEN 'added' ELSE 'removed' END AS change,
+       stationNumber, year, month, day, hour, air_temperature, dew_temperature, sea_level_pressure,
+       wind_direction, wind_speed_rate, sky_condition, liqd_per_dept_dimen_hr, liqd_per_dept_dimen_6hr,
+       CAST(abs(delta) AS BIGINT) AS n
+FROM j WHERE delta <> 0
+"""

@@ -119,3 +119,66 @@ def run_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+
+AVG_TEMPERATURE_BY_HOUR_SQL = """
+SELECT stationNumber, hour, avg(air_temperature) AS avg_temperature FROM refined_obs GROUP BY stationNumber, hour
+"""
+
+RECORD_COUNT_BY_STATION_SQL = """
+SELECT stationNumber, count(air_temperature) AS Total_Records FROM refined_obs GROUP BY stationNumber
+"""
+
+AVG_WIND_BY_MONTH_SQL = """
+SELECT stationNumber, month, avg(wind_speed_rate) AS sum_wid_spd FROM refined_obs GROUP BY stationNumber, month
+"""
+
+TEMPERATURE_BY_SKY_PIVOT_SQL = """
+PIVOT (SELECT stationNumber, sky_condition, air_temperature FROM refined_obs)
+ON sky_condition USING CAST(sum(air_temperature) AS BIGINT) GROUP BY stationNumber
+"""
+
+# Report label of a sky code, written out as a CASE for the reference queries.
+SKY_LABEL_CASE_SQL = """
+CASE WHEN sky_condition IS NULL THEN NULL
+     WHEN sky_condition = 0 THEN 'None' WHEN sky_condition = 1 THEN 'One_okta'
+     WHEN sky_condition = 2 THEN 'Two_okta' WHEN sky_condition = 3 THEN 'three_okta'
+     WHEN sky_condition = 4 THEN 'foru_okta' WHEN sky_condition = 5 THEN 'five_okta'
+     WHEN sky_condition = 6 THEN 'six_okta' WHEN sky_condition = 7 THEN 'seven_okta'
+     WHEN sky_condition = 8 THEN 'eight_okta' WHEN sky_condition = 9 THEN 'Sky_obscured'
+     WHEN sky_condition = 10 THEN 'Partial_obscuration' WHEN sky_condition = 11 THEN 'Thin_scattered'
+     WHEN sky_condition = 12 THEN 'Scattered' WHEN sky_condition = 13 THEN 'Dark_scattered'
+     WHEN sky_condition = 14 THEN 'Thin_broken' WHEN sky_condition = 15 THEN 'Broken'
+     WHEN sky_condition = 16 THEN 'Dark_broken' WHEN sky_condition = 17 THEN 'Thin_overcast'
+     WHEN sky_condition = 18 THEN 'Overcast' WHEN sky_condition = 19 THEN 'Dark_overcast'
+     ELSE 'Not_valid' END
+"""
+
+PRESSURE_BY_SKY_PIVOT_SQL = f"""
+PIVOT (SELECT stationNumber, year, {SKY_LABEL_CASE_SQL} AS skyCondtn, sea_level_pressure FROM refined_obs)
+ON skyCondtn USING avg(sea_level_pressure) GROUP BY stationNumber, year
+"""
+
+LABELLED_VIEW_SQL = f"""
+SELECT stationNumber, year, month, day, hour, air_temperature, dew_temperature, sea_level_pressure,
+       wind_direction, wind_speed_rate, {SKY_LABEL_CASE_SQL} AS skyCondtn,
+       liqd_per_dept_dimen_hr, liqd_per_dept_dimen_6hr
+FROM refined_obs
+"""
+
+SKY_LABEL_SQL = f"""
+SELECT sky_condition, {SKY_LABEL_CASE_SQL} AS sky_label FROM (SELECT DISTINCT sky_condition FROM refined_obs)
+"""
+
+SKY_LABEL_SPACED_SQL = f"""
+SELECT sky_condition,
+       CASE WHEN sky_condition BETWEEN 0 AND 19 THEN replace({SKY_LABEL_CASE_SQL}, '_', ' ')
+            ELSE {SKY_LABEL_CASE_SQL} END AS sky_label
+FROM (SELECT DISTINCT sky_condition FROM refined_obs)
+"""
+
+SKY_LOOKUP_JOIN_SQL = """
+SELECT r.*, s.sky_label FROM refined_obs r LEFT JOIN sky_codes s ON r.sky_condition = s.sky_condition
+"""
