@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from isobar.operators import ingest as I
 from isobar.operators import quality as Q
 from isobar.operators import timeseries as TS
+from isobar.plans.feed import parsed_lines_cte
+from isobar.schema import TOKEN_COLUMNS as FIELDS
 from isobar.sources import tables
 
 
@@ -153,3 +155,17 @@ FROM n JOIN h p ON p.stationNumber = n.stationNumber AND p.ts = n.prev_time
        JOIN h q ON q.stationNumber = n.stationNumber AND q.ts = n.next_time
 WHERE n.v IS NULL AND n.ts - n.prev_time <= INTERVAL 6 HOUR AND n.next_time - n.ts <= INTERVAL 6 HOUR
 """
+
+VALIDATE_RAW_LINES_SQL = f"""
+WITH {parsed_lines_cte(
+    "SELECT 'archive' AS source, regexp_extract(file_path, '[^/]*$') AS name, value FROM obs_lines "
+    "UNION ALL SELECT 'feed' AS source, msg_key AS name, value FROM feed_records WHERE value IS NOT NULL")},
+r AS (
+  SELECT source, name, value,
+    CASE WHEN name IS NULL OR stationNumber IS NULL THEN 'bad_name'
+         WHEN leading_ws THEN 'leading_space'
+         WHEN n_tokens < 12 THEN 'short_line'
+         WHEN {" OR ".join(f"{f} IS NULL" for f in FIELDS)} THEN 'bad_token' END AS reason
+  FROM parsed_lines)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

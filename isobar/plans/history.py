@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from isobar.operators import quality as Q
 from isobar.operators import snapshots as SN
 from isobar.operators.ingest import clean_feed
-from isobar.schema import OBS_COLUMNS
+from isobar.plans.feed import FEED_PARSED_CTE
+from isobar.schema import MEASUREMENTS, OBS_COLUMNS
 from isobar.sources import tables
 
 
@@ -142,3 +143,38 @@ SELECT as_of_date, CASE WHEN delta > 0 THEN 'added' ELSE 'removed' END AS change
        CAST(abs(delta) AS BIGINT) AS n
 FROM j WHERE delta <> 0
 """
+
+# One row per station-hour from the latest snapshot holding it; among several
+# observations of that snapshot, the smallest measurement tuple.
+DEDUP_LATEST_OBSERVATIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM refined_obs WHERE try_strptime(as_of_date, '%d-%m-%Y') IS NOT NULL),
+per AS (
+  SELECT stationNumber, year, month, day, hour, as_of_date, count(*) AS n_versions,
+         min((air_temperature, dew_temperature, sea_level_pressure, wind_direction, wind_speed_rate,
+              sky_condition, liqd_per_dept_dimen_hr, liqd_per_dept_dimen_6hr)) AS obs,
+         try_strptime(as_of_date, '%d-%m-%Y') AS rd
+  FROM d GROUP BY stationNumber, year, month, day, hour, as_of_date),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY stationNumber, year, month, day, hour ORDER BY rd DESC) AS rn FROM per)
+SELECT stationNumber, year, month, day, hour,
+       obs[1] AS air_temperature, obs[2] AS dew_temperature, obs[3] AS sea_level_pressure,
+       obs[4] AS wind_direction, obs[5] AS wind_speed_rate, obs[6] AS sky_condition,
+       obs[7] AS liqd_per_dept_dimen_hr, obs[8] AS liqd_per_dept_dimen_6hr, as_of_date, n_versions
+FROM best WHERE rn = 1
+"""
+
+UPSERT_FEED_INTO_REFINED_SQL = f"""
+WITH t AS ({DEDUP_LATEST_OBSERVATIONS_SQL}),
+{FEED_PARSED_CTE},
+s AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY stationNumber, year, month, day, hour
+                                 ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+    FROM feed_parsed WHERE reason IS NULL AND no_missing) WHERE rn = 1)
+SELECT coalesce(s.stationNumber, t.stationNumber) AS stationNumber, coalesce(s.year, t.year) AS year,
+       coalesce(s.month, t.month) AS month, coalesce(s.day, t.day) AS day, coalesce(s.hour, t.hour) AS hour,
+       {", ".join(f"CASE WHEN s.stationNumber IS NOT NULL THEN s.{m} ELSE t.{m} END AS {m}" for m in MEASUREMENTS)},
+       CASE WHEN s.stationNumber IS NOT NULL THEN 'feed' ELSE 'snapshot' END AS origin
+FROM t FULL OUTER JOIN s
+  ON t.stationNumber = s.stationNumber AND t.year = s.year AND t.month = s.month AND t.day = s.day AND t.hour = s.hour
+"""

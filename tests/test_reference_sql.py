@@ -2,7 +2,7 @@
 
 import pytest
 
-from isobar.plans import archive, climate, history, reports
+from isobar.plans import archive, climate, feed, history, reports
 from tests.frames import assert_same_rows, duckdb_tables
 
 CASES = [
@@ -47,6 +47,10 @@ CASES = [
     (archive.file_inventory, archive.FILE_INVENTORY_SQL),
     (archive.duplicate_station_hours, archive.DUPLICATE_STATION_HOURS_SQL),
     (archive.gap_fill_temperature, archive.GAP_FILL_TEMPERATURE_SQL),
+    (archive.validate_raw_lines, archive.VALIDATE_RAW_LINES_SQL),
+    (feed.feed_quarantine, feed.FEED_QUARANTINE_SQL),
+    (history.dedup_latest_observations, history.DEDUP_LATEST_OBSERVATIONS_SQL),
+    (history.upsert_feed_into_refined, history.UPSERT_FEED_INTO_REFINED_SQL),
 ]
 
 
