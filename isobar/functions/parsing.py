@@ -24,7 +24,7 @@ from isobar.schema import TOKEN_COLUMNS
 ASCII_WHITESPACE = " \t\n\x0b\f\r"
 WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 LEADING_WHITESPACE = "^[ \\t\\n\\x0B\\f\\r]"
-SIGNED_ASCII_INTEGER = "^[+-]?[0-9]+$"
+SIGNED_ASCII_INTEGER_GROUP = "^([+-]?[0-9]+)$"
 TOKENS_PER_LINE = len(TOKEN_COLUMNS)
 
 
@@ -48,9 +48,12 @@ def ascii_digits(col: Column) -> Column:
 
 
 def parse_int32(col: Column) -> Column:
-    """Strictly parse a token as a signed 32-bit decimal integer; NULL if it is not one."""
-    norm = ascii_digits(col)
-    return F.when(norm.rlike(SIGNED_ASCII_INTEGER), norm.try_cast("int"))
+    """Strictly parse a token as a signed 32-bit decimal integer; NULL if it is not one.
+
+    The anchored pattern keeps only a whole-token match (anything else gives
+    '', which does not cast), so the token is evaluated once, with no branch.
+    """
+    return F.regexp_extract(ascii_digits(col), SIGNED_ASCII_INTEGER_GROUP, 1).try_cast("int")
 
 
 def base_name(path: Column) -> Column:

@@ -40,26 +40,42 @@ def parse_observations(
     thirteen pieces are made, so long tails of extra tokens cost nothing.
     Columns named in ``keep`` are carried through in front of the values.
     """
-    path, value = F.col(path_col), F.col(value_col)
-    station = station_from_path(path)
-    values = token_values(line_tokens(value))
-    complete = reduce(lambda a, b: a & b, [v.isNotNull() for v in values], station.isNotNull())
-    row = F.struct(
+    tokens = lines.select(
         *[F.col(k) for k in keep],
-        station.alias("stationNumber"),
-        *[v.alias(n) for v, n in zip(values, TOKEN_COLUMNS)],
+        F.col(path_col).alias("_path"),
+        F.col(value_col).alias("_value"),
+        line_tokens(F.col(value_col)).alias("_tokens"),
     )
+    values = tokens.select(
+        *keep,
+        "_path",
+        "_value",
+        station_from_path(F.col("_path")).alias("stationNumber"),
+        *[v.alias(n) for v, n in zip(token_values(F.col("_tokens")), TOKEN_COLUMNS)],
+    )
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ["stationNumber", *TOKEN_COLUMNS]])
+    row = F.struct(*[F.col(k) for k in keep], *[F.col(c) for c in ["stationNumber", *TOKEN_COLUMNS]])
     error = F.raise_error(
         F.concat(
             F.lit("malformed station line in file "),
-            F.coalesce(path, F.lit("<null>")),
+            F.coalesce(F.col("_path"), F.lit("<null>")),
             F.lit(": '"),
-            F.coalesce(value, F.lit("<null>")),
+            F.coalesce(F.col("_value"), F.lit("<null>")),
             F.lit("'"),
         )
     )
     checked = F.when(complete, row).otherwise(error)
-    return lines.select(F.inline(F.array(checked)))
+    return values.select(F.inline(F.array(checked)))
+
+
+def fence(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Select ``columns`` through a one-row generator, so later filters cannot be pushed below it.
+
+    Catalyst pushes filters through projections by copying the projected
+    expressions into the filter; for an expensive parse that means parsing
+    twice.  A generator's output is opaque to that rewrite.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
 
 
 def missing_any(columns: list[str] = MEASUREMENTS) -> Column:
@@ -90,22 +106,26 @@ def parse_feed(records: DataFrame) -> DataFrame:
     whitespace, under twelve tokens or a bad token).  Unlike the archive,
     the feed never fails: bad records are routed to quarantine.
     """
+    tokens = records.select("*", line_tokens(F.col("value")).alias("_tokens"))
+    values = tokens.select(
+        *records.columns,
+        "_tokens",
+        station_number(F.col("msg_key")).alias("stationNumber"),
+        *[v.alias(n) for v, n in zip(token_values(F.col("_tokens")), TOKEN_COLUMNS)],
+    )
     value, key = F.col("value"), F.col("msg_key")
-    station = station_number(key)
-    tokens = line_tokens(value)
-    values = token_values(tokens)
-    line_reason = line_reject_reason(value, tokens, values)
+    line_reason = line_reject_reason(value, F.col("_tokens"), [F.col(c) for c in TOKEN_COLUMNS])
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(key.isNull(), F.lit("null_key"))
-        .when(station.isNull(), F.lit("bad_key"))
+        .when(F.col("stationNumber").isNull(), F.lit("bad_key"))
         .when(line_reason.isNotNull(), F.lit("malformed_line"))
     )
-    return records.select(
-        "*",
-        reason.alias("reject_reason"),
-        station.alias("stationNumber"),
-        *[v.alias(n) for v, n in zip(values, TOKEN_COLUMNS)],
+    return fence(
+        values,
+        [F.col(c) for c in records.columns]
+        + [reason.alias("reject_reason"), F.col("stationNumber")]
+        + [F.col(c) for c in TOKEN_COLUMNS],
     )
 
 
@@ -144,11 +164,17 @@ def validate_raw_lines(lines: DataFrame | None = None, records: DataFrame | None
             )
         )
     both = reduce(DataFrame.unionAll, parts)
-    value, name = F.col("value"), F.col("name")
-    tokens = line_tokens(value)
-    line_reason = line_reject_reason(value, tokens, token_values(tokens))
-    reason = F.when(name.isNull() | station_number(name).isNull(), F.lit("bad_name")).otherwise(line_reason)
-    return both.select("source", "name", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
+    tokens = both.select("source", "name", "value", line_tokens(F.col("value")).alias("_tokens"))
+    values = tokens.select(
+        "source", "name", "value", "_tokens",
+        station_number(F.col("name")).alias("_station"),
+        *[v.alias(n) for v, n in zip(token_values(F.col("_tokens")), TOKEN_COLUMNS)],
+    )
+    line_reason = line_reject_reason(F.col("value"), F.col("_tokens"), [F.col(c) for c in TOKEN_COLUMNS])
+    reason = F.when(F.col("name").isNull() | F.col("_station").isNull(), F.lit("bad_name")).otherwise(line_reason)
+    return fence(values, [F.col("source"), F.col("name"), F.col("value"), reason.alias("reason")]).where(
+        F.col("reason").isNotNull()
+    )
 
 
 def station_from_filename(paths: DataFrame) -> DataFrame:

@@ -196,12 +196,14 @@ def gap_fill_temperature(observations: DataFrame, reach: int = FILL_REACH_HOURS)
         "h", _c("t") + _c("off")
     )
     near = candidates.join(valued, ["stationNumber", "h"])
+    earlier = F.when(_c("off") < 0, _c("h"))
+    later = F.when(_c("off") > 0, _c("h"))
     pair = near.groupBy("stationNumber", "t").agg(
-        F.max(F.when(_c("off") < 0, F.struct("h", "v"))).alias("before"),
-        F.min(F.when(_c("off") > 0, F.struct("h", "v"))).alias("after"),
+        F.max(earlier).alias("ph"), F.max_by("v", earlier).alias("pv"),
+        F.min(later).alias("nh"), F.min_by("v", later).alias("nv"),
     )
-    ph, pv, nh, nv = _c("before.h"), _c("before.v"), _c("after.h"), _c("after.v")
-    return pair.where(_c("before").isNotNull() & _c("after").isNotNull()).select(
+    ph, pv, nh, nv = _c("ph"), _c("pv"), _c("nh"), _c("nv")
+    return pair.where(ph.isNotNull() & nh.isNotNull()).select(
         "stationNumber",
         hour_timestamp(_c("t")).alias("obs_time"),
         (pv + (nv - pv) * (_c("t") - ph) / (nh - ph)).alias("filled"),

@@ -14,11 +14,11 @@ from isobar.sources import tables
 
 def parse_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archive line as a typed observation; a malformed line fails the job."""
-    return I.parse_observations(tables.obs_lines(spark, tables_dir))
+    return I.parse_observations(tables.obs_lines_spread(spark, tables_dir))
 
 
 def validate_raw_lines(spark, tables_dir):
-    return I.validate_raw_lines(tables.obs_lines(spark, tables_dir), tables.feed_records(spark, tables_dir))
+    return I.validate_raw_lines(tables.obs_lines_spread(spark, tables_dir), tables.feed_records_spread(spark, tables_dir))
 
 
 def station_from_filename(spark, tables_dir):
@@ -26,7 +26,7 @@ def station_from_filename(spark, tables_dir):
 
 
 def missing_value_profile(spark, tables_dir):
-    return Q.missing_value_profile(I.parse_observations(tables.obs_lines(spark, tables_dir)))
+    return Q.missing_value_profile(I.parse_observations(tables.obs_lines_spread(spark, tables_dir)))
 
 
 def station_id_collisions(spark, tables_dir):
@@ -34,15 +34,15 @@ def station_id_collisions(spark, tables_dir):
 
 
 def file_inventory(spark, tables_dir):
-    return Q.file_inventory(I.parse_observations(tables.obs_lines(spark, tables_dir), keep=["file_path", "file_mtime"]))
+    return Q.file_inventory(I.parse_observations(tables.obs_lines_spread(spark, tables_dir), keep=["file_path", "file_mtime"]))
 
 
 def duplicate_station_hours(spark, tables_dir):
-    return Q.duplicate_station_hours(I.parse_observations(tables.obs_lines(spark, tables_dir), keep=["file_path"]))
+    return Q.duplicate_station_hours(I.parse_observations(tables.obs_lines_spread(spark, tables_dir), keep=["file_path"]))
 
 
 def gap_fill_temperature(spark, tables_dir):
-    return TS.gap_fill_temperature(I.parse_observations(tables.obs_lines(spark, tables_dir)))
+    return TS.gap_fill_temperature(I.parse_observations(tables.obs_lines_spread(spark, tables_dir)))
 
 
 # Reference SQL (DuckDB, over views named after the tables) used by the tests.  The archive

@@ -17,7 +17,7 @@ def feed_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str |
     it can be repaired and replayed.  Returns the table's rows.
     """
     path = quarantine_path or scratch_path(spark, "quarantine")
-    quarantine_records(tables.feed_records(spark, tables_dir)).write.mode("append").parquet(path)
+    quarantine_records(tables.feed_records_spread(spark, tables_dir)).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

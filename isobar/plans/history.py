@@ -52,7 +52,7 @@ def upsert_feed_into_refined(spark: SparkSession, tables_dir: str, table_path: s
     place; rerunning it with the same records changes nothing.
     """
     current = SN.dedup_latest_observations(tables.refined_obs(spark, tables_dir))
-    merged = SN.upsert_observations(current, feed_updates(tables.feed_records(spark, tables_dir)))
+    merged = SN.upsert_observations(current, feed_updates(tables.feed_records_spread(spark, tables_dir)))
     if table_path:
         merged.write.mode("overwrite").parquet(table_path)
         return spark.read.parquet(table_path)
