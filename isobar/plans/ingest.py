@@ -108,10 +108,14 @@ def write_station_files(lines: DataFrame, out_dir: str) -> str:
     """Write one text file per file name, its lines in time order, under ``out_dir/file_name=<name>/``.
 
     Rows are hash-partitioned by file name, so each name's lines are in one
-    task and become exactly one file, sorted by time inside the task.
+    task and become exactly one file, sorted by time inside the task.  The
+    partition count is explicit (the session's shuffle partitions) so that
+    adaptive execution does not merge small inputs into one task that would
+    then create every file in turn.
     """
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartition("file_name")
+        lines.repartition(n, "file_name")
         .sortWithinPartitions("file_name", "year", "month", "day", "hour")
         .select("file_name", F.col("line").alias("value"))
         .write.mode("overwrite")

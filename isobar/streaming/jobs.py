@@ -60,6 +60,9 @@ def start_feed_ingest(
             good = batch.where(F.col("reject_reason").isNull())
             clean = good.where(~missing_any())
             rows = clean.select(*OBS_COLUMNS, format_run_date(utc_date(F.col("kafka_ts"))).alias(RUN_DATE))
+            # About one writer task per run date (large dates are split), so a backlog spanning
+            # many dates does not make every task write a small file into every date.
+            rows = rows.hint("rebalance", RUN_DATE)
             commit_batch(rows, refined_root, batch_id, partition_by=[RUN_DATE])
             bad = batch.where(F.col("reject_reason").isNotNull()).select(
                 *QUARANTINE_COLUMNS[:-1], F.col("reject_reason").alias("reason")
