@@ -19,8 +19,9 @@ def register_weather_table(
     """Create ``database.table`` over ``root`` if absent, register its partitions, return its rows.
 
     The table is an external Parquet table partitioned by ``as_of_date``.  An
-    existing table keeps its location.  Partition directories present now are
-    registered, so call this again after every snapshot write.  Names are used
+    existing table keeps its location.  The catalog's partitions are synced
+    with the directories present now (new ones added, removed ones dropped),
+    so call this again after every snapshot write.  Names are used
     qualified; the session's current database is left alone.
     """
     name = f"`{database}`.`{table}`"
@@ -31,6 +32,6 @@ def register_weather_table(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{RUN_DATE}` STRING) "
         f"USING parquet PARTITIONED BY (`{RUN_DATE}`) LOCATION '{location}'"
     )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
     return spark.table(f"{database}.{table}")
