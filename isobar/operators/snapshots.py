@@ -125,19 +125,22 @@ def upsert_observations(current: DataFrame, updates: DataFrame) -> DataFrame:
 
     ``updates`` holds the observation columns plus an ordering column
     ``_version`` (greater wins); the newest update per station-hour replaces
-    the current row or is inserted.  The result carries ``origin``:
-    'feed' for replaced or inserted keys, 'snapshot' for untouched ones.
-    Applying the same updates again gives the same table.
+    the current row or is inserted.  The result carries ``origin``: 'feed'
+    for replaced or inserted keys; untouched rows keep the table's own
+    ``origin`` ('snapshot' when the table has none).  Applying the same
+    updates again gives the same table.
     """
     newest = updates.groupBy(*HOUR_KEY).agg(
         F.max_by(F.struct(*MEASUREMENTS), F.col("_version")).alias("u")
     )
-    merged = current.select(*OBS_COLUMNS).alias("t").join(newest.alias("s"), HOUR_KEY, "full_outer")
+    origin = F.col("origin") if "origin" in current.columns else F.lit("snapshot")
+    table = current.select(*OBS_COLUMNS, origin.alias("_origin"))
+    merged = table.alias("t").join(newest.alias("s"), HOUR_KEY, "full_outer")
     take_update = F.col("u").isNotNull()
     return merged.select(
         *HOUR_KEY,
         *[F.when(take_update, F.col(f"u.{m}")).otherwise(F.col(f"t.{m}")).alias(m) for m in MEASUREMENTS],
-        F.when(take_update, F.lit("feed")).otherwise(F.lit("snapshot")).alias("origin"),
+        F.when(take_update, F.lit("feed")).otherwise(F.col("_origin")).alias("origin"),
     )
 
 

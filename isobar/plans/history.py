@@ -10,6 +10,8 @@ from isobar.operators import snapshots as SN
 from isobar.operators.ingest import clean_feed
 from isobar.plans.feed import FEED_PARSED_CTE
 from isobar.schema import MEASUREMENTS, OBS_COLUMNS
+from isobar.session import scratch_path
+from isobar.sources.current_table import current_version, read_current, write_version
 from isobar.sources import tables
 
 
@@ -45,21 +47,22 @@ def feed_updates(records: DataFrame) -> DataFrame:
 
 
 def upsert_feed_into_refined(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Current-observation table (latest snapshot per station-hour) with clean feed records merged in.
+    """Merge clean feed observations into the current-observation table, the newest delivery winning.
 
-    With ``table_path`` the merged table is also written there as a new
-    version of the current table (overwrite), so the merge is applied in
-    place; rerunning it with the same records changes nothing.
+    The table (one row per station-hour) starts as the latest snapshot
+    holding each key.  The merge replaces or inserts the newest clean feed
+    record per key and is written as the table's next version, i.e. the
+    table is updated in place by key; merging the same records again gives
+    the same content.  Returns the table's current rows.
     """
-    current = SN.dedup_latest_observations(tables.refined_obs(spark, tables_dir))
-    merged = SN.upsert_observations(current, feed_updates(tables.feed_records_spread(spark, tables_dir)))
-    if table_path:
-        merged.write.mode("overwrite").parquet(table_path)
-        return spark.read.parquet(table_path)
-    return merged
-
-
-
+    path = table_path or scratch_path(spark, "current-observations")
+    if current_version(spark, path) is None:
+        current = SN.dedup_latest_observations(tables.refined_obs(spark, tables_dir))
+        write_version(current.select(*OBS_COLUMNS, F.lit("snapshot").alias("origin")), path)
+    updates = feed_updates(tables.feed_records_spread(spark, tables_dir))
+    table = read_current(spark, path)
+    write_version(SN.upsert_observations(table, updates), path)
+    return read_current(spark, path)
 
 
 # Reference SQL (DuckDB, over views named after the tables) used by the tests.

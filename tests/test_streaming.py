@@ -71,3 +71,15 @@ def test_station_latest_survives_restart(spark, odd, tmp_path):
         jobs.start_station_latest(read_feed_stream(spark, landing, max_files_per_trigger=1), table, ckpt).awaitTermination()
     got = read_changelog(spark, table, jobs.STATION_LATEST_SCHEMA, ["stationNumber"])
     assert_same_rows(got.toPandas(), jobs.station_latest(feed).toPandas())
+
+
+def test_upsert_is_in_place_and_idempotent(spark, sf001, tmp_path):
+    from isobar.plans.history import upsert_feed_into_refined
+    from isobar.sources.current_table import current_version
+
+    path = str(tmp_path / "current")
+    first = upsert_feed_into_refined(spark, sf001, path).toPandas()
+    second = upsert_feed_into_refined(spark, sf001, path).toPandas()
+    assert current_version(spark, path) == 3
+    assert_same_rows(second, first)
+    assert set(first.origin) == {"feed", "snapshot"}
