@@ -117,3 +117,57 @@ def invalid_timestamps(refined: DataFrame) -> DataFrame:
     )
 
 
+
+
+def feed_delivery_lag(events: DataFrame, allowance_hours: int = 48, accuracy: int = 10000) -> DataFrame:
+    """Per station and UTC broker date: records, delay percentiles and records past the allowance.
+
+    ``events`` are good feed records with ``event_time`` (see
+    :func:`isobar.streaming.feed.good_records_with_event_time`); delay is
+    broker time minus observation hour, in hours.
+    """
+    from isobar.functions.calendar import utc_date
+    from isobar.streaming.feed import lateness_hours
+
+    lag = lateness_hours(F.col("kafka_ts"), F.col("event_time"))
+    q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
+    return (
+        events.withColumn("lag_hours", lag)
+        .groupBy("stationNumber", utc_date(F.col("kafka_ts")).alias("broker_date"))
+        .agg(
+            F.count(F.lit(1)).alias("n_records"),
+            q.alias("q"),
+            F.max("lag_hours").alias("max_lag_hours"),
+            F.count(F.when(F.col("lag_hours") > allowance_hours, 1)).alias("n_past_allowance"),
+        )
+        .select(
+            "stationNumber", "broker_date", "n_records",
+            F.col("q")[0].alias("p50_lag_hours"), F.col("q")[1].alias("p90_lag_hours"),
+            "max_lag_hours", "n_past_allowance",
+        )
+    )
+
+
+def archive_file_arrivals(lines: DataFrame) -> DataFrame:
+    """Per archive file: its year, arrival time, days after its year ended, and whether it came twice.
+
+    A file "came twice" when the same station-year was delivered both plain
+    and gzip-compressed (two files whose names differ only by '.gz').
+    """
+    per_file = lines.groupBy("file_path").agg(F.max("file_mtime").alias("file_mtime"))
+    name = base_name(F.col("file_path"))
+    stem = F.regexp_replace(name, "\\.gz$", "")
+    year = parse_int32(F.regexp_extract(stem, "-([^-]*)$", 1))
+    files = per_file.select(
+        "file_path", name.alias("file_name"), stem.alias("stem"), year.alias("name_year"), "file_mtime"
+    )
+    copies = files.groupBy("stem").agg(F.count(F.lit(1)).alias("n_copies"))
+    year_end = F.make_timestamp(F.col("name_year") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    delay = F.when(
+        F.col("name_year").between(1, 9998),
+        (F.unix_micros(F.col("file_mtime")) - F.unix_micros(year_end)) / 86_400_000_000.0,
+    )
+    return files.join(copies, "stem").select(
+        "file_path", "file_name", "name_year", "file_mtime",
+        delay.alias("days_after_year"), (F.col("n_copies") > 1).alias("delivered_twice"),
+    )

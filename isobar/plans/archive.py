@@ -169,3 +169,25 @@ r AS (
   FROM parsed_lines)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+
+def archive_file_arrivals(spark, tables_dir):
+    """Arrival delay of every archive file after its year, and files delivered both plain and gzip."""
+    return Q.archive_file_arrivals(tables.obs_lines(spark, tables_dir))
+
+
+ARCHIVE_FILE_ARRIVALS_SQL = """
+WITH f AS (
+  SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name, max(file_mtime) AS file_mtime
+  FROM obs_lines GROUP BY file_path),
+g AS (
+  SELECT *, regexp_replace(file_name, '\\.gz$', '') AS stem,
+         TRY_CAST(regexp_extract(regexp_replace(file_name, '\\.gz$', ''), '-([^-]*)$', 1) AS INTEGER) AS name_year
+  FROM f)
+SELECT file_path, file_name, name_year, file_mtime,
+       CASE WHEN name_year BETWEEN 1 AND 9998 THEN
+         (epoch_us(file_mtime) - epoch_us(make_timestamptz(name_year + 1, 1, 1, 0, 0, 0, 'UTC'))) / 86400000000.0 END
+         AS days_after_year,
+       count(*) OVER (PARTITION BY stem) > 1 AS delivered_twice
+FROM g
+"""

@@ -77,3 +77,11 @@ FEED_QUARANTINE_SQL = f"""
 WITH {FEED_PARSED_CTE}
 SELECT kafka_partition, kafka_offset, kafka_ts, msg_key, value, reason FROM feed_parsed WHERE reason IS NOT NULL
 """
+
+
+def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery delay of good feed records per station and broker day."""
+    from isobar.operators.quality import feed_delivery_lag as lag_profile
+    from isobar.streaming.feed import good_records_with_event_time
+
+    return lag_profile(good_records_with_event_time(tables.feed_records_spread(spark, tables_dir)))

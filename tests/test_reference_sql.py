@@ -51,6 +51,7 @@ CASES = [
     (feed.feed_quarantine, feed.FEED_QUARANTINE_SQL),
     (history.dedup_latest_observations, history.DEDUP_LATEST_OBSERVATIONS_SQL),
     (history.upsert_feed_into_refined, history.UPSERT_FEED_INTO_REFINED_SQL),
+    (archive.archive_file_arrivals, archive.ARCHIVE_FILE_ARRIVALS_SQL),
 ]
 
 

@@ -97,3 +97,21 @@ def test_clusters_and_anomaly_scores_cover_their_inputs(spark, sf001):
     scores = models.sensor_anomaly_scores(spark, sf001)
     assert scores.count() == latest_snapshot(tables.refined_obs(spark, sf001)).count()
     assert scores.where("score < 0 or score is null").count() == 0
+
+
+def test_feed_delivery_lag_against_exact_lags(spark, sf001):
+    from isobar.plans.feed import feed_delivery_lag
+    from isobar.streaming.feed import good_records_with_event_time
+
+    got = feed_delivery_lag(spark, sf001).toPandas()
+    ev = good_records_with_event_time(tables.feed_records(spark, sf001)).select(
+        "stationNumber", "kafka_ts", "event_time",
+        ((F.unix_micros("kafka_ts") - F.unix_micros("event_time")) / 3.6e9).alias("lag")).toPandas()
+    ev["broker_date"] = ev.kafka_ts.dt.tz_localize(None).dt.date if ev.kafka_ts.dt.tz is None else ev.kafka_ts.dt.tz_convert("UTC").dt.date
+    assert got.n_records.sum() == len(ev)
+    for r in got.itertuples():
+        lags = np.sort(ev[(ev.stationNumber == r.stationNumber) & (ev.broker_date == r.broker_date)].lag.to_numpy())
+        assert len(lags) == r.n_records
+        assert math.isclose(lags.max(), r.max_lag_hours, rel_tol=1e-9, abs_tol=1e-9)
+        assert (lags > 48).sum() == r.n_past_allowance
+        assert r.p50_lag_hours in lags and r.p90_lag_hours in lags
