@@ -50,11 +50,10 @@ def snapshot_row_counts(refined: DataFrame) -> DataFrame:
         F.sum("c").alias("c"), F.count(F.lit(1)).alias("d")
     )
     return per_station.groupBy(RUN_DATE).agg(
-        run_date(F.first(RUN_DATE)).alias("run_date"),
         F.sum("c").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_stations"),
         F.sum("d").cast("long").alias("n_distinct"),
-    )
+    ).select(RUN_DATE, run_date(F.col(RUN_DATE)).alias("run_date"), "n_rows", "n_stations", "n_distinct")
 
 
 def station_counts_by_snapshot(refined: DataFrame) -> DataFrame:
