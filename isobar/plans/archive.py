@@ -17,6 +17,18 @@ def parse_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.parse_observations(tables.obs_lines_spread(spark, tables_dir))
 
 
+def clean_observation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed archive lines without the rows that miss a measurement: the rows a snapshot holds."""
+    return I.drop_missing(I.parse_observations(tables.obs_lines_spread(spark, tables_dir)))
+
+
+def stamped_observations(spark: SparkSession, tables_dir: str, as_of_date: str | None = None) -> DataFrame:
+    """Clean archive rows stamped with a run date (default today, UTC), as written to a snapshot."""
+    from isobar.plans.ingest import today_run_date
+
+    return I.stamp_snapshot(clean_observation_rows(spark, tables_dir), as_of_date or today_run_date())
+
+
 def validate_raw_lines(spark, tables_dir):
     return I.validate_raw_lines(tables.obs_lines_spread(spark, tables_dir), tables.feed_records_spread(spark, tables_dir))
 

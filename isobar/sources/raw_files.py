@@ -28,3 +28,13 @@ def scan_station_files_with_mtime(spark: SparkSession, raw_dir: str) -> DataFram
         F.col("value"),
         F.col("_metadata.file_modification_time").alias("file_mtime"),
     )
+
+
+def scan_raw_text(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines of the plain (uncompressed) station files of a folder, tagged with their file."""
+    return scan_station_files(spark, raw_dir, path_glob="*[!.][!g][!z]")
+
+
+def scan_raw_gzip(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines of the gzip station files (``*.gz``) of a folder, tagged with their file; each file is one task."""
+    return scan_station_files(spark, raw_dir, path_glob="*.gz")
