@@ -19,7 +19,6 @@ from isobar.functions.parsing import (
     base_name,
     line_reject_reason,
     line_tokens,
-    parse_int32,
     station_from_path,
     station_number,
     token_values,
@@ -189,8 +188,3 @@ def station_from_filename(paths: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("file name does not start with a station number: "), F.col("file_path")))
     )
     return files.select("file_path", name.alias("file_name"), checked.cast("int").alias("stationNumber"))
-
-
-def parse_int_column(col: str) -> Column:
-    """Strict 32-bit integer parse of a string column (exposed for ad-hoc use)."""
-    return parse_int32(F.col(col))

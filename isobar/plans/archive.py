@@ -57,8 +57,8 @@ def gap_fill_temperature(spark, tables_dir):
     return TS.gap_fill_temperature(I.parse_observations(tables.obs_lines_spread(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB, over views named after the tables) used by the tests.  The archive
-# holds ASCII digits only, so the reference parse is a plain split and cast.
+# Expected-result SQL (DuckDB, over views named after the tables), checked by the tests.  The archive
+# holds ASCII digits only, so the expected-result parse is a plain split and cast.
 
 _PARSED = """
 parsed AS (

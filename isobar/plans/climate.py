@@ -109,7 +109,7 @@ def sigma_clip_outliers(spark, tables_dir):
     return S.sigma_clip_outliers(latest(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+# Expected-result SQL (DuckDB, over views named after the tables), checked by the tests.
 
 _LATEST = """
 latest AS (

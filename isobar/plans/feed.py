@@ -21,7 +21,7 @@ def feed_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str |
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+# Expected-result SQL (DuckDB, over views named after the tables), checked by the tests.
 
 _WS = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 

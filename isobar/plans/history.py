@@ -65,7 +65,7 @@ def upsert_feed_into_refined(spark: SparkSession, tables_dir: str, table_path: s
     return read_current(spark, path)
 
 
-# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+# Expected-result SQL (DuckDB, over views named after the tables), checked by the tests.
 
 # The newest snapshot: rows whose run date is the greatest valid dd-MM-yyyy date.
 LATEST_SNAPSHOT_SQL = """

@@ -121,7 +121,7 @@ def run_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return out
 
 
-# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+# Expected-result SQL (DuckDB, over views named after the tables), checked by the tests.
 
 AVG_TEMPERATURE_BY_HOUR_SQL = """
 SELECT stationNumber, hour, avg(air_temperature) AS avg_temperature FROM refined_obs GROUP BY stationNumber, hour
@@ -140,7 +140,7 @@ PIVOT (SELECT stationNumber, sky_condition, air_temperature FROM refined_obs)
 ON sky_condition USING CAST(sum(air_temperature) AS BIGINT) GROUP BY stationNumber
 """
 
-# Report label of a sky code, written out as a CASE for the reference queries.
+# Report label of a sky code, written out as a CASE for the expected-result queries.
 SKY_LABEL_CASE_SQL = """
 CASE WHEN sky_condition IS NULL THEN NULL
      WHEN sky_condition = 0 THEN 'None' WHEN sky_condition = 1 THEN 'One_okta'

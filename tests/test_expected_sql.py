@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against its expected-result SQL, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -57,7 +57,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_job_matches_expected_sql(spark, data_root, scale, job, sql):
     tables_dir = f"{data_root}/{scale}"
     actual = job(spark, tables_dir).toPandas()
     expected = duckdb_tables(tables_dir).execute(sql).df()

@@ -9,7 +9,6 @@ from isobar.functions.parsing import station_number
 from isobar.operators.ingest import parse_observations
 from isobar.plans.ingest import isd_lines, write_station_files
 from isobar.schema import OBS_COLUMNS
-from isobar.sources.raw_files import scan_station_files
 from isobar.streaming.commit import commit_batch, read_batches
 
 UNDERSCORE = ["None", "One_okta", "Two_okta", "three_okta", "foru_okta", "five_okta", "six_okta",
