@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from isobar.functions.calendar import is_real_hour
 from isobar.functions.sky import sky_label
+from isobar.operators.joins import join_summary
 from isobar.schema import TRACE
 
 # Base temperature of heating and cooling degree days, degrees C.
@@ -188,14 +189,14 @@ def station_rank_by_year(refined: DataFrame) -> DataFrame:
 def hourly_temperature_anomaly(refined: DataFrame) -> DataFrame:
     """Each row's departure from its station's mean for that month and hour of day.
 
-    The baseline is a grouped aggregate joined back on its key; adaptive
-    execution broadcasts it when its measured size is small, otherwise both
-    sides are shuffled on (station, month, hour).
+    The baseline is a grouped aggregate (partial aggregation first) joined
+    back on its key; it has one row per station, month and hour, so it is
+    broadcast after its size is checked and the rows never shuffle.
     """
     keys = ["stationNumber", "month", "hour"]
     rows = refined.select("stationNumber", "year", "month", "day", "hour", "air_temperature")
     baseline = rows.groupBy(*keys).agg(F.avg("air_temperature").alias("baseline"))
-    return rows.join(baseline, keys).select(
+    return join_summary(rows, baseline, keys).select(
         "stationNumber", "year", "month", "day", "hour", "air_temperature", "baseline",
         (_c("air_temperature") - _c("baseline")).alias("anomaly"),
     )

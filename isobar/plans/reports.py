@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from isobar.functions.sky import sky_label, sky_label_spaced
 from isobar.operators import reports as R
+from isobar.operators.joins import join_summary
 from isobar.session import scratch_path
 from isobar.sources import tables
 
@@ -77,9 +78,8 @@ def sky_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     refined = tables.refined_obs(spark, tables_dir)
     codes = tables.sky_codes(spark, tables_dir).select("sky_condition", "sky_label")
-    if codes.count() <= MAX_BROADCAST_CODES:
-        codes = F.broadcast(codes)
-    return refined.join(codes, "sky_condition", "left").select(*refined.columns, "sky_label")
+    joined = join_summary(refined, codes, ["sky_condition"], "left", MAX_BROADCAST_CODES)
+    return joined.select(*refined.columns, "sky_label")
 
 
 def run_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
