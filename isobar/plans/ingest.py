@@ -15,7 +15,7 @@ from isobar.session import scratch_path
 from isobar.sources import tables
 from isobar.sources.raw_files import scan_station_files
 from isobar.sources.snapshots import DEFAULT_SNAPSHOT_FILES, read_snapshots, write_snapshot
-from isobar.streaming.commit import commit_batch
+from isobar.streaming.commit import commit_batch, read_batches
 
 
 def today_run_date() -> str:
@@ -86,7 +86,7 @@ def start_incremental_file_ingest(
 
 def ingested_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Files taken by the incremental ingest, with the micro-batch that took them."""
-    return spark.read.schema("file_path string, batch_id long").parquet(f"{checkpoint.rstrip('/')}/ingested_files")
+    return read_batches(spark, f"{checkpoint.rstrip('/')}/ingested_files", "file_path string, batch_id long")
 
 
 def isd_lines(rows: DataFrame) -> DataFrame:

@@ -189,3 +189,22 @@ def test_storage_scenarios(spark, golden_raw, tmp_path):
     assert read_snapshots(spark, root, "01-01-2018").count() == 0
     assert read_snapshots(spark, root, "02-02-2020").count() == 0
     cached.unpersist()
+
+
+def test_incremental_ingest_takes_each_file_once_and_fails_bad_batches(spark, tmp_path):
+    from isobar.plans.ingest import ingested_files, start_incremental_file_ingest
+
+    landing, root, ckpt = str(tmp_path / "landing"), str(tmp_path / "root"), str(tmp_path / "ckpt")
+    first = {k: v for k, v in GOLDEN.items() if k.startswith("010010")}
+    second = {k: v for k, v in GOLDEN.items() if not k.startswith("010010")}
+    for files in (first, second, {}):
+        write_files(landing, files)
+        start_incremental_file_ingest(spark, landing, root, ckpt, "31-12-2017").awaitTermination()
+    got = read_snapshots(spark, root)
+    assert got.count() == 6
+    assert ingested_files(spark, ckpt).count() == 4
+    # A made-up file with a malformed line: its batch fails and commits nothing.
+    write_files(landing, {"010020-99999-2016": [VALID, "2016 01 01"]})
+    with pytest.raises(Exception, match="010020-99999-2016"):
+        start_incremental_file_ingest(spark, landing, root, ckpt, "31-12-2017").awaitTermination()
+    assert read_snapshots(spark, root).count() == 6

@@ -83,3 +83,39 @@ def test_upsert_is_in_place_and_idempotent(spark, sf001, tmp_path):
     assert current_version(spark, path) == 3
     assert_same_rows(second, first)
     assert set(first.origin) == {"feed", "snapshot"}
+
+
+def test_hourly_stats_survive_restart(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from isobar.operators.ingest import parse_feed
+    from isobar.schema import FEED_SCHEMA
+    from isobar.streaming.feed import lateness_hours, with_event_time
+
+    src, landing = str(tmp_path / "src"), str(tmp_path / "landing")
+    feed, parts = split_feed(spark, sf001, src)
+    # Made-up closing record far after the feed, missing its temperature: it only moves event time.
+    closing = spark.createDataFrame(
+        [("isd-lite-hourly", 0, -1, dt.datetime(2030, 1, 1),
+          "999999-99999-2030", "2030 01 01 00 -9999 0 10000 0 0 0 0 0")], FEED_SCHEMA)
+    stats, late, ckpt = str(tmp_path / "stats"), str(tmp_path / "late"), str(tmp_path / "ckpt")
+    for i, names in enumerate((parts[:1], parts[1:], ["closing-0"], ["closing-1"])):
+        if names and names[0].startswith("closing"):
+            closing.coalesce(1).write.parquet(str(tmp_path / names[0]))
+            part = [f for f in os.listdir(tmp_path / names[0]) if f.startswith("part-")][0]
+            os.makedirs(landing, exist_ok=True)
+            shutil.copy(tmp_path / names[0] / part, os.path.join(landing, f"{names[0]}.parquet"))
+        else:
+            land(src, landing, names)
+        for q in jobs.start_hourly_station_stats(read_feed_stream(spark, landing, max_files_per_trigger=1),
+                                                 stats, late, ckpt):
+            q.awaitTermination()
+    events = with_event_time(parse_feed(feed)).where("clean").withColumn(
+        "lag", lateness_hours(F.col("kafka_ts"), F.col("event_time")))
+    expected = events.where("lag <= 48").groupBy("stationNumber", "event_time").agg(
+        F.count(F.lit(1)).alias("n_records"), F.avg("air_temperature").alias("mean_air_temperature"),
+        F.min("air_temperature").alias("min_air_temperature"), F.max("air_temperature").alias("max_air_temperature"))
+    assert_same_rows(spark.read.parquet(stats).toPandas(), expected.toPandas())
+    late_expected = events.where("lag > 48").select(
+        "kafka_partition", "kafka_offset", "stationNumber", "event_time", "kafka_ts", F.col("lag").alias("lateness_hours"))
+    assert_same_rows(spark.read.parquet(late).toPandas(), late_expected.toPandas())
