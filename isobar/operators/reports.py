@@ -51,6 +51,8 @@ def temperature_by_sky_pivot(refined: DataFrame, codes: list[int] | None = None)
     small distinct query); with ``codes`` only those columns are made.
     """
     codes = sky_codes_present(refined) if codes is None else codes
+    if not codes:
+        return refined.select("stationNumber").distinct()
     return refined.groupBy("stationNumber").agg(
         *[
             F.sum(F.when(F.col("sky_condition") == c, F.col("air_temperature"))).alias(str(c))
@@ -86,6 +88,8 @@ def sky_labels_present(labelled: DataFrame) -> list[str]:
 def pressure_by_sky_pivot(labelled: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """Mean sea-level pressure per station and year, one column per sky label present."""
     labels = sky_labels_present(labelled) if labels is None else labels
+    if not labels:
+        return labelled.select("stationNumber", "year").distinct()
     return labelled.groupBy("stationNumber", "year").agg(
         *[
             F.avg(F.when(F.col("skyCondtn") == lab, F.col("sea_level_pressure"))).alias(lab)
