@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -29,8 +31,10 @@ def brute_sigma_clip(values):
         kept = kept[keep]
 
 
-def test_sigma_clip_matches_brute_force(spark, sf001):
-    pdf = latest_pdf(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sigma_clip_matches_brute_force(spark, data_root, scale):
+    tables_dir = f"{data_root}/{scale}"
+    pdf = latest_pdf(spark, tables_dir)
     # Made-up outliers appended to one station-month, so clipping takes several passes.
     extra = pdf.iloc[:1].copy()
     rows = [extra.assign(air_temperature=v) for v in [3000, 2500, -2800, 900, 901, 902]]
@@ -45,9 +49,11 @@ def test_sigma_clip_matches_brute_force(spark, sf001):
     assert got["iterations"].max() >= 3
 
 
-def test_quantiles_within_rank_tolerance(spark, sf001):
-    pdf = latest_pdf(spark, sf001)
-    got = S.approx_temperature_quantiles(latest_snapshot(tables.refined_obs(spark, sf001))).toPandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_within_rank_tolerance(spark, data_root, scale):
+    tables_dir = f"{data_root}/{scale}"
+    pdf = latest_pdf(spark, tables_dir)
+    got = S.approx_temperature_quantiles(latest_snapshot(tables.refined_obs(spark, tables_dir))).toPandas()
     for r in got.itertuples():
         vals = np.sort(pdf.loc[pdf.stationNumber == r.stationNumber, "air_temperature"].to_numpy())
         n = len(vals)
@@ -60,8 +66,10 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             assert len(positions) and np.any(np.abs(positions - target) <= tol), (r.stationNumber, q)
 
 
-def test_distinct_hours_within_tolerance(spark, sf001):
-    refined = tables.refined_obs(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_hours_within_tolerance(spark, data_root, scale):
+    tables_dir = f"{data_root}/{scale}"
+    refined = tables.refined_obs(spark, tables_dir)
     got = S.approx_distinct_station_hours(refined).toPandas().set_index(["stationNumber", "year"])
     exact = (refined.select("stationNumber", "year", "month", "day", "hour").distinct()
              .groupBy("stationNumber", "year").count().toPandas().set_index(["stationNumber", "year"]))
