@@ -24,7 +24,7 @@ from isobar.schema import TOKEN_COLUMNS
 ASCII_WHITESPACE = " \t\n\x0b\f\r"
 WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 LEADING_WHITESPACE = "^[ \\t\\n\\x0B\\f\\r]"
-SIGNED_ASCII_INTEGER_GROUP = "^([+-]?[0-9]+)$"
+SIGNED_ASCII_INTEGER_GROUP = "^([+-]?[0-9]+)\\z"
 TOKENS_PER_LINE = len(TOKEN_COLUMNS)
 
 
