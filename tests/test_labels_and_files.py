@@ -79,7 +79,8 @@ def test_commit_batch_is_exactly_once(spark, tmp_path):
 def test_integer_tokens_are_whole_tokens(spark):
     from isobar.functions.parsing import parse_int32
 
-    tokens = ["12", "+12", "-0012", "12 ", "1_000", "1.5", "", "+", "２０２４", "2147483647", "2147483648"]
+    tokens = ["12", "+12", "-0012", "12 ", "12\u2028", "1_000", "1.5", "", "+", "\uff12\uff10\uff12\uff14",
+              "2147483647", "2147483648"]
     df = spark.createDataFrame([(t,) for t in tokens], "t string")
     got = [r.v for r in df.select(parse_int32(F.col("t")).alias("v")).collect()]
-    assert got == [12, 12, -12, None, None, None, None, None, 2024, 2147483647, None, None]
+    assert got == [12, 12, -12, None, None, None, None, None, None, 2024, 2147483647, None]
