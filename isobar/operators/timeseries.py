@@ -25,6 +25,9 @@ ROLLING_HOURS = 24
 TENDENCY_HOURS = 3
 # Largest distance, in hours, of a neighbour used for interpolation.
 FILL_REACH_HOURS = 6
+# Hour indexes of years 1-9999 lie within +-2^27 of the epoch; shifted by 2^27 they fit in 28 bits.
+_START_OFFSET = 1 << 27
+_START_BITS = 28
 
 
 def _c(name: str) -> Column:
@@ -166,14 +169,19 @@ def longest_dry_spell(refined: DataFrame) -> DataFrame:
         .groupBy("stationNumber", "spell_h")
         .agg(F.count(F.lit(1)).alias("length"))
     )
-    best = F.min(F.struct((-_c("length")).alias("neg_len"), _c("spell_h").alias("start")))
+    # Longest first, then earliest start, packed into one long so a hash aggregate can pick it:
+    # the length above bit 28, the start hour (shifted to be non-negative) inverted below it.
+    low = (1 << _START_BITS) - 1
+    start = _c("spell_h") + _START_OFFSET
+    rank = _c("length").cast("long") * (1 << _START_BITS) + (F.lit(low) - start)
+    best = F.max(rank)
     return (
         spells.groupBy("stationNumber", _year_of_hour(_c("spell_h")).alias("year"))
         .agg(best.alias("b"))
         .select(
             "stationNumber", "year",
-            (-_c("b.neg_len")).cast("long").alias("longest_hours"),
-            hour_timestamp(_c("b.start")).alias("spell_start"),
+            F.shiftright(_c("b"), _START_BITS).alias("longest_hours"),
+            hour_timestamp(F.lit(low) - _c("b").bitwiseAND(F.lit(low)) - _START_OFFSET).alias("spell_start"),
         )
     )
 
