@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isobar.streaming.commit import _fs
+from isobar.sources.filesystem import hadoop_fs
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
@@ -46,8 +46,8 @@ def write_version(df: DataFrame, path: str) -> int:
     v = (current_version(spark, path) or 0) + 1
     incoming = f"{path}/_incoming-{v:08d}"
     df.write.mode("overwrite").parquet(incoming)
-    fs, src = _fs(spark, incoming)
-    _, dst = _fs(spark, f"{path}/version={v:08d}")
+    fs, src = hadoop_fs(spark, incoming)
+    _, dst = hadoop_fs(spark, f"{path}/version={v:08d}")
     if not fs.rename(src, dst):
         raise RuntimeError(f"another writer committed version {v} of {path} first")
     return v

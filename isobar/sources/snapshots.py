@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from isobar.schema import OBS_COLUMNS, REFINED_SCHEMA, RUN_DATE
 from isobar.session import scratch_path
+from isobar.sources.filesystem import remove_own_path
 
 DEFAULT_SNAPSHOT_FILES = 10
 
@@ -31,19 +32,6 @@ def read_snapshots(spark: SparkSession, root: str, as_of_date: str | None = None
     return df
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a scratch path this library created earlier in the same run."""
-    fs, jpath = _hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def write_snapshot(
     observations: DataFrame,
     root: str,

@@ -15,16 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+from isobar.sources.filesystem import hadoop_fs, path_exists
 
 
 def batch_name(batch_id: int) -> str:
@@ -42,12 +33,12 @@ def commit_batch(df: DataFrame, parent: str, batch_id: int, partition_by: list[s
         if path_exists(spark, final):
             return
         df.write.mode("overwrite").parquet(incoming)
-        fs, src = _fs(spark, incoming)
-        _, dst = _fs(spark, final)
+        fs, src = hadoop_fs(spark, incoming)
+        _, dst = hadoop_fs(spark, final)
         fs.rename(src, dst)
         return
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(incoming)
-    fs, src = _fs(spark, incoming)
+    fs, src = hadoop_fs(spark, incoming)
     jvm = spark.sparkContext._jvm
     for status in fs.listStatus(src):
         part = status.getPath().getName()
