@@ -141,3 +141,31 @@ def upsert_observations(current: DataFrame, updates: DataFrame) -> DataFrame:
         *[F.when(take_update, F.col(f"u.{m}")).otherwise(F.col(f"t.{m}")).alias(m) for m in MEASUREMENTS],
         F.when(take_update, F.lit("feed")).otherwise(F.col("_origin")).alias("origin"),
     )
+
+
+def snapshot_station_churn(refined: DataFrame) -> DataFrame:
+    """Stations that appear in or disappear from each snapshot relative to the previous run (calendar order).
+
+    One row per (as_of_date, stationNumber) whose presence changed: change
+    'appeared' with the station's rows in this snapshot, or 'disappeared'
+    with its rows in the previous one.  Station counts per run are small
+    (one row per station and run), so the comparison is cheap at any scale.
+    """
+    spark = refined.sparkSession
+    dates = run_dates_in_order(refined)
+    pairs = spark.createDataFrame(list(zip(dates[1:], dates[:-1])), "as_of_date string, prev_date string")
+    counts = refined.groupBy(RUN_DATE, "stationNumber").agg(F.count(F.lit(1)).alias("n_rows"))
+    now = counts.join(F.broadcast(pairs), RUN_DATE)
+    before = (
+        counts.withColumnRenamed(RUN_DATE, "prev_date")
+        .withColumnRenamed("n_rows", "n_before")
+        .join(F.broadcast(pairs), "prev_date")
+    )
+    joined = now.join(before, [RUN_DATE, "prev_date", "stationNumber"], "full_outer")
+    return joined.where(F.col("n_rows").isNull() | F.col("n_before").isNull()).select(
+        RUN_DATE,
+        F.col("prev_date").alias("prev_as_of_date"),
+        "stationNumber",
+        F.when(F.col("n_before").isNull(), F.lit("appeared")).otherwise(F.lit("disappeared")).alias("change"),
+        F.coalesce(F.col("n_rows"), F.col("n_before")).alias("n_rows"),
+    )

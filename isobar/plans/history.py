@@ -31,6 +31,11 @@ def dedup_latest_observations(spark, tables_dir):
     return SN.dedup_latest_observations(tables.refined_obs(spark, tables_dir))
 
 
+def snapshot_station_churn(spark, tables_dir):
+    """Stations appearing in or vanishing from each run compared with the previous run."""
+    return SN.snapshot_station_churn(tables.refined_obs(spark, tables_dir))
+
+
 def station_counts_by_snapshot(spark, tables_dir):
     return SN.station_counts_by_snapshot(tables.refined_obs(spark, tables_dir))
 
@@ -181,3 +186,21 @@ SELECT coalesce(s.stationNumber, t.stationNumber) AS stationNumber, coalesce(s.y
 FROM t FULL OUTER JOIN s
   ON t.stationNumber = s.stationNumber AND t.year = s.year AND t.month = s.month AND t.day = s.day AND t.hour = s.hour
 """
+
+SNAPSHOT_STATION_CHURN_SQL = """
+WITH dates AS (
+  SELECT as_of_date, lag(as_of_date) OVER (ORDER BY d) AS prev_date FROM (
+    SELECT DISTINCT as_of_date, try_strptime(as_of_date, '%d-%m-%Y') AS d FROM refined_obs
+    WHERE regexp_full_match(as_of_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+      AND try_strptime(as_of_date, '%d-%m-%Y') IS NOT NULL)),
+c AS (SELECT as_of_date, stationNumber, count(*) AS n FROM refined_obs GROUP BY ALL)
+SELECT d.as_of_date, d.prev_date AS prev_as_of_date, coalesce(a.stationNumber, b.stationNumber) AS stationNumber,
+       CASE WHEN b.n IS NULL THEN 'appeared' ELSE 'disappeared' END AS change, coalesce(a.n, b.n) AS n_rows
+FROM dates d
+JOIN (SELECT d2.as_of_date, d2.prev_date, x.stationNumber FROM dates d2 JOIN c x ON x.as_of_date = d2.as_of_date
+      UNION SELECT d3.as_of_date, d3.prev_date, y.stationNumber FROM dates d3 JOIN c y ON y.as_of_date = d3.prev_date) k
+  ON k.as_of_date = d.as_of_date
+LEFT JOIN c a ON a.as_of_date = d.as_of_date AND a.stationNumber = k.stationNumber
+LEFT JOIN c b ON b.as_of_date = d.prev_date AND b.stationNumber = k.stationNumber
+WHERE d.prev_date IS NOT NULL AND (a.n IS NULL OR b.n IS NULL)
+"""

@@ -52,6 +52,7 @@ CASES = [
     (history.dedup_latest_observations, history.DEDUP_LATEST_OBSERVATIONS_SQL),
     (history.upsert_feed_into_refined, history.UPSERT_FEED_INTO_REFINED_SQL),
     (archive.archive_file_arrivals, archive.ARCHIVE_FILE_ARRIVALS_SQL),
+    (history.snapshot_station_churn, history.SNAPSHOT_STATION_CHURN_SQL),
 ]
 
 

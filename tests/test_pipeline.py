@@ -208,3 +208,18 @@ def test_incremental_ingest_takes_each_file_once_and_fails_bad_batches(spark, tm
     with pytest.raises(Exception, match="010020-99999-2016"):
         start_incremental_file_ingest(spark, landing, root, ckpt, "31-12-2017").awaitTermination()
     assert read_snapshots(spark, root).count() == 6
+
+
+def test_snapshot_station_churn_on_made_up_runs(spark):
+    from isobar.operators.snapshots import snapshot_station_churn
+    from isobar.schema import REFINED_SCHEMA
+
+    # Made-up snapshots: station 1 everywhere, 2 only in the first run, 3 from the second; one bad date.
+    def obs(station, date):
+        return (station, 2016, 1, 1, 0, 10, 0, 10000, 90, 20, 4, 0, 0, date)
+
+    rows = [obs(1, "31-12-2024"), obs(2, "31-12-2024"), obs(2, "31-12-2024"),
+            obs(1, "01-01-2025"), obs(3, "01-01-2025"),
+            obs(1, "02-01-2025"), obs(3, "02-01-2025"), obs(3, "02-01-2025"), obs(4, "99-99-2025")]
+    got = sorted(tuple(r) for r in snapshot_station_churn(spark.createDataFrame(rows, REFINED_SCHEMA)).collect())
+    assert got == [("01-01-2025", "31-12-2024", 2, "disappeared", 2), ("01-01-2025", "31-12-2024", 3, "appeared", 1)]
