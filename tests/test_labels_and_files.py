@@ -36,6 +36,7 @@ def test_sky_label_sql_function(spark):
 
 
 def test_station_from_file_names(spark):
+    # Made-up station file names, including ones that are not station numbers.
     names = ["010010-99999-2016", "722950-23174-2016.gz", "A00002-99999-2016", "+12-1-2016", "2147483648-1-1"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = {r.n: r.s for r in df.select("n", station_number(F.col("n")).alias("s")).collect()}
@@ -44,6 +45,7 @@ def test_station_from_file_names(spark):
 
 
 def test_export_round_trip(spark, tmp_path):
+    # Made-up observations, one with an impossible date and year -9999.
     rows = [(10015, 2013, 1, 2, 3, -10, -30, 10100, 140, 50, 8, 0, 0),
             (10015, 2013, 1, 2, 1, 250, 150, 10130, 270, 40, 10, -1, 0),
             (999999, -9999, 13, 32, 24, 5, 5, 5, 5, 5, 21, 5, 5)]
