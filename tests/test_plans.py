@@ -42,3 +42,16 @@ def test_no_python_evaluation_in_table_jobs(spark, sf001):
     for job in jobs:
         plan = plan_text(job(spark, sf001))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
+
+
+def test_latest_snapshot_prunes_partitions_of_a_root(spark, sf001, tmp_path):
+    from isobar.operators.snapshots import latest_snapshot
+    from isobar.sources import tables
+    from isobar.sources.snapshots import read_snapshots
+
+    root = str(tmp_path / "root")
+    tables.refined_obs(spark, sf001).write.partitionBy("as_of_date").parquet(root)
+    plan = plan_text(latest_snapshot(read_snapshots(spark, root)))
+    assert "PartitionFilters: [isnotnull(as_of_date" in plan and "(as_of_date#" in plan
+    newest = latest_snapshot(tables.refined_obs(spark, sf001))
+    assert latest_snapshot(read_snapshots(spark, root)).count() == newest.count()
