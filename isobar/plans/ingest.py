@@ -18,6 +18,10 @@ from isobar.sources.snapshots import DEFAULT_SNAPSHOT_FILES, read_snapshots, wri
 from isobar.streaming.commit import commit_batch, read_batches
 
 
+# Most files one micro-batch of the incremental ingest takes.
+DEFAULT_FILES_PER_BATCH = 1000
+
+
 def today_run_date() -> str:
     """Today's date (UTC) as a run date, dd-MM-yyyy."""
     return dt.datetime.now(dt.timezone.utc).strftime("%d-%m-%Y")
@@ -51,7 +55,7 @@ def start_incremental_file_ingest(
     root: str,
     checkpoint: str,
     as_of_date: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Ingest raw files not yet ingested, oldest first, appending their clean rows to the root.
@@ -62,7 +66,8 @@ def start_incremental_file_ingest(
     folder inside partition ``as_of_date`` (see
     :mod:`isobar.streaming.commit`), and the files it took are listed in
     ``<checkpoint>/ingested_files``.  A malformed line fails its batch, which
-    is retried on the next run.
+    is retried on the next run.  ``files_per_batch`` bounds a micro-batch, so a
+    first run over a large backlog proceeds in bounded steps.
     """
     date = as_of_date or today_run_date()
     reader = spark.readStream.format("text")

@@ -10,13 +10,16 @@ from isobar.operators.ingest import missing_any, parse_feed
 from isobar.schema import FEED_SCHEMA
 
 FEED_TOPIC = "isd-lite-hourly"
+# Bounds of one micro-batch when reading a backlog.
+DEFAULT_OFFSETS_PER_TRIGGER = 10_000_000
+DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def read_feed_stream(
     spark: SparkSession,
     path: str | None = None,
     kafka_options: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The feed as a streaming DataFrame with the columns of ``feed_records``.
 
@@ -24,10 +27,15 @@ def read_feed_stream(
     ``subscribe``) it reads the topic through Spark's Kafka source, starting at
     the earliest offsets unless the options say otherwise; the Kafka source
     package must be on the classpath.  With ``path`` it reads Parquet files of
-    feed records as they land in that folder, oldest first.
+    feed records as they land in that folder, oldest first.  Micro-batches are
+    bounded (offsets or files per trigger) so a backlog is worked off in steps.
     """
     if kafka_options is not None:
-        opts = {"startingOffsets": "earliest", **kafka_options}
+        opts = {
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(DEFAULT_OFFSETS_PER_TRIGGER),
+            **kafka_options,
+        }
         raw = spark.readStream.format("kafka").options(**opts).load()
         return raw.select(
             F.col("topic"),
