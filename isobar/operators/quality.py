@@ -171,3 +171,23 @@ def archive_file_arrivals(lines: DataFrame) -> DataFrame:
         "file_path", "file_name", "name_year", "file_mtime",
         delay.alias("days_after_year"), (F.col("n_copies") > 1).alias("delivered_twice"),
     )
+
+
+def station_hour_consensus(observations: DataFrame) -> DataFrame:
+    """For station-hours with conflicting reports, the median of each measurement across the reports.
+
+    A station-hour conflicts when its lines parse to more than one distinct
+    measurement tuple.  Each measurement's median (exact, the mean of the two
+    middle values for an even count) ignores missing values (-9999) and is
+    NULL when every report misses it.  The groups are small (the reports of
+    one station-hour), so the exact median's per-group buffer stays small.
+    """
+    key = HOUR_KEY
+    counts = observations.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct(F.struct(*MEASUREMENTS)).alias("n_distinct"),
+    ).where(F.col("n_distinct") > 1)
+    medians = observations.join(counts.select(*key), key, "left_semi").groupBy(*key).agg(
+        *[F.median(F.when(F.col(m) != MISSING, F.col(m))).alias(f"median_{m}") for m in MEASUREMENTS]
+    )
+    return counts.join(medians, key)

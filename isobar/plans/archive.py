@@ -203,3 +203,20 @@ SELECT file_path, file_name, name_year, file_mtime,
        count(*) OVER (PARTITION BY stem) > 1 AS delivered_twice
 FROM g
 """
+
+
+def station_hour_consensus(spark, tables_dir):
+    """Median of each measurement across the conflicting reports of a station-hour."""
+    return Q.station_hour_consensus(I.parse_observations(tables.obs_lines_spread(spark, tables_dir)))
+
+
+STATION_HOUR_CONSENSUS_SQL = f"""
+WITH {_PARSED},
+c AS (
+  SELECT stationNumber, year, month, day, hour, count(*) AS n_lines,
+         count(DISTINCT (air_temperature, dew_temperature, sea_level_pressure, wind_direction, wind_speed_rate,
+                         sky_condition, liqd_per_dept_dimen_hr, liqd_per_dept_dimen_6hr)) AS n_distinct,
+         {", ".join(f"median({m}) FILTER (WHERE {m} <> -9999)::DOUBLE AS median_{m}" for m in FIELDS[4:])}
+  FROM obs GROUP BY stationNumber, year, month, day, hour)
+SELECT * FROM c WHERE n_distinct > 1
+"""

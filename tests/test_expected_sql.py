@@ -53,6 +53,7 @@ CASES = [
     (history.upsert_feed_into_refined, history.UPSERT_FEED_INTO_REFINED_SQL),
     (archive.archive_file_arrivals, archive.ARCHIVE_FILE_ARRIVALS_SQL),
     (history.snapshot_station_churn, history.SNAPSHOT_STATION_CHURN_SQL),
+    (archive.station_hour_consensus, archive.STATION_HOUR_CONSENSUS_SQL),
 ]
 
 
