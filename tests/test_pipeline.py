@@ -223,3 +223,27 @@ def test_snapshot_station_churn_on_made_up_runs(spark):
             obs(1, "02-01-2025"), obs(3, "02-01-2025"), obs(3, "02-01-2025"), obs(4, "99-99-2025")]
     got = sorted(tuple(r) for r in snapshot_station_churn(spark.createDataFrame(rows, REFINED_SCHEMA)).collect())
     assert got == [("01-01-2025", "31-12-2024", 2, "disappeared", 2), ("01-01-2025", "31-12-2024", 3, "appeared", 1)]
+
+
+def test_run_reports_writes_the_five_reports(spark, sf001, tmp_path):
+    from isobar.operators import reports as ops
+    from isobar.plans.reports import run_reports
+    from isobar.sources import tables
+
+    out = str(tmp_path / "reports")
+    summary = {r.report: r.n_rows for r in run_reports(spark, sf001, out).collect()}
+    assert set(summary) == set(ops.REPORT_DIRS)
+    hourly = os.path.join(out, ops.REPORT_DIRS["avg_temperature_by_hour"])
+    assert len([f for f in os.listdir(hourly) if f.startswith("part-")]) == 10
+    refined = tables.refined_obs(spark, sf001)
+    expected = {
+        "avg_temperature_by_hour": ops.avg_temperature_by_hour(refined),
+        "record_count_by_station": ops.record_count_by_station(refined),
+        "temperature_by_sky_pivot": ops.temperature_by_sky_pivot(refined),
+        "avg_wind_by_month": ops.avg_wind_by_month(refined),
+        "pressure_by_sky_pivot": ops.pressure_by_sky_pivot(ops.labelled_view(spark, refined)),
+    }
+    for name, df in expected.items():
+        written = spark.read.parquet(os.path.join(out, ops.REPORT_DIRS[name]))
+        assert_same_rows(written.toPandas(), df.toPandas())
+        assert summary[name] == df.count()
