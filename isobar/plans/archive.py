@@ -30,30 +30,37 @@ def stamped_observations(spark: SparkSession, tables_dir: str, as_of_date: str |
 
 
 def validate_raw_lines(spark, tables_dir):
+    """Archive lines and feed records the parser would reject, with the reason."""
     return I.validate_raw_lines(tables.obs_lines_spread(spark, tables_dir), tables.feed_records_spread(spark, tables_dir))
 
 
 def station_from_filename(spark, tables_dir):
+    """Every archive file with its base name and station number."""
     return I.station_from_filename(tables.obs_lines(spark, tables_dir))
 
 
 def missing_value_profile(spark, tables_dir):
+    """Per station: lines, lines missing each measurement and lines the cleaning drops."""
     return Q.missing_value_profile(I.parse_observations(tables.obs_lines_spread(spark, tables_dir)))
 
 
 def station_id_collisions(spark, tables_dir):
+    """Station numbers that several station ids (USAF-WBAN) map to."""
     return Q.station_id_collisions(tables.obs_lines(spark, tables_dir))
 
 
 def file_inventory(spark, tables_dir):
+    """One row of facts per archive file: station, year, size, kept lines, years found."""
     return Q.file_inventory(I.parse_observations(tables.obs_lines_spread(spark, tables_dir), keep=["file_path", "file_mtime"]))
 
 
 def duplicate_station_hours(spark, tables_dir):
+    """Station-hours reported by more than one line: lines, distinct readings, files."""
     return Q.duplicate_station_hours(I.parse_observations(tables.obs_lines_spread(spark, tables_dir), keep=["file_path"]))
 
 
 def gap_fill_temperature(spark, tables_dir):
+    """Linear interpolation of station-hours whose temperatures are all missing."""
     return TS.gap_fill_temperature(I.parse_observations(tables.obs_lines_spread(spark, tables_dir)))
 
 

@@ -12,62 +12,77 @@ from isobar.sources import tables
 
 
 def latest(spark: SparkSession, tables_dir: str, as_of_date: str | None = None) -> DataFrame:
+    """Rows of the newest run (or of ``as_of_date``) of the refined table."""
     return latest_snapshot(tables.refined_obs(spark, tables_dir), as_of_date)
 
 
 def daily_station_summary(spark, tables_dir):
+    """Per station and UTC day: rows, min/max/mean temperature, precipitation total (trace as 0), mean wind."""
     return C.daily_station_summary(latest(spark, tables_dir))
 
 
 def monthly_station_climate(spark, tables_dir):
+    """Per station, year and month: rows and mean temperature, dew point, pressure and wind speed."""
     return C.monthly_station_climate(latest(spark, tables_dir))
 
 
 def precipitation_totals(spark, tables_dir):
+    """Per station and year: hourly precipitation total (trace as 0), wet hours, trace hours, rows."""
     return C.precipitation_totals(latest(spark, tables_dir))
 
 
 def wind_rose(spark, tables_dir):
+    """Per station: share of rows in each wind sector and speed class (calm rows apart)."""
     return C.wind_rose(latest(spark, tables_dir))
 
 
 def relative_humidity(spark, tables_dir):
+    """Per station, year and month: mean relative humidity from temperature and dew point."""
     return C.relative_humidity(latest(spark, tables_dir))
 
 
 def degree_days(spark, tables_dir):
+    """Per station, year and month: heating and cooling degree days (base 18 C) from daily mean temperature."""
     return C.degree_days(latest(spark, tables_dir))
 
 
 def diurnal_temperature_range(spark, tables_dir):
+    """Per station, year and month: mean and largest daily temperature range."""
     return C.diurnal_temperature_range(latest(spark, tables_dir))
 
 
 def temperature_extremes_top_k(spark, tables_dir, k: int = 10):
+    """The k hottest rows of each year, ranked."""
     return C.temperature_extremes_top_k(latest(spark, tables_dir), k)
 
 
 def station_rank_by_year(spark, tables_dir):
+    """Dense rank of every station's mean temperature within each year, 1 for the warmest."""
     return C.station_rank_by_year(latest(spark, tables_dir))
 
 
 def hourly_temperature_anomaly(spark, tables_dir):
+    """Every row's departure from its station's mean for that month and hour of day."""
     return C.hourly_temperature_anomaly(latest(spark, tables_dir))
 
 
 def rollup_record_counts(spark, tables_dir):
+    """Rows and mean temperature per station, year and month, with rollup subtotals."""
     return C.rollup_record_counts(latest(spark, tables_dir))
 
 
 def sky_label_frequency(spark, tables_dir):
+    """Per station: rows and share of each sky label."""
     return C.sky_label_frequency(latest(spark, tables_dir))
 
 
 def invalid_sky_codes(spark, tables_dir):
+    """Per station: rows with each sky code outside 0-19."""
     return C.invalid_sky_codes(latest(spark, tables_dir))
 
 
 def monthly_normals_pivot(spark, tables_dir):
+    """One wide row per station: mean temperature of each calendar month."""
     return C.monthly_normals_pivot(latest(spark, tables_dir))
 
 
@@ -77,26 +92,32 @@ def hourly_profile_pivot(spark, tables_dir):
 
 
 def station_year_coverage(spark, tables_dir):
+    """Per station and year: share of the year's hours with an observation."""
     return TS.station_year_coverage(latest(spark, tables_dir))
 
 
 def observation_gaps(spark, tables_dir):
+    """Stretches of more than six hours without an observation at a station."""
     return TS.observation_gaps(latest(spark, tables_dir))
 
 
 def rolling_24h_mean_temperature(spark, tables_dir):
+    """Trailing 24-hour mean temperature at every observed station-hour."""
     return TS.rolling_24h_mean_temperature(latest(spark, tables_dir))
 
 
 def pressure_tendency_3h(spark, tables_dir):
+    """Hourly pressure and its change since three hours earlier, per station."""
     return TS.pressure_tendency_3h(latest(spark, tables_dir))
 
 
 def longest_dry_spell(spark, tables_dir):
+    """Per station and start year: longest run of consecutive dry observed hours and its start."""
     return TS.longest_dry_spell(latest(spark, tables_dir))
 
 
 def approx_temperature_quantiles(spark, tables_dir):
+    """Per station: rows and approximate 10th, 50th and 90th percentile temperature."""
     return S.approx_temperature_quantiles(latest(spark, tables_dir))
 
 
@@ -106,6 +127,7 @@ def approx_distinct_station_hours(spark, tables_dir):
 
 
 def sigma_clip_outliers(spark, tables_dir):
+    """Per station and month: iterative 3-sigma clipping of temperatures, with passes and final mean and spread."""
     return S.sigma_clip_outliers(latest(spark, tables_dir))
 
 

@@ -16,18 +16,22 @@ from isobar.sources import tables
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the newest run, chosen by calendar date rather than string order."""
     return SN.latest_snapshot(tables.refined_obs(spark, tables_dir))
 
 
 def snapshot_row_counts(spark, tables_dir):
+    """Per run date: rows, stations and distinct observations."""
     return SN.snapshot_row_counts(tables.refined_obs(spark, tables_dir))
 
 
 def snapshot_diff(spark, tables_dir):
+    """Observations added and removed by each run relative to the previous one."""
     return SN.snapshot_diff(tables.refined_obs(spark, tables_dir))
 
 
 def dedup_latest_observations(spark, tables_dir):
+    """One row per station-hour from the latest run that holds it, with its number of versions."""
     return SN.dedup_latest_observations(tables.refined_obs(spark, tables_dir))
 
 
@@ -37,10 +41,12 @@ def snapshot_station_churn(spark, tables_dir):
 
 
 def station_counts_by_snapshot(spark, tables_dir):
+    """Rows per station in each run."""
     return SN.station_counts_by_snapshot(tables.refined_obs(spark, tables_dir))
 
 
 def invalid_timestamps(spark, tables_dir):
+    """Rows per run, station and reason whose time is not a real calendar hour."""
     return Q.invalid_timestamps(tables.refined_obs(spark, tables_dir))
 
 
