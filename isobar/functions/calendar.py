@@ -17,6 +17,7 @@ RUN_DATE_PATTERN = "^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 
 
 def is_leap_year(year: Column) -> Column:
+    """Gregorian leap year."""
     return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
 
 
@@ -28,6 +29,7 @@ def days_in_month(year: Column, month: Column) -> Column:
 
 
 def hours_in_year(year: Column) -> Column:
+    """Hours in a Gregorian year: 8784 in leap years, else 8760."""
     return F.when(is_leap_year(year), F.lit(8784)).otherwise(F.lit(8760))
 
 
@@ -80,4 +82,5 @@ def run_date(as_of_date: Column) -> Column:
 
 
 def format_run_date(date: Column) -> Column:
+    """A date as a run-date string, dd-MM-yyyy."""
     return F.date_format(date, RUN_DATE_FORMAT)

@@ -71,6 +71,7 @@ def station_number(file_name: Column) -> Column:
 
 
 def station_from_path(path: Column) -> Column:
+    """Station number of the file a path or URI names."""
     return station_number(base_name(path))
 
 
@@ -85,6 +86,7 @@ def line_tokens(value: Column) -> Column:
 
 
 def starts_with_whitespace(value: Column) -> Column:
+    """True when a line starts with ASCII whitespace."""
     return value.rlike(LEADING_WHITESPACE)
 
 

@@ -82,6 +82,7 @@ def labelled_view(spark: SparkSession, refined: DataFrame, view_name: str = VIEW
 
 
 def sky_labels_present(labelled: DataFrame) -> list[str]:
+    """Distinct sky labels of a labelled table (at most 21)."""
     return sorted(r[0] for r in labelled.select("skyCondtn").distinct().collect() if r[0] is not None)
 
 

@@ -27,6 +27,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest version of the table, or None before the first write."""
     v = _versions(spark, path)
     return v[-1] if v else None
 

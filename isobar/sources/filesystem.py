@@ -13,6 +13,7 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 

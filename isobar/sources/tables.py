@@ -11,18 +11,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def refined_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refined_obs table (all snapshots stacked)."""
     return read_table(spark, tables_dir, "refined_obs")
 
 
 def obs_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The obs_lines table (raw archive lines)."""
     return read_table(spark, tables_dir, "obs_lines")
 
 
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed_records table."""
     return read_table(spark, tables_dir, "feed_records")
 
 
 def sky_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sky_codes table (code list with display labels)."""
     return read_table(spark, tables_dir, "sky_codes")
 
 

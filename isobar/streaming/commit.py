@@ -19,6 +19,7 @@ from isobar.sources.filesystem import hadoop_fs, path_exists
 
 
 def batch_name(batch_id: int) -> str:
+    """Folder name of a committed micro-batch."""
     return f"batch-{batch_id:012d}"
 
 

@@ -66,8 +66,10 @@ def with_event_time(parsed: DataFrame) -> DataFrame:
 
 
 def good_records_with_event_time(records: DataFrame) -> DataFrame:
+    """Parse feed records and keep the good ones with a real calendar hour, adding ``event_time`` and ``clean``."""
     return with_event_time(parse_feed(records))
 
 
 def lateness_hours(kafka_ts, event_time):
+    """Hours from an observation's hour to its broker time."""
     return (F.unix_micros(kafka_ts) - F.unix_micros(event_time)) / 3_600_000_000.0
