@@ -55,3 +55,19 @@ def test_latest_snapshot_prunes_partitions_of_a_root(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(as_of_date" in plan and "(as_of_date#" in plan
     newest = latest_snapshot(tables.refined_obs(spark, sf001))
     assert latest_snapshot(read_snapshots(spark, root)).count() == newest.count()
+
+
+def test_summary_join_gives_the_same_rows_with_and_without_broadcast(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from isobar.operators.joins import join_summary
+    from isobar.sources import tables
+    from tests.frames import assert_same_rows
+
+    rows = tables.refined_obs(spark, sf001).select("stationNumber", "month", "hour", "air_temperature")
+    summary = rows.groupBy("stationNumber", "month").agg(F.avg("air_temperature").alias("m"))
+    keys = ["stationNumber", "month"]
+    broadcast = join_summary(rows, summary, keys)
+    shuffled = join_summary(rows, summary, keys, max_rows=0)
+    assert "BroadcastHashJoin" in plan_text(broadcast)
+    assert_same_rows(shuffled.toPandas(), broadcast.toPandas())
