@@ -179,12 +179,13 @@ def validate_raw_lines(lines: DataFrame | None = None, records: DataFrame | None
 def station_from_filename(paths: DataFrame) -> DataFrame:
     """One row per distinct file path with its base name and station number.
 
-    A first part that is not an integer fails the job, naming the file.
+    A first part that is not an integer fails the job, naming the file.  The
+    row is built as a struct that is either complete or the error, so the
+    check holds even when only some columns (or only the count) are used.
     """
     files = paths.select("file_path").distinct()
     name = base_name(F.col("file_path"))
     station = station_number(name)
-    checked = F.when(station.isNotNull(), station).otherwise(
-        F.raise_error(F.concat(F.lit("file name does not start with a station number: "), F.col("file_path")))
-    )
-    return files.select("file_path", name.alias("file_name"), checked.cast("int").alias("stationNumber"))
+    row = F.struct(F.col("file_path"), name.alias("file_name"), station.alias("stationNumber"))
+    error = F.raise_error(F.concat(F.lit("file name does not start with a station number: "), F.col("file_path")))
+    return files.select(F.inline(F.array(F.when(station.isNotNull(), row).otherwise(error))))

@@ -86,3 +86,19 @@ def test_integer_tokens_are_whole_tokens(spark):
     df = spark.createDataFrame([(t,) for t in tokens], "t string")
     got = [r.v for r in df.select(parse_int32(F.col("t")).alias("v")).collect()]
     assert got == [12, 12, -12, None, None, None, None, None, None, 2024, 2147483647, None]
+
+
+def test_station_from_filename_fails_on_a_bad_name(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from isobar.operators.ingest import station_from_filename
+
+    # Made-up archive paths; the second one has no station number.
+    good = [("hdfs://h:8020/raw/010010-99999-2016", "x"), ("hdfs://h:8020/raw/010010-99999-2016", "y")]
+    df = spark.createDataFrame(good, "file_path string, value string")
+    assert [tuple(r) for r in station_from_filename(df).collect()] == [
+        ("hdfs://h:8020/raw/010010-99999-2016", "010010-99999-2016", 10010)]
+    bad = spark.createDataFrame(good + [("hdfs://h:8020/raw/A00002-99999-2016", "z")], "file_path string, value string")
+    with pytest.raises(PySparkException, match="A00002-99999-2016"):
+        station_from_filename(bad).count()
