@@ -32,6 +32,7 @@ BLOCK_IDS = 1 << 18
 LANE = 128  # ids of a lane
 SYMBOLS = 1 << 16
 SCALE = 1 << 22  # the coder's probabilities are multiples of 1 / SCALE
+SCALE_BITS = np.uint64(22)
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 U16, U48 = np.uint64(16), np.uint64(48)
 
@@ -77,6 +78,22 @@ class _Mixture:
             self._refresh()
 
 
+def _settled(low: np.ndarray, span: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shift out the leading 16 bits of every lane where they are settled, as often as it takes.
+
+    Yields the lanes and their bits, and updates ``low`` and ``span``.  A range
+    that has become too narrow across a border is cut so that its bits settle.
+    """
+    at = np.flatnonzero(((low ^ (low + span)) < TOP) | (span < BOTTOM))
+    while len(at):
+        l, s = low[at], span[at]
+        s = np.where((l ^ (l + s)) < TOP, s, (~l + np.uint64(1)) & (BOTTOM - np.uint64(1)))
+        yield at, l >> U48
+        l, s = l << U16, s << U16
+        low[at], span[at] = l, s
+        at = at[((l ^ (l + s)) < TOP) | (s < BOTTOM)]
+
+
 def encode_block(ids: np.ndarray) -> bytes:
     """Ids below 65,536 as one self-contained block."""
     lanes = -(-len(ids) // LANE)
@@ -94,18 +111,12 @@ def encode_block(ids: np.ndarray) -> bytes:
         width = mix.bounds[column + 1] - mix.bounds[column]
         start[by_one], width[by_one] = mix.second_at, mix.rest_at - mix.second_at
         start[by_two], width[by_two] = 0, mix.second_at
-        unit = span // np.uint64(SCALE)
+        unit = span >> SCALE_BITS
         low += start.view(np.uint64) * unit
         span = width.view(np.uint64) * unit
-        while True:
-            at = np.flatnonzero(((low ^ (low + span)) < TOP) | (span < BOTTOM))
-            if not len(at):
-                break
-            l, s = low[at], span[at]
-            s = np.where((l ^ (l + s)) < TOP, s, (~l + np.uint64(1)) & (BOTTOM - np.uint64(1)))
-            out[at, filled[at]] = l >> U48
+        for at, units in _settled(low, span):
+            out[at, filled[at]] = units
             filled[at] += 1
-            low[at], span[at] = l << U16, s << U16
         mix.learn(column, by_two, by_one)
     for _ in range(4):
         out[np.arange(lanes), filled] = low >> U48
@@ -130,7 +141,7 @@ def decode_block(data: bytes, n: int) -> np.ndarray:
     columns = np.zeros((LANE, lanes), np.int64)
     for step in range(LANE):
         two, one = mix.predictions()
-        unit = span // np.uint64(SCALE)
+        unit = span >> SCALE_BITS
         point = np.minimum((code - low) // unit, np.uint64(SCALE - 1)).view(np.int64)
         by_two = point < mix.second_at
         by_one = (point < mix.rest_at) & ~by_two
@@ -142,15 +153,9 @@ def decode_block(data: bytes, n: int) -> np.ndarray:
         column[by_one], column[by_two] = one[by_one], two[by_two]
         low += start.view(np.uint64) * unit
         span = width.view(np.uint64) * unit
-        while True:
-            at = np.flatnonzero(((low ^ (low + span)) < TOP) | (span < BOTTOM))
-            if not len(at):
-                break
-            l, s = low[at], span[at]
-            s = np.where((l ^ (l + s)) < TOP, s, (~l + np.uint64(1)) & (BOTTOM - np.uint64(1)))
-            code[at] = (code[at] << U16) | body[np.minimum(at_unit[at], len(body) - 1)]
+        for at, _ in _settled(low, span):
+            code[at] = (code[at] << U16) | body[at_unit[at]]
             at_unit[at] += 1
-            low[at], span[at] = l << U16, s << U16
         columns[step] = column
         mix.learn(column, by_two, by_one)
     return columns.T.reshape(-1)[:n]
@@ -210,7 +215,7 @@ class CachedTokenizer:
     space, so the pieces between such places are encoded each by itself.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
