@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,18 +56,21 @@ def two_place_slots(first: np.ndarray, second: np.ndarray, size: int) -> np.ndar
     return slots
 
 
-def int_array(values: np.ndarray) -> Column:
-    """A literal array<long>, passed as one string rather than one expression per value."""
-    return F.split(F.lit(",".join(map(str, values.tolist()))), ",").cast("array<long>")
+def with_literals(df: DataFrame, arrays: dict[str, np.ndarray | list[str]], name: str,
+                  use: Callable[[Column], Column]) -> DataFrame:
+    """Add the column ``name``, computed by ``use`` from a struct of literal arrays.
 
-
-def text_array(values: list[str]) -> Column:
-    """A literal array<string> of values without commas."""
-    return F.split(F.lit(",".join(values)), ",")
+    The arrays come from a scalar subquery of a single row, so plans need not
+    spell out their values.  They are named once only: Catalyst then puts them
+    straight into the expression, and no row ever carries them.
+    """
+    row = df.sparkSession.createDataFrame(pa.table({k: pa.array([v]) for k, v in arrays.items()}))
+    return (df.withColumn("_literals", row.select(F.struct(*arrays)).scalar())
+            .withColumn(name, let(F.col("_literals"), use)).drop("_literals"))
 
 
 class PairRanks:
-    """The rank of a pair of ids as an expression over a literal table."""
+    """The rank of a pair of ids, from a literal table with two places for each pair."""
 
     def __init__(self, pairs: list[tuple[int, int, int]]):
         left, right, rank = np.array(pairs or [(0, 0, 0)], np.int64).T
@@ -73,13 +78,13 @@ class PairRanks:
         while slots is None:
             slots = two_place_slots(*((keys * m >> 20) & ((1 << self.bits) - 1) for m in PLACES), 1 << self.bits)
             self.bits += slots is None
-        self.table = int_array(np.where(slots >= 0, (keys << 17 | rank)[slots], -1))
+        self.table = np.where(slots >= 0, (keys << 17 | rank)[slots], -1)
 
-    def rank(self, left: Column, right: Column) -> Column:
+    def rank(self, table: Column, left: Column, right: Column) -> Column:
         def looked_up(key: Column) -> Column:
             def found(place: int, other: Column) -> Column:
                 at = F.shiftright(key * place, 20).bitwiseAND(F.lit((1 << self.bits) - 1)).cast("int")
-                return let(F.get(self.table, at), lambda entry: F.when(
+                return let(F.get(table, at), lambda entry: F.when(
                     F.shiftright(entry, 17) == key, entry.bitwiseAND(F.lit((1 << 17) - 1))).otherwise(other))
 
             return found(PLACES[0], found(PLACES[1], F.lit(NO_RANK).cast("long")))
@@ -92,8 +97,8 @@ def let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def fold_word(word: Column, byte_ids: Column, ranks: PairRanks) -> Column:
-    """The ids of one word: its bytes, merged pair by pair in the order of the ranks.
+def fold_word(word: Column, byte_ids: Column, rank: Callable[[Column, Column], Column]) -> Column:
+    """The ids of one word: its bytes, merged pair by pair in the order of ``rank``.
 
     The fold carries the ranks of all neighbours, so a merge looks up only the
     two new ones.
@@ -103,13 +108,13 @@ def fold_word(word: Column, byte_ids: Column, ranks: PairRanks) -> Column:
 
     def started(ids: Column) -> Column:
         pairs = F.when(F.size(ids) > 1, F.zip_with(F.slice(ids, F.lit(1), F.size(ids) - 1),
-                                                   F.slice(ids, F.lit(2), F.size(ids) - 1), ranks.rank))
+                                                   F.slice(ids, F.lit(2), F.size(ids) - 1), rank))
         return F.struct(ids.alias("ids"), F.coalesce(pairs, no_ranks).alias("pairs"))
 
     def merge(state: Column, low: Column, at: Column) -> Column:
         ids, pairs, n = state["ids"], state["pairs"], F.size(state["ids"])
-        before = F.when(at > 1, F.array(ranks.rank(F.get(ids, at - 2), low))).otherwise(no_ranks)
-        after = F.when(at + 1 < n, F.array(ranks.rank(low, F.get(ids, at + 1)))).otherwise(no_ranks)
+        before = F.when(at > 1, F.array(rank(F.get(ids, at - 2), low))).otherwise(no_ranks)
+        after = F.when(at + 1 < n, F.array(rank(low, F.get(ids, at + 1)))).otherwise(no_ranks)
         return F.struct(
             F.concat(F.slice(ids, F.lit(1), at - 1), F.array(low), F.slice(ids, at + 2, n)).alias("ids"),
             F.concat(F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after,
@@ -123,9 +128,6 @@ def fold_word(word: Column, byte_ids: Column, ranks: PairRanks) -> Column:
     return F.aggregate(letters, start, step, lambda s: s["ids"])
 
 
-SEPARATOR = "\ue000"  # above every id, and so never one of the characters below
-
-
 class BytePairs:
     """Encoding and decoding expressions for one rank file of up to 55,296 tokens.
 
@@ -134,20 +136,20 @@ class BytePairs:
     """
 
     def __init__(self, path: str):
-        self.tokens = read_ranks(path)
-        by_id = {i: t for t, i in self.tokens.items()}
-        self.ranks = PairRanks(merge_pairs(self.tokens))
-        self.byte_ids = int_array(np.array([self.tokens[bytes([b])] for b in range(256)]))
-        self.letters = F.split(F.lit("".join(map(chr, range(max(by_id) + 1)))), "")
-        self.pieces = text_array([by_id.get(i, b"").hex() for i in range(max(by_id) + 1)])
-        self.words: tuple[Column, Column, int] | None = None
-
-    def fold(self, word: Column) -> Column:
-        """The ids of a word as characters."""
-        ids = fold_word(word, self.byte_ids, self.ranks)
-        return F.array_join(F.transform(ids, lambda i: F.get(self.letters, i.cast("int"))), "")
-
-    def learn_words(self, docs: DataFrame, max_docs: int = 10_000, max_words: int = 60_000) -> None:
+        tokens = read_ranks(path)
+        by_id = {i: t for t, i in tokens.items()}
+        ids = range(max(by_id) + 1)
+        self.ranks = PairRanks(merge_pairs(tokens))
+        self.arrays = {"pairs": self.ranks.table, "bytes": np.array([tokens[bytes([b])] for b in range(256)], np.int64),
+                       "letters": [chr(i) for i in ids], "pieces": [by_id.get(i, b"").hex() for i in ids]}
+        self.word_bits: int | None = None
+
+    def fold(self, word: Column, known: Column) -> Column:
+        """The ids of a word as characters; ``known`` holds the literal arrays."""
+        ids = fold_word(word, known["bytes"], lambda left, right: self.ranks.rank(known["pairs"], left, right))
+        return F.array_join(F.transform(ids, lambda i: F.get(known["letters"], i.cast("int"))), "")
+
+    def learn_words(self, docs: DataFrame, max_docs: int = 20_000, max_words: int = 200_000) -> None:
         """Fold the ``max_words`` most frequent distinct words once, for all texts.
 
         They are counted in ``max_docs`` documents, in the order of a hash of
@@ -156,8 +158,9 @@ class BytePairs:
         ids = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(max_docs)
         counts = (docs.join(F.broadcast(ids), "doc_id").select(F.explode(text_words(F.col("text"))).alias("word"))
                   .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(max_words))
-        rows = [r for r in counts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word").select(
-            "word", self.fold(F.col("word")).alias("ids"), *self._places("word")).collect() if SEPARATOR not in r.word]
+        spread = counts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
+        rows = with_literals(spread.select("word", *self._places("word")), self.arrays, "ids",
+                             lambda known: self.fold(F.col("word"), known)).collect()
         if not rows:
             return
         first, second = (np.array([r[k] for r in rows], np.int64) for k in ("a", "b"))
@@ -165,32 +168,33 @@ class BytePairs:
         while slots is None:
             slots = two_place_slots(first % (1 << bits), second % (1 << bits), 1 << bits)
             bits += slots is None
-        table = lambda k: F.split(F.lit(SEPARATOR.join(rows[i][k] if i >= 0 else "" for i in slots)), SEPARATOR)
-        self.words = table("word"), table("ids"), bits
+        self.word_bits = bits
+        self.arrays |= {k: [rows[i][k] if i >= 0 else "" for i in slots] for k in ("word", "ids")}
 
     @staticmethod
     def _places(word: str | Column) -> list[Column]:
         code = F.xxhash64(word)
         return [code.bitwiseAND(F.lit((1 << 30) - 1)).alias("a"), F.shiftrightunsigned(code, 34).alias("b")]
 
-    def encoded(self, text: Column) -> Column:
-        """The ids of a text as characters; a missing text has none."""
-        def word_ids(word: Column) -> Column:
-            if self.words is None:
-                return self.fold(word)
-            words, ids, bits = self.words
-            low = F.lit((1 << bits) - 1)
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add ``_coded``: the ids of ``text`` as characters, and the bytes that they stand for."""
+        def word_ids(word: Column, known: Column) -> Column:
+            if self.word_bits is None:
+                return self.fold(word, known)
+            low = F.lit((1 << self.word_bits) - 1)
             return let(F.xxhash64(word), lambda code: let(code.bitwiseAND(low).cast("int"), lambda a: F.when(
-                F.get(words, a) == word, F.get(ids, a)).otherwise(
+                F.get(known["word"], a) == word, F.get(known["ids"], a)).otherwise(
                     let(F.shiftrightunsigned(code, 34).bitwiseAND(low).cast("int"), lambda b: F.when(
-                        F.get(words, b) == word, F.get(ids, b)).otherwise(self.fold(word))))))
+                        F.get(known["word"], b) == word, F.get(known["ids"], b)).otherwise(self.fold(word, known))))))
 
-        return F.array_join(F.transform(text_words(F.coalesce(text, F.lit(""))), word_ids), "")
+        def decode(ids: Column, known: Column) -> Column:
+            letters = F.when(F.length(ids) > 0, F.split(ids, "")).otherwise(F.array().cast("array<string>"))
+            return F.unhex(F.array_join(F.transform(letters, lambda c: F.get(known["pieces"], F.ascii(c))), ""))
 
-    def decoded(self, ids: Column) -> Column:
-        """The bytes that ids stand for: their pieces, concatenated."""
-        letters = F.when(F.length(ids) > 0, F.split(ids, "")).otherwise(F.array().cast("array<string>"))
-        return F.unhex(F.array_join(F.transform(letters, lambda c: F.get(self.pieces, F.ascii(c))), ""))
+        words = text_words(F.coalesce("text", F.lit("")))
+        return with_literals(docs, self.arrays, "_coded", lambda known: let(
+            F.array_join(F.transform(words, lambda word: word_ids(word, known)), ""),
+            lambda ids: F.struct(ids.alias("ids"), decode(ids, known).alias("decoded"))))
 
 
 def text_words(text: Column) -> Column:
@@ -212,9 +216,10 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     pairs = BytePairs(ranks_path)
     pairs.learn_words(docs)
-    rows = docs.drop("n_tokens", "ids", "decoded").withColumn("_ids", pairs.encoded(F.col("text")))
-    return (rows.withColumn("n_tokens", F.length("_ids").cast("long")).withColumn("ids", little_endian(F.col("_ids")))
-            .withColumn("decoded", pairs.decoded(F.col("_ids"))).drop("_ids"))
+    rows = pairs.round_trip(docs.drop("n_tokens", "ids", "decoded"))
+    return (rows.withColumn("n_tokens", F.length("_coded.ids").cast("long"))
+            .withColumn("ids", little_endian(F.col("_coded.ids")))
+            .withColumn("decoded", F.col("_coded.decoded")).drop("_coded"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
