@@ -123,23 +123,25 @@ def upsert_observations(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge keyed observation updates into a current-observation table.
 
     ``updates`` holds the observation columns plus an ordering column
-    ``_version`` (greater wins); the newest update per station-hour replaces
-    the current row or is inserted.  The result carries ``origin``: 'feed'
-    for replaced or inserted keys; untouched rows keep the table's own
-    ``origin`` ('snapshot' when the table has none).  Applying the same
-    updates again gives the same table.
+    ``_version`` (greater wins); the newest update per station-hour is
+    inserted, or replaces a row that came from a snapshot or an earlier
+    delivery.  The result carries ``origin`` ('feed' or 'snapshot') and
+    ``delivered``, the ``_version`` of feed rows.  Updates may be applied
+    again or in any order: the table comes out the same.
     """
     newest = updates.groupBy(*HOUR_KEY).agg(
-        F.max_by(F.struct(*MEASUREMENTS), F.col("_version")).alias("u")
+        F.max_by(F.struct(*MEASUREMENTS), F.col("_version")).alias("u"), F.max("_version").alias("v")
     )
     origin = F.col("origin") if "origin" in current.columns else F.lit("snapshot")
-    table = current.select(*OBS_COLUMNS, origin.alias("_origin"))
+    delivered = F.col("delivered") if "delivered" in current.columns else F.lit(None).cast(updates.schema["_version"].dataType)
+    table = current.select(*OBS_COLUMNS, origin.alias("_origin"), delivered.alias("_delivered"))
     merged = table.alias("t").join(newest.alias("s"), HOUR_KEY, "full_outer")
-    take_update = F.col("u").isNotNull()
+    take_update = F.col("u").isNotNull() & (F.col("_delivered").isNull() | (F.col("v") >= F.col("_delivered")))
     return merged.select(
         *HOUR_KEY,
         *[F.when(take_update, F.col(f"u.{m}")).otherwise(F.col(f"t.{m}")).alias(m) for m in MEASUREMENTS],
         F.when(take_update, F.lit("feed")).otherwise(F.col("_origin")).alias("origin"),
+        F.when(take_update, F.col("v")).otherwise(F.col("_delivered")).alias("delivered"),
     )
 
 

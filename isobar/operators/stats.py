@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def approx_distinct_station_hours(refined: DataFrame, lg_k: int = HLL_LG_K) -> D
     )
 
 
-def sigma_clip_outliers(refined: DataFrame, sigma: int = SIGMA, max_passes: int = 10000) -> DataFrame:
+def sigma_clip_outliers(refined: DataFrame, sigma: int = SIGMA) -> DataFrame:
     """Iterative sigma clipping of temperature per (station, month).
 
     Clipping depends only on each group's multiset of values, so the rows are
@@ -76,7 +78,7 @@ def sigma_clip_outliers(refined: DataFrame, sigma: int = SIGMA, max_passes: int
             F.sum(F.col("c").cast(dec) * F.col("x").cast(dec) * F.col("x").cast(dec)).alias("s2"),
         )
 
-    for p in range(1, max_passes + 1):
+    for p in itertools.count(1):
         outlier = (n * x - s1) * (n * x - s1) > F.lit(sigma * sigma).cast(dec) * (n * s2 - s1 * s1)
         hist = (
             hist.join(kept_sums(hist), keys, "left")

@@ -8,16 +8,21 @@ from isobar.functions.parsing import ASCII_DIGITS, UNICODE_DIGITS
 from isobar.operators.ingest import feed_quarantine as quarantine_records
 from isobar.session import scratch_path
 from isobar.sources import tables
+from isobar.sources.filesystem import path_exists
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Feed records that cannot become observations, with the reason, appended to the quarantine table.
+    """Feed records that cannot become observations, with the reason, added to the quarantine table.
 
     The table keeps every record as received (key and value untouched) so
-    it can be repaired and replayed.  Returns the table's rows.
+    it can be repaired and replayed.  Records that it holds already, by their
+    feed position, are not added again.  Returns the table's rows.
     """
     path = quarantine_path or scratch_path(spark, "quarantine")
-    quarantine_records(tables.feed_records_spread(spark, tables_dir)).write.mode("append").parquet(path)
+    bad = quarantine_records(tables.feed_records_spread(spark, tables_dir))
+    if path_exists(spark, path):
+        bad = bad.join(spark.read.parquet(path), ["kafka_partition", "kafka_offset"], "left_anti")
+    bad.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

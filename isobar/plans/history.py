@@ -63,17 +63,18 @@ def upsert_feed_into_refined(spark: SparkSession, tables_dir: str, table_path: s
     The table (one row per station-hour) starts as the latest snapshot
     holding each key.  The merge replaces or inserts the newest clean feed
     record per key and is written as the table's next version, i.e. the
-    table is updated in place by key; merging the same records again gives
-    the same content.  Returns the table's current rows.
+    table is updated in place by key.  The table keeps each row's delivery, so
+    batches of the feed may be merged again or in any order.  Returns the
+    table's current rows.
     """
     path = table_path or scratch_path(spark, "current-observations")
-    if current_version(spark, path) is None:
+    base = current_version(spark, path)
+    if base is None:
         current = SN.dedup_latest_observations(tables.refined_obs(spark, tables_dir))
-        write_version(current.select(*OBS_COLUMNS, F.lit("snapshot").alias("origin")), path)
+        base = write_version(current.select(*OBS_COLUMNS, F.lit("snapshot").alias("origin")), path)
     updates = feed_updates(tables.feed_records_spread(spark, tables_dir))
-    table = read_current(spark, path)
-    write_version(SN.upsert_observations(table, updates), path)
-    return read_current(spark, path)
+    write_version(SN.upsert_observations(read_current(spark, path), updates), path, base)
+    return read_current(spark, path).drop("delivered")
 
 
 # Expected-result SQL (DuckDB, over views named after the tables), checked by the tests.

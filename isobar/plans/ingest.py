@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isobar.operators.ingest import clean_observations
 from isobar.operators.snapshots import latest_snapshot
-from isobar.schema import MEASUREMENTS, OBS_COLUMNS
+from isobar.schema import MEASUREMENTS, OBS_COLUMNS, RUN_DATE
 from isobar.session import scratch_path
 from isobar.sources import tables
+from isobar.sources.filesystem import hadoop_fs, list_files, move
 from isobar.sources.raw_files import scan_station_files
 from isobar.sources.snapshots import DEFAULT_SNAPSHOT_FILES, read_snapshots, write_snapshot
-from isobar.streaming.commit import commit_batch, read_batches
+from isobar.streaming.commit import MOVES_AT_ONCE, commit_batch, query_id, read_batches
+from isobar.streaming.feed import MAX_FILE_AGE
 
 
 # Most files one micro-batch of the incremental ingest takes.
@@ -62,15 +66,15 @@ def start_incremental_file_ingest(
 
     The file stream's checkpoint records every file taken, so each run (or a
     restart after a stop) continues with the files that arrived since; a file
-    is ingested once.  Each micro-batch's rows are committed as one batch
-    folder inside partition ``as_of_date`` (see
+    is ingested once, however old its modification time.  Each micro-batch's
+    rows are committed once to partition ``as_of_date`` (see
     :mod:`isobar.streaming.commit`), and the files it took are listed in
     ``<checkpoint>/ingested_files``.  A malformed line fails its batch, which
     is retried on the next run.  ``files_per_batch`` bounds a micro-batch, so a
     first run over a large backlog proceeds in bounded steps.
     """
-    date = as_of_date or today_run_date()
-    reader = spark.readStream.format("text")
+    date, stream = as_of_date or today_run_date(), f"{checkpoint.rstrip('/')}/stream"
+    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.load(raw_dir).select(F.col("_metadata.file_path").alias("file_path"), "value")
@@ -78,14 +82,15 @@ def start_incremental_file_ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            rows = clean_observations(batch).select(*OBS_COLUMNS)
-            commit_batch(rows, f"{root.rstrip('/')}/as_of_date={date}", batch_id)
+            writer = query_id(spark, stream)
+            rows = clean_observations(batch).select(*OBS_COLUMNS, F.lit(date).alias(RUN_DATE))
+            commit_batch(rows, root, writer, batch_id, partition_by=[RUN_DATE])
             files = batch.select("file_path").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-            commit_batch(files, f"{checkpoint.rstrip('/')}/ingested_files", batch_id)
+            commit_batch(files, f"{checkpoint.rstrip('/')}/ingested_files", writer, batch_id)
         finally:
             batch.unpersist()
 
-    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", stream)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -98,10 +103,10 @@ def isd_lines(rows: DataFrame) -> DataFrame:
     """Observation rows rendered as ISD-Lite text: (file_name, line, and the time columns for ordering).
 
     ``file_name`` is the station number as six digits, '-99999-' and the year;
-    ``line`` is year, month, day, hour and the eight measurements in fixed
-    widths, so the ingest parser reads each line back to the same row.
+    ``line`` is year, month, day, hour (with leading zeros) and the eight
+    measurements, so the ingest parser reads each line back to the same row.
     """
-    fmt = "%4d %02d %02d %02d" + "%6d" * len(MEASUREMENTS)
+    fmt = "%04d %02d %02d %02d" + " %5d" * len(MEASUREMENTS)
     return rows.select(
         F.concat(F.format_string("%06d", "stationNumber"), F.lit("-99999-"), F.col("year").cast("string")).alias("file_name"),
         F.format_string(fmt, "year", "month", "day", "hour", *MEASUREMENTS).alias("line"),
@@ -110,23 +115,28 @@ def isd_lines(rows: DataFrame) -> DataFrame:
 
 
 def write_station_files(lines: DataFrame, out_dir: str) -> str:
-    """Write one text file per file name, its lines in time order, under ``out_dir/file_name=<name>/``.
+    """Write one text file per file name, ``out_dir/<name>``, its lines in time order.
 
     Rows are hash-partitioned by file name, so each name's lines are in one
     task and become exactly one file, sorted by time inside the task.  The
     partition count is explicit (the session's shuffle partitions) so that
     adaptive execution does not merge small inputs into one task that would
-    then create every file in turn.
+    then create every file in turn.  The files are written to a hidden folder
+    and then moved to their names; a name that exists already is an error.
     """
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark, out_dir = lines.sparkSession, out_dir.rstrip("/")
+    incoming = f"{out_dir}/_incoming-{uuid.uuid4().hex}"
     (
-        lines.repartition(n, "file_name")
+        lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name")
         .sortWithinPartitions("file_name", "year", "month", "day", "hour")
         .select("file_name", F.col("line").alias("value"))
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .text(out_dir)
+        .write.partitionBy("file_name")
+        .text(incoming)
     )
+    hadoop_fs(spark, out_dir)[0].mkdirs(hadoop_fs(spark, out_dir)[1])
+    files = [f for f in list_files(spark, incoming) if f.startswith("file_name=") and "/part-" in f]
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda f: move(spark, f"{incoming}/{f}", f"{out_dir}/{f.split('/')[0].split('=', 1)[1]}"), files))
     return out_dir
 
 
@@ -134,5 +144,4 @@ def export_station_files(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Write the newest snapshot back out as ISD-Lite station files and return (file_name, line) as written."""
     out_dir = out_dir or scratch_path(spark, "station-files")
     write_station_files(isd_lines(latest_snapshot(tables.refined_obs(spark, tables_dir))), out_dir)
-    written = spark.read.schema("value string, file_name string").option("basePath", out_dir).text(out_dir)
-    return written.select("file_name", F.col("value").alias("line"))
+    return spark.read.text(out_dir).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))

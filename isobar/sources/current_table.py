@@ -9,9 +9,12 @@ started before an update.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from isobar.sources.filesystem import hadoop_fs
+from isobar.sources.filesystem import hadoop_fs, move
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -40,15 +43,25 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/version={v:08d}")
 
 
-def write_version(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version of the table and return its number."""
-    spark = df.sparkSession
-    path = path.rstrip("/")
-    v = (current_version(spark, path) or 0) + 1
-    incoming = f"{path}/_incoming-{v:08d}"
-    df.write.mode("overwrite").parquet(incoming)
-    fs, src = hadoop_fs(spark, incoming)
-    _, dst = hadoop_fs(spark, f"{path}/version={v:08d}")
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"another writer committed version {v} of {path} first")
+def write_version(df: DataFrame, path: str, base: int | None = None) -> int:
+    """Write ``df``, made from version ``base`` (None: from nothing), as the next version and return its number.
+
+    Only one writer can follow a version: each claims the next one by creating
+    a hidden file, and a writer that comes second gets an error, so no merge
+    overwrites another one.  After a writer that died between its claim and
+    the rename, remove the claim file that the error names.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    v = (base or 0) + 1
+    incoming = f"{path}/_incoming-{v:08d}-{uuid.uuid4().hex}"
+    df.write.parquet(incoming)
+    claim = f"{path}/_claim-{v:08d}"
+    fs, file = hadoop_fs(spark, claim)
+    try:
+        claimed = fs.createNewFile(file)
+    except Py4JJavaError:
+        claimed = False
+    if not claimed:
+        raise RuntimeError(f"another writer made version {v} of {path} first ({claim})")
+    move(spark, incoming, f"{path}/version={v:08d}")
     return v

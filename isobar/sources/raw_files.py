@@ -31,8 +31,8 @@ def scan_station_files_with_mtime(spark: SparkSession, raw_dir: str) -> DataFram
 
 
 def scan_raw_text(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Lines of the plain (uncompressed) station files of a folder, tagged with their file."""
-    return scan_station_files(spark, raw_dir, path_glob="*[!.][!g][!z]")
+    """Lines of the plain station files of a folder (all whose name doesn't end in ``.gz``), tagged with their file."""
+    return scan_station_files(spark, raw_dir, path_glob="{*[!z],*[!g]z,*[!.]gz,z,gz}")
 
 
 def scan_raw_gzip(spark: SparkSession, raw_dir: str) -> DataFrame:

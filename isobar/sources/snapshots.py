@@ -2,18 +2,20 @@
 
 Readers recover ``as_of_date`` from the directory names and always keep it a
 string.  The writer replaces exactly one run date's directory and leaves the
-others alone; it writes the new rows to a scratch location first, so a failed
-run leaves the root as it was.
+others alone.  It writes the new rows beside the old ones and then swaps the two
+directories, so a failed run leaves the old rows readable.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.schema import OBS_COLUMNS, REFINED_SCHEMA, RUN_DATE
 from isobar.session import scratch_path
-from isobar.sources.filesystem import remove_own_path
+from isobar.sources.filesystem import hadoop_fs, move, path_exists, remove_own_path
 
 DEFAULT_SNAPSHOT_FILES = 10
 
@@ -43,9 +45,10 @@ def write_snapshot(
     The rows are first materialised in a scratch table under the checkpoint
     root: any parse error raised while computing them fails the run there,
     before the root is touched.  Only then is partition ``as_of_date``
-    overwritten (Spark's overwrite of that one directory), compacted into
-    ``num_files`` files by a round-robin repartition; the other run dates are
-    untouched.  Cached readers of the root are refreshed afterwards.
+    written anew, compacted into ``num_files`` files by a round-robin
+    repartition, in a hidden folder of the root, and swapped with the old one.
+    The replaced directory is kept in the hidden folder ``_replaced`` until
+    someone clears it.  Cached readers of the root are refreshed afterwards.
     """
     spark = observations.sparkSession
     rows = observations.select(*OBS_COLUMNS)
@@ -55,8 +58,20 @@ def write_snapshot(
         staged = spark.read.parquet(staging)
         if num_files:
             staged = staged.repartition(num_files)
-        target = f"{root.rstrip('/')}/{RUN_DATE}={as_of_date}"
-        staged.write.mode("overwrite").parquet(target)
+        root, run = root.rstrip("/"), uuid.uuid4().hex
+        target, new, old = f"{root}/{RUN_DATE}={as_of_date}", f"{root}/_new-{run}", f"{root}/_replaced/{as_of_date}-{run}"
+        staged.write.parquet(new)
+        replaces = path_exists(spark, target)
+        if replaces:
+            fs, parent = hadoop_fs(spark, f"{root}/_replaced")
+            fs.mkdirs(parent)
+            move(spark, target, old)
+        try:
+            move(spark, new, target)
+        except Exception:
+            if replaces:
+                move(spark, old, target)
+            raise
     finally:
         remove_own_path(spark, staging)
     spark.catalog.refreshByPath(root)

@@ -1,61 +1,59 @@
-"""Exactly-once output of micro-batches into plain Parquet folders.
-
-A micro-batch is written to a hidden folder (``_incoming-<id>``, skipped by
-every Spark reader) and then renamed to ``batch-<id>`` in one file-system
-operation, so a reader sees all of a batch or none of it.  When a batch is
-replayed after a failure (its id is fixed by the query's checkpoint), a
-``batch-<id>`` folder that already exists means the batch was committed
-before, and the replay writes nothing.  Batch folders may sit inside
-``column=value`` partition folders: Spark reads them as part of that
-partition.
+"""Exactly-once output of micro-batches into plain Parquet tables.
+
+A micro-batch is first written to a hidden folder (``_batches``, skipped by
+every Spark reader).  One rename marks it as ready; its files then move into
+the table, next to those of other writers, named after the streaming query and
+the batch.  A last rename marks it as done.  When a batch is replayed after a
+failure, a batch that is done writes nothing, and one that is ready moves the
+files that are left.  So nothing is lost or repeated, wherever the failure was.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.sources.filesystem import hadoop_fs, path_exists
+from isobar.sources.filesystem import hadoop_fs, list_files, move, path_exists
+
+MOVES_AT_ONCE = 16
 
 
-def batch_name(batch_id: int) -> str:
-    """Folder name of a committed micro-batch."""
-    return f"batch-{batch_id:012d}"
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the streaming query that owns ``checkpoint``; it survives restarts."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
-def commit_batch(df: DataFrame, parent: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch under ``parent`` exactly once (see module docs)."""
-    spark = df.sparkSession
-    parent = parent.rstrip("/")
-    incoming = f"{parent}/_incoming-{batch_id:012d}"
-    name = batch_name(batch_id)
-    if not partition_by:
-        final = f"{parent}/{name}"
-        if path_exists(spark, final):
-            return
-        df.write.mode("overwrite").parquet(incoming)
-        fs, src = hadoop_fs(spark, incoming)
-        _, dst = hadoop_fs(spark, final)
-        fs.rename(src, dst)
+def commit_batch(df: DataFrame, table: str, writer: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Add one micro-batch of the query ``writer`` to the Parquet table at ``table`` exactly once (see module docs)."""
+    spark, table = df.sparkSession, table.rstrip("/")
+    name = f"{writer}-{batch_id:012d}"
+    ready, done = f"{table}/_batches/{name}-ready", f"{table}/_batches/{name}-done"
+    if path_exists(spark, done):
         return
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(incoming)
-    fs, src = hadoop_fs(spark, incoming)
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(src):
-        part = status.getPath().getName()
-        if not status.isDirectory() or part.startswith("_") or part.startswith("."):
-            continue
-        target_dir = jvm.org.apache.hadoop.fs.Path(f"{parent}/{part}")
-        final = jvm.org.apache.hadoop.fs.Path(f"{parent}/{part}/{name}")
-        if fs.exists(final):
-            continue
-        fs.mkdirs(target_dir)
-        fs.rename(status.getPath(), final)
-    fs.delete(src, True)
+    if not path_exists(spark, ready):
+        incoming = f"{table}/_batches/{name}-incoming-{uuid.uuid4().hex}"
+        (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(incoming)
+        move(spark, incoming, ready)
+    files = [f for f in list_files(spark, ready) if f.rsplit("/", 1)[-1].startswith("part-")]
+    fs, _ = hadoop_fs(spark, table)
+    for folder in {f.rpartition("/")[0] for f in files}:
+        fs.mkdirs(hadoop_fs(spark, f"{table}/{folder}" if folder else table)[1])
+
+    def place(file: str) -> None:
+        folder, _, part = file.rpartition("/")
+        move(spark, f"{ready}/{file}", f"{table}/{folder + '/' if folder else ''}{name}-{part}")
+
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(place, files))
+    move(spark, ready, done)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All committed batches of an unpartitioned batch-folder table."""
+    """All committed batches of an unpartitioned table."""
     reader = spark.read.option("recursiveFileLookup", "true")
     if schema:
         reader = reader.schema(schema)

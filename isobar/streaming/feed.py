@@ -13,6 +13,8 @@ FEED_TOPIC = "isd-lite-hourly"
 # Bounds of one micro-batch when reading a backlog.
 DEFAULT_OFFSETS_PER_TRIGGER = 10_000_000
 DEFAULT_FILES_PER_TRIGGER = 1000
+# A file stream forgets files that are much older than the newest one; files may arrive years late.
+MAX_FILE_AGE = "36500d"
 
 
 def read_feed_stream(
@@ -45,7 +47,7 @@ def read_feed_stream(
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("value"),
         )
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

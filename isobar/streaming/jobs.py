@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from isobar.functions.calendar import format_run_date, utc_date
 from isobar.operators.ingest import missing_any, parse_feed
 from isobar.schema import OBS_COLUMNS, RUN_DATE
-from isobar.streaming.commit import commit_batch
+from isobar.streaming.commit import commit_batch, query_id
 from isobar.streaming.feed import lateness_hours, with_event_time
 
 # A clean record is late when it reaches the broker more than this many hours after its hour.
@@ -63,11 +63,12 @@ def start_feed_ingest(
             # About one writer task per run date (large dates are split), so a backlog spanning
             # many dates does not make every task write a small file into every date.
             rows = rows.hint("rebalance", RUN_DATE)
-            commit_batch(rows, refined_root, batch_id, partition_by=[RUN_DATE])
+            writer = query_id(batch.sparkSession, checkpoint)
+            commit_batch(rows, refined_root, writer, batch_id, partition_by=[RUN_DATE])
             bad = batch.where(F.col("reject_reason").isNotNull()).select(
                 *QUARANTINE_COLUMNS[:-1], F.col("reject_reason").alias("reason")
             )
-            commit_batch(bad, quarantine_path, batch_id)
+            commit_batch(bad, quarantine_path, writer, batch_id)
         finally:
             batch.unpersist()
 
@@ -152,7 +153,8 @@ DEDUP_SCHEMA = ("_key string, topic string, kafka_partition int, kafka_offset bi
 def start_dedup_feed(feed: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the deduplicated feed as a keyed table; state survives restarts in the checkpoint."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")), table_path, batch_id)
+        commit_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")), table_path,
+                     query_id(batch.sparkSession, checkpoint), batch_id)
 
     return _start(dedup_feed(feed).writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, None)
 
@@ -179,7 +181,8 @@ STATION_LATEST_SCHEMA = ("stationNumber int, event_time timestamp, air_temperatu
 def start_station_latest(feed: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the newest observation of every station as a keyed table, updated per micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")), table_path, batch_id)
+        commit_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")), table_path,
+                     query_id(batch.sparkSession, checkpoint), batch_id)
 
     return _start(station_latest(feed).writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, None)
 

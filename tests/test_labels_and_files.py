@@ -57,13 +57,8 @@ def test_export_round_trip(spark, tmp_path):
     assert lines.where("year = -9999").first().file_name == "999999-99999--9999"
     out = str(tmp_path / "files")
     write_station_files(lines, out)
-    folders = sorted(os.listdir(out))
-    assert [f for f in folders if f.startswith("file_name=")] == [
-        "file_name=010015-99999-2013", "file_name=999999-99999--9999"]
-    parts = [f for f in os.listdir(os.path.join(out, folders[folders.index("file_name=010015-99999-2013")]))
-             if f.startswith("part-")]
-    assert len(parts) == 1
-    with open(os.path.join(out, "file_name=010015-99999-2013", parts[0])) as fh:
+    assert [f for f in sorted(os.listdir(out)) if f[0] not in "._"] == ["010015-99999-2013", "999999-99999--9999"]
+    with open(os.path.join(out, "010015-99999-2013")) as fh:
         assert [ln.split()[3] for ln in fh.read().splitlines()] == ["01", "03"]
     back = parse_observations(lines.select(F.concat(F.lit("x/"), "file_name").alias("file_path"),
                                            F.col("line").alias("value")))
@@ -73,9 +68,8 @@ def test_export_round_trip(spark, tmp_path):
 def test_commit_batch_is_exactly_once(spark, tmp_path):
     table = str(tmp_path / "t")
     for batch_id in (0, 1, 1, 2, 0):
-        commit_batch(spark.range(3).withColumn("b", F.lit(batch_id)), table, batch_id)
+        commit_batch(spark.range(3).withColumn("b", F.lit(batch_id)), table, "hourly", batch_id)
     assert read_batches(spark, table).count() == 9
-    assert not [n for n in os.listdir(table) if n.startswith("_incoming")]
 
 
 def test_integer_tokens_are_whole_tokens(spark):
