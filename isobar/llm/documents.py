@@ -20,6 +20,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def one_task_each(df: DataFrame, column: str) -> DataFrame:
+    """A short list of files spread so that every file is read by a task of its own.
+
+    The number of tasks is explicit, as adaptive execution would otherwise
+    judge the list by its own few bytes and give it to one task.
+    """
+    return df.repartitionByRange(max(1, df.count()), column)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared scratch area and read back, so later steps never recompute it."""
     path = scratch_path(df.sparkSession, name)

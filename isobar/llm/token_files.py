@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.llm.archive_files import create_file, open_file
-from isobar.llm.documents import keyed_texts, written
+from isobar.llm.documents import keyed_texts, one_task_each, written
 from isobar.session import scratch_path
 from isobar.sources.tables import read_table
 
@@ -303,7 +303,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 if rows:
                     yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.select("file", "before").repartition("file").mapInPandas(
+    return one_task_each(files.select("file", "before"), "file").mapInPandas(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm.archive_files import create_file, open_file
-from isobar.llm.documents import written
+from isobar.llm.documents import one_task_each, written
 from isobar.session import scratch_path
 from isobar.sources.tables import read_table
 
@@ -162,7 +162,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                 if rows:
                     yield _frame(rows)
 
-    return archives.select("archive").repartition("archive").mapInPandas(read, RECORDS)
+    return one_task_each(archives.select("archive"), "archive").mapInPandas(read, RECORDS)
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
