@@ -69,8 +69,9 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
     blocks = written(_text_blocks(docs, length), "text-blocks")
 
     # The index: phrases that stand in the corpus more than once, and whether all their blocks are equal.
-    index = (blocks.groupBy("phrase").agg(F.count("*").alias("n"), F.min("block").alias("a"), F.max("block").alias("b"))
-             .where("n > 1").select("phrase", (F.col("a") != F.col("b")).alias("mixed")))
+    # It is written, like the other grouped tables below, so that a join with it can split a frequent phrase.
+    index = written(blocks.groupBy("phrase").agg(F.count("*").alias("n"), F.min("block").alias("a"), F.max("block").alias("b"))
+             .where("n > 1").select("phrase", (F.col("a") != F.col("b")).alias("mixed")), "phrase-index")
     met = written(blocks.join(index, "phrase"), "repeated-blocks")
     whole = met.where("not mixed").select("doc_id", F.struct("start", "windows").alias("run"))
 
@@ -95,11 +96,13 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
 
     spelled = written(docs.join(sought, "doc_id").select("text", "edges").mapInPandas(
         spell, "phrase long, block long, step int, window long"), "boundary-windows")
-    shared = spelled.groupBy("phrase", "window").agg(F.count("*").alias("n")).where("n > 1").select("phrase", "window")
+    shared = written(spelled.groupBy("phrase", "window").agg(F.count("*").alias("n")).where("n > 1")
+                     .select("phrase", "window"), "shared-windows")
     steps = (spelled.join(shared, ["phrase", "window"]).groupBy("phrase", "block")
              .agg(F.collect_list("step").alias("steps")))
-    copied = edges.where("n > 1").select("phrase", "block", F.lit(True).alias("copied"))
-    partial = (met.where("mixed").join(steps, ["phrase", "block"], "left").join(copied, ["phrase", "block"], "left")
+    parts = written(edges.join(steps, ["phrase", "block"], "left").where("n > 1 or steps is not null")
+                    .select("phrase", "block", (F.col("n") > 1).alias("copied"), "steps"), "repeated-parts")
+    partial = (met.where("mixed").join(parts, ["phrase", "block"])
                .select("doc_id", F.explode(F.expr(
                    "if(copied, array(struct(start, windows)),"
                    " transform(steps, s -> struct(start + s as start, 1 as windows)))")).alias("run")))
