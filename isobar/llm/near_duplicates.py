@@ -5,7 +5,9 @@ signatures in several orders, each starting at other hash values.  Neighbours in
 an order that share at least ``DEPTH`` leading values are candidates; where a
 region is crowded, its sorted neighbours share longer prefixes, so the depth
 adapts to the region.  Candidates whose signatures agree well form clusters, and
-within clusters the full shingle sets decide which documents are linked.
+within clusters the full shingle sets decide which documents are linked.  A few
+orders come first; the others only look for candidates that are still apart, so
+a large group does not return the same edges from every order.
 """
 
 from __future__ import annotations
@@ -25,10 +27,13 @@ from isobar.sources.tables import read_table
 
 HASHES = 66  # hash functions of a signature
 DEPTH = 3  # leading values that candidates share: HASHES / DEPTH orders
+FIRST = 3  # orders that are searched before the others
 AGREEMENT = 0.55  # share of equal signature values at which candidates join a cluster
 REGION = 512  # neighbours of one region looked at together
 BLOCK = 512  # documents of one cluster compared together
 
+GROUPS = "array<struct<kind: int, i: int, j: int>>"
+
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of runs of ``size`` words; a shorter text is one shingle, an empty one has none."""
@@ -74,11 +79,12 @@ def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(build, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
-def forest_candidates(signatures: DataFrame) -> DataFrame:
-    """Edges (``a``, ``b``) that connect all forest neighbours whose signatures agree well.
+def forest_candidates(signatures: DataFrame, orders: range) -> DataFrame:
+    """Edges (``a``, ``b``) between the labels of forest neighbours whose signatures agree well.
 
-    ``signatures`` has ``doc_id`` and ``signature``.  Within a region the edges
-    only span each connected group, so their number never exceeds the rows.
+    ``signatures`` has ``label`` and ``signature``; ``orders`` are the first
+    hash values of the sorted orders to search.  Within a region the edges only
+    span each connected group, so their number never exceeds the rows.
     """
 
     def plant(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,13 +93,13 @@ def forest_candidates(signatures: DataFrame) -> DataFrame:
                 continue
             sig = np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(-1, HASHES)
             short = (sig ^ (sig >> np.uint32(16))).astype(np.uint8)
-            for first in range(0, HASHES, DEPTH):
+            for first in orders:
                 key = np.full(len(sig), first, np.uint64)
                 for k in range(DEPTH):
                     key = scramble(key + sig[:, first + k])
                 path = np.ascontiguousarray(np.roll(short, -first, axis=1))
                 yield pd.DataFrame({"region": key.view(np.int64), "path": [r.tobytes() for r in path],
-                                    "doc_id": batch["doc_id"].to_numpy()})
+                                    "label": batch["label"].to_numpy()})
 
     def compare(ids: np.ndarray, paths: np.ndarray) -> Iterator[pd.DataFrame]:
         for start in range(0, max(1, len(ids) - REGION // 2), REGION // 2):
@@ -101,16 +107,16 @@ def forest_candidates(signatures: DataFrame) -> DataFrame:
             near = np.zeros((len(who), len(who)), np.uint8)
             for column in p.T:
                 near += column[:, None] == column[None, :]
-            to = _joined(near >= AGREEMENT * HASHES)
-            linked = to != np.arange(len(to))
-            if linked.any():
-                yield pd.DataFrame({"a": who[to[linked]], "b": who[linked]})
+            other = who[_joined(near >= AGREEMENT * HASHES)]
+            apart = other != who
+            if apart.any():
+                yield pd.DataFrame({"a": other[apart], "b": who[apart]}).drop_duplicates()
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keep = None
         for batch in batches:
             rows = batch if keep is None else pd.concat([keep, batch], ignore_index=True)
-            region, ids = rows["region"].to_numpy(), rows["doc_id"].to_numpy()
+            region, ids = rows["region"].to_numpy(), rows["label"].to_numpy()
             starts = np.r_[np.flatnonzero(np.r_[True, region[1:] != region[:-1]]), len(region)]
             # The last region may go on in the next batch; of a long one, half a window is carried over.
             last = starts[-2]
@@ -120,14 +126,26 @@ def forest_candidates(signatures: DataFrame) -> DataFrame:
                     yield from compare(ids[a:b], _matrix(rows["path"].iloc[a:b]))
             keep = rows.iloc[-(REGION // 2) :] if crowded else rows.iloc[last:]
         if keep is not None and len(keep) > 1:
-            yield from compare(keep["doc_id"].to_numpy(), _matrix(keep["path"]))
+            yield from compare(keep["label"].to_numpy(), _matrix(keep["path"]))
 
     # Ranges of the sorted order, so that a crowded region spreads over tasks.
-    planted = signatures.mapInPandas(plant, "region long, path binary, doc_id long")
+    planted = signatures.select("label", "signature").mapInPandas(plant, "region long, path binary, label long")
     return (planted.repartitionByRange("region", "path").sortWithinPartitions("region", "path")
             .mapInPandas(scan, "a long, b long").distinct())
 
 
+def forest_clusters(signatures: DataFrame) -> DataFrame:
+    """``doc_id`` and ``cluster`` of every document that has a candidate; ``signatures`` has ``doc_id`` and ``signature``."""
+    orders = range(0, HASHES, DEPTH)
+    near = connected_components(forest_candidates(signatures.withColumnRenamed("doc_id", "label"), orders[:FIRST]))
+    named = written(signatures.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "signature", F.coalesce("component", "doc_id").alias("label"),
+        F.col("component").isNotNull().alias("met")), "labelled-signatures")
+    far = connected_components(forest_candidates(named, orders[FIRST:])).withColumnRenamed("node", "label")
+    return written(named.select("doc_id", "label", "met").join(far, "label", "left").where("met or component is not null")
+                   .select("doc_id", F.coalesce("component", "label").alias("cluster")), "clusters")
+
+
 def _matrix(paths: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(paths), np.uint8).reshape(-1, HASHES)
 
@@ -151,15 +169,12 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return _joined((100 * common >= percent * union) | np.eye(n, dtype=bool))
 
 
-def _verified_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges that connect exactly the linked documents of each cluster (``node``, ``component``).
+def _links_within(docs: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges that connect the linked documents of each group.
 
-    Clusters of over ``BLOCK`` documents are cut into blocks, and every pair of
-    blocks is a group of its own.
+    ``placed`` names the groups of a document: ``doc_id``, ``cluster`` and
+    ``groups``, an array of (``kind``, ``i``, ``j``) structs.
     """
-    counts = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (docs.join(clusters.withColumnRenamed("node", "doc_id"), "doc_id")
-               .join(counts, "component").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)")))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -174,12 +189,47 @@ def _verified_links(docs: DataFrame, clusters: DataFrame, size: int, percent: in
         other = to != np.arange(len(to))
         return pd.DataFrame({"a": ids[to[other]], "b": ids[other]})
 
-    pairs = (members.select("component", "blocks", "block", "doc_id", "text")
-             .mapInPandas(gather, "component long, blocks int, block long, doc_id long, shingles binary")
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     "doc_id", "shingles"))
-    return pairs.groupBy("component", "i", "j").applyInPandas(link, "a long, b long")
+    members = docs.join(placed, "doc_id").select("cluster", F.to_json("groups").alias("groups"), "doc_id", "text")
+    return (members.mapInPandas(gather, "cluster long, groups string, doc_id long, shingles binary")
+            .withColumn("group", F.explode(F.from_json("groups", GROUPS)))
+            .select("cluster", "group.*", "doc_id", "shingles")
+            .groupBy("cluster", "kind", "i", "j").applyInPandas(link, "a long, b long"))
+
+
+def _verified_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges that connect exactly the linked documents of each cluster (``doc_id``, ``cluster``).
+
+    A cluster of over ``BLOCK`` documents is dealt into blocks twice, by two
+    hashes, which connects nearly all of a group of copies in linear time.
+    Whatever is not yet part of its cluster's largest group is then compared
+    with every other document of the cluster, block by block.
+    """
+    counts = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = written(clusters.join(counts, "cluster"), "placed")
+    deal = "struct({0} as kind, cast(pmod(xxhash64(doc_id, {0}), blocks) as int) as i, 0 as j)"
+    dealt = placed.select("doc_id", "cluster", F.expr(
+        f"if(blocks = 1, array({deal.format(0)}), array({deal.format(0)}, {deal.format(1)}))").alias("groups"))
+    links = written(_links_within(docs, dealt, size, percent), "links")
+    large = placed.where("blocks > 1")
+    if large.limit(1).count() == 0:
+        return links
+
+    grouped = connected_components(links).withColumnRenamed("node", "doc_id")
+    large = written(large.join(grouped, "doc_id", "left")
+                    .select("doc_id", "cluster", F.coalesce("component", "doc_id").alias("part")), "large-clusters")
+    parts = large.groupBy("cluster", "part").agg(F.count("*").alias("n"))
+    apart = (parts.groupBy("cluster").agg(F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("most"))
+             .where("n > most.n").select("cluster", F.col("most.part").alias("main"), F.expr(
+                 f"cast(ceil(most.n / {BLOCK}) as int)").alias("mains"), F.expr(
+                 f"cast(ceil((n - most.n) / {BLOCK}) as int)").alias("others")))
+    block = "cast(pmod(xxhash64(doc_id), {}) as int)"
+    # Kind 2: a block of the largest group with a block of the others.  Kind 3: two blocks of the others.
+    rest = large.join(apart, "cluster").select("doc_id", "cluster", F.expr(f"""if(part = main,
+        transform(sequence(0, others - 1), o -> struct(2 as kind, {block.format("mains")} as i, o as j)),
+        concat(transform(sequence(0, mains - 1), m -> struct(2 as kind, m as i, {block.format("others")} as j)),
+               transform(sequence(0, others - 1), o -> struct(3 as kind, least(o, {block.format("others")}) as i,
+                                                              greatest(o, {block.format("others")}) as j))))""").alias("groups"))
+    return links.unionByName(written(_links_within(docs, rest, size, percent), "further-links"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -197,8 +247,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     prints = written(_fingerprints(docs, shingle_words), "fingerprints")
     classes = written(prints.where("digest is not null").groupBy("digest")
                       .agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")), "classes")
-    clusters = connected_components(forest_candidates(classes.select("doc_id", "signature")))
-    links = written(_verified_links(docs, clusters, shingle_words, percent), "links")
+    clusters = forest_clusters(classes.select("doc_id", "signature"))
+    links = _verified_links(docs, clusters, shingle_words, percent)
     groups = connected_components(links).withColumnRenamed("node", "first_id")
     firsts = classes.select("digest", F.col("doc_id").alias("first_id"))
     named = firsts.join(groups, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("group_id"))
