@@ -56,7 +56,7 @@ def two_place_slots(first: np.ndarray, second: np.ndarray, size: int) -> np.ndar
     return slots
 
 
-def with_literals(df: DataFrame, arrays: dict[str, np.ndarray | list[str]], name: str,
+def with_literals(df: DataFrame, arrays: dict[str, np.ndarray | pa.Array | list[str]], name: str,
                   use: Callable[[Column], Column]) -> DataFrame:
     """Add the column ``name``, computed by ``use`` from a struct of literal arrays.
 
@@ -64,7 +64,8 @@ def with_literals(df: DataFrame, arrays: dict[str, np.ndarray | list[str]], name
     spell out their values.  They are named once only: Catalyst then puts them
     straight into the expression, and no row ever carries them.
     """
-    row = df.sparkSession.createDataFrame(pa.table({k: pa.array([v]) for k, v in arrays.items()}))
+    row = df.sparkSession.createDataFrame(pa.table(
+        {k: pa.ListArray.from_arrays([0, len(v)], pa.array(v)) for k, v in arrays.items()}))
     return (df.withColumn("_literals", row.select(F.struct(*arrays)).scalar())
             .withColumn(name, let(F.col("_literals"), use)).drop("_literals"))
 
@@ -159,17 +160,19 @@ class BytePairs:
         counts = (docs.join(F.broadcast(ids), "doc_id").select(F.explode(text_words(F.col("text"))).alias("word"))
                   .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(max_words))
         spread = counts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
+        # The words stay in Arrow columns: as Python objects they would take many times the memory.
         rows = with_literals(spread.select("word", *self._places("word")), self.arrays, "ids",
-                             lambda known: self.fold(F.col("word"), known)).collect()
-        if not rows:
+                             lambda known: self.fold(F.col("word"), known)).toArrow()
+        if not rows.num_rows:
             return
-        first, second = (np.array([r[k] for r in rows], np.int64) for k in ("a", "b"))
-        bits, slots = int(2 * len(rows)).bit_length(), None
+        first, second = (rows[k].to_numpy() for k in ("a", "b"))
+        bits, slots = int(2 * rows.num_rows).bit_length(), None
         while slots is None:
             slots = two_place_slots(first % (1 << bits), second % (1 << bits), 1 << bits)
             bits += slots is None
         self.word_bits = bits
-        self.arrays |= {k: [rows[i][k] if i >= 0 else "" for i in slots] for k in ("word", "ids")}
+        at = pa.array(slots, mask=slots < 0)
+        self.arrays |= {k: rows[k].combine_chunks().take(at).fill_null("") for k in ("word", "ids")}
 
     @staticmethod
     def _places(word: str | Column) -> list[Column]:
