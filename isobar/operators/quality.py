@@ -83,27 +83,19 @@ def file_inventory(parsed_lines: DataFrame) -> DataFrame:
 def duplicate_station_hours(parsed_lines: DataFrame) -> DataFrame:
     """Station-hours with more than one line: lines, distinct parsed tuples, distinct files.
 
-    Lines are first counted per (hour, parsed tuple, file); both distinct
-    counts are then exact two-step aggregates over that reduced table, whose
-    shuffle Spark computes once and reuses for the two branches.
+    Lines are first counted per (hour, parsed tuple, file), so repeats are gone
+    before the two exact distinct counts, which share one grouping.
     """
-    per_tuple_file = parsed_lines.groupBy(*HOUR_KEY, *MEASUREMENTS, "file_path").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    tuples = (
-        per_tuple_file.groupBy(*HOUR_KEY, *MEASUREMENTS)
-        .agg(F.sum("c").alias("c"))
-        .groupBy(*HOUR_KEY)
-        .agg(F.sum("c").cast("long").alias("n_lines"), F.count(F.lit(1)).alias("n_distinct"))
+    counted = parsed_lines.groupBy(*HOUR_KEY, *MEASUREMENTS, "file_path").agg(F.count(F.lit(1)).alias("c"))
+    return (
+        counted.groupBy(*HOUR_KEY)
+        .agg(
+            F.sum("c").cast("long").alias("n_lines"),
+            F.count_distinct(F.struct(*MEASUREMENTS)).alias("n_distinct"),
+            F.count_distinct("file_path").alias("n_files"),
+        )
         .where(F.col("n_lines") > 1)
     )
-    files = (
-        per_tuple_file.select(*HOUR_KEY, "file_path")
-        .distinct()
-        .groupBy(*HOUR_KEY)
-        .agg(F.count(F.lit(1)).alias("n_files"))
-    )
-    return tuples.join(files, HOUR_KEY).select(*HOUR_KEY, "n_lines", "n_distinct", "n_files")
 
 
 def invalid_timestamps(refined: DataFrame) -> DataFrame:
@@ -173,21 +165,26 @@ def archive_file_arrivals(lines: DataFrame) -> DataFrame:
     )
 
 
-def station_hour_consensus(observations: DataFrame) -> DataFrame:
-    """For station-hours with conflicting reports, the median of each measurement across the reports.
+def station_hour_cleaned(observations: DataFrame) -> DataFrame:
+    """One row per station-hour, with the exact median of each measurement over all its lines.
 
-    A station-hour conflicts when its lines parse to more than one distinct
-    measurement tuple.  Each measurement's median (exact, the mean of the two
-    middle values for an even count) ignores missing values (-9999) and is
-    NULL when every report misses it.  The groups are small (the reports of
-    one station-hour), so the exact median's per-group buffer stays small.
+    Missing values (-9999) are left out; a measurement that every line misses
+    is NULL.  An even number of values gives the mean of the two middle ones.
+    ``n_lines`` counts the lines, ``n_reports`` the distinct readings among
+    them.  Lines are first counted per distinct reading, so repeats cost
+    nothing in the medians.
     """
-    key = HOUR_KEY
-    counts = observations.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct(F.struct(*MEASUREMENTS)).alias("n_distinct"),
-    ).where(F.col("n_distinct") > 1)
-    medians = observations.join(counts.select(*key), key, "left_semi").groupBy(*key).agg(
-        *[F.median(F.when(F.col(m) != MISSING, F.col(m))).alias(f"median_{m}") for m in MEASUREMENTS]
+    readings = observations.groupBy(*HOUR_KEY, *MEASUREMENTS).agg(F.count(F.lit(1)).alias("n"))
+    return readings.groupBy(*HOUR_KEY).agg(
+        *[F.percentile(F.when(F.col(m) != MISSING, F.col(m)), F.lit(0.5), F.col("n")).alias(m) for m in MEASUREMENTS],
+        F.sum("n").cast("long").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_reports"),
+    )
+
+
+def station_hour_consensus(observations: DataFrame) -> DataFrame:
+    """The station-hours of :func:`station_hour_cleaned` whose lines hold more than one distinct reading."""
+    return station_hour_cleaned(observations).where(F.col("n_reports") > 1).select(
+        *HOUR_KEY, "n_lines", F.col("n_reports").alias("n_distinct"),
+        *[F.col(m).alias(f"median_{m}") for m in MEASUREMENTS],
     )
-    return counts.join(medians, key)

@@ -227,3 +227,18 @@ c AS (
   FROM obs GROUP BY stationNumber, year, month, day, hour)
 SELECT * FROM c WHERE n_distinct > 1
 """
+
+
+def station_hour_cleaned(spark, tables_dir):
+    """One row per station-hour of the archive, with repeated and conflicting reports reconciled."""
+    return Q.station_hour_cleaned(I.parse_observations(tables.obs_lines_spread(spark, tables_dir)))
+
+
+STATION_HOUR_CLEANED_SQL = f"""
+WITH {_PARSED}
+SELECT stationNumber, year, month, day, hour,
+       {", ".join(f"median(obs.{m}) FILTER (WHERE obs.{m} <> -9999)::DOUBLE AS {m}" for m in FIELDS[4:])},
+       count(*) AS n_lines,
+       count(DISTINCT ({", ".join(f"obs.{m}" for m in FIELDS[4:])})) AS n_reports
+FROM obs GROUP BY stationNumber, year, month, day, hour
+"""

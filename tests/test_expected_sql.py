@@ -54,6 +54,7 @@ CASES = [
     (archive.archive_file_arrivals, archive.ARCHIVE_FILE_ARRIVALS_SQL),
     (history.snapshot_station_churn, history.SNAPSHOT_STATION_CHURN_SQL),
     (archive.station_hour_consensus, archive.STATION_HOUR_CONSENSUS_SQL),
+    (archive.station_hour_cleaned, archive.STATION_HOUR_CLEANED_SQL),
 ]
 
 

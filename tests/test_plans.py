@@ -12,6 +12,11 @@ def test_parse_splits_each_line_once(spark, sf001):
     assert plan.count("split(") == 1
 
 
+def test_station_hours_parse_each_line_once(spark, sf001):
+    for job in (archive.duplicate_station_hours, archive.station_hour_consensus, archive.station_hour_cleaned):
+        assert plan_text(job(spark, sf001)).count("split(") == 1, job.__name__
+
+
 def test_validation_parses_each_line_once(spark, sf001):
     plan = plan_text(archive.validate_raw_lines(spark, sf001))
     assert plan.count("split(") == 2  # one for the archive, one for the feed
