@@ -16,14 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from isobar.functions.calendar import format_run_date, utc_date
 from isobar.operators.ingest import missing_any, parse_feed
 from isobar.schema import OBS_COLUMNS, RUN_DATE
+from isobar.sources.filesystem import path_exists, remove_own_path
 from isobar.streaming.commit import commit_batch, query_id
 from isobar.streaming.feed import lateness_hours, with_event_time
 
 # A clean record is late when it reaches the broker more than this many hours after its hour.
 LATENESS_HOURS = 48
-# Extra watermark delay beyond the lateness allowance, covering broker clocks that run
-# a little behind observation times; it only delays closing an hour, never changes it.
-WATERMARK_MARGIN_HOURS = 1
 
 QUARANTINE_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value", "reason"]
 
@@ -75,52 +73,85 @@ def start_feed_ingest(
     return _start(parsed.writeStream.foreachBatch(write), checkpoint, trigger, None)
 
 
-def hourly_station_stats(feed: DataFrame, lateness_hours_allowed: int = LATENESS_HOURS,
-                         margin_hours: int = WATERMARK_MARGIN_HOURS) -> tuple[DataFrame, DataFrame]:
-    """(closed hourly statistics, late records) as two streaming DataFrames.
+# Sums of the hours that were open at a micro-batch, and how far the feed has been read (times in microseconds).
+OPEN_HOURS_SCHEMA = ("stationNumber int, event_time timestamp, n_records bigint, total_air_temperature bigint, "
+                     "min_air_temperature int, max_air_temperature int")
+PROGRESS_SCHEMA = "reached map<int, bigint>, closed_before bigint"
 
-    The watermark follows the event time of every good record, so feed
-    progress closes hours even when the newest records are dropped later for
-    missing measurements.  Late clean records (broker time more than the
-    allowance after their hour) go to the side output; the others are
-    aggregated per station and hour and emitted once, when the watermark
-    passes the hour.
-    """
-    events = with_event_time(parse_feed(feed)).withWatermark(
-        "event_time", f"{lateness_hours_allowed + margin_hours} hours"
-    )
-    # One predicate that reads the event time: Catalyst would push a filter on `clean`
-    # alone below the watermark, and incomplete records would no longer move it.
-    kept = F.when(F.col("event_time").isNotNull(), F.col("clean")).otherwise(F.lit(False))
-    clean = events.where(kept).withColumn(
-        "lateness_hours", lateness_hours(F.col("kafka_ts"), F.col("event_time"))
-    )
-    late = clean.where(F.col("lateness_hours") > lateness_hours_allowed).select(
-        "kafka_partition", "kafka_offset", "stationNumber", "event_time", "kafka_ts", "lateness_hours"
-    )
-    stats = (
-        clean.where(F.col("lateness_hours") <= lateness_hours_allowed)
-        .groupBy("stationNumber", "event_time")
-        .agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.avg("air_temperature").alias("mean_air_temperature"),
-            F.min("air_temperature").alias("min_air_temperature"),
-            F.max("air_temperature").alias("max_air_temperature"),
-        )
-    )
-    return stats, late
+
+def _feed_progress(batch: DataFrame, reached: dict[int, int], closed_before: int, partitions: list[int]) -> DataFrame:
+    """One row: the newest broker time of every feed partition, and the time before which all hours are closed."""
+    newest = batch.where("kafka_partition is not null and kafka_ts is not null").groupBy("kafka_partition").agg(
+        F.max(F.unix_micros("kafka_ts")))
+    for partition, at in newest.collect():
+        reached[partition] = max(at, reached.get(partition, at))
+    if reached and set(partitions) <= set(reached):
+        closed_before = max(closed_before, min(reached.values()) - LATENESS_HOURS * 3_600_000_000)
+    return batch.sparkSession.createDataFrame([(reached, closed_before)], PROGRESS_SCHEMA)
 
 
 def start_hourly_station_stats(
-    feed: DataFrame, stats_path: str, late_path: str, checkpoint: str, trigger: dict | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Run the hourly statistics (append mode) and the late-record side output into Parquet sinks."""
-    stats, late = hourly_station_stats(feed)
-    q1 = _start(stats.writeStream.format("parquet").outputMode("append").option("path", stats_path),
-                f"{checkpoint}/stats", trigger, None)
-    q2 = _start(late.writeStream.format("parquet").outputMode("append").option("path", late_path),
-                f"{checkpoint}/late", trigger, None)
-    return q1, q2
+    feed: DataFrame, stats_path: str, late_path: str, checkpoint: str, partitions: list[int], trigger: dict | None = None
+) -> StreamingQuery:
+    """Write statistics per station and hour, each once, and the late records beside them.
+
+    Broker times only grow within a feed partition, so an hour is complete once
+    every partition has been read past it by the lateness allowance.  Neither a
+    wrong observation date nor a partition that is read ahead of the others
+    closes it earlier.  ``partitions`` names all partitions of the feed, as one
+    that has not delivered anything yet must hold the hours open too.
+
+    Late clean records (broker time more than the allowance after their hour) go
+    to ``late_path``, and so would any record whose hour is closed already.  Sums
+    of open hours are kept in the checkpoint, one folder per micro-batch.
+    """
+    made: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, writer = batch.sparkSession, query_id(batch.sparkSession, checkpoint)
+        before, now = (f"{checkpoint.rstrip('/')}/open_hours/{i:012d}" for i in (batch_id - 1, batch_id))
+        if not path_exists(spark, now):
+            made.append(now)
+        batch = batch.persist()
+        try:
+            if batch_id:
+                hours = spark.read.schema(OPEN_HOURS_SCHEMA).parquet(f"{before}/hours")
+                reached, closed = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{before}/progress").first()
+            else:
+                hours, reached, closed = spark.createDataFrame([], OPEN_HOURS_SCHEMA), {}, -(2**62)
+            # Committed first and read back, so a replay closes the same hours whatever ``partitions`` is by then.
+            commit_batch(_feed_progress(batch, reached, closed, partitions), f"{now}/progress", writer, batch_id)
+            closing = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{now}/progress").first().closed_before
+
+            clean = with_event_time(batch).where("clean").withColumn(
+                "lateness_hours", lateness_hours(F.col("kafka_ts"), F.col("event_time")))
+            hour = F.unix_micros("event_time")
+            is_late = (F.col("lateness_hours") > LATENESS_HOURS) | (hour < closed)
+            late = clean.where(is_late).select(
+                "kafka_partition", "kafka_offset", "stationNumber", "event_time", "kafka_ts", "lateness_hours")
+            temperature = F.col("air_temperature")
+            added = clean.where(~is_late).select(
+                "stationNumber", "event_time", F.lit(1).cast("long").alias("n_records"),
+                temperature.cast("long").alias("total_air_temperature"),
+                temperature.alias("min_air_temperature"), temperature.alias("max_air_temperature"))
+            hours = hours.where(hour >= closed).unionByName(added).groupBy("stationNumber", "event_time").agg(
+                F.sum("n_records").alias("n_records"), F.sum("total_air_temperature").alias("total_air_temperature"),
+                F.min("min_air_temperature").alias("min_air_temperature"),
+                F.max("max_air_temperature").alias("max_air_temperature"))
+            commit_batch(hours, f"{now}/hours", writer, batch_id)
+            stats = spark.read.schema(OPEN_HOURS_SCHEMA).parquet(f"{now}/hours").where(hour < closing).select(
+                "stationNumber", "event_time", "n_records",
+                (F.col("total_air_temperature") / F.col("n_records")).alias("mean_air_temperature"),
+                "min_air_temperature", "max_air_temperature")
+            commit_batch(stats, stats_path, writer, batch_id)
+            commit_batch(late, late_path, writer, batch_id)
+        finally:
+            batch.unpersist()
+        # A replay of this batch needs the sums of the one before it, and no older ones.
+        while len(made) > 2:
+            remove_own_path(spark, made.pop(0))
+
+    return _start(parse_feed(feed).writeStream.foreachBatch(write), checkpoint, trigger, None)
 
 
 def dedup_feed(feed: DataFrame) -> DataFrame:

@@ -94,22 +94,18 @@ def test_hourly_stats_survive_restart(spark, sf001, tmp_path):
 
     src, landing = str(tmp_path / "src"), str(tmp_path / "landing")
     feed, parts = split_feed(spark, sf001, src)
-    # Made-up closing record far after the feed, missing its temperature: it only moves event time.
+    partitions = [r[0] for r in feed.select("kafka_partition").distinct().collect()]
+    # Made-up closing records far after the feed, missing their temperature: they only move broker time.
     closing = spark.createDataFrame(
-        [("isd-lite-hourly", 0, -1, dt.datetime(2030, 1, 1),
-          "999999-99999-2030", "2030 01 01 00 -9999 0 10000 0 0 0 0 0")], FEED_SCHEMA)
+        [("isd-lite-hourly", p, -1, dt.datetime(2030, 1, 1),
+          "999999-99999-2030", "2030 01 01 00 -9999 0 10000 0 0 0 0 0") for p in partitions], FEED_SCHEMA)
+    closing.coalesce(1).write.parquet(str(tmp_path / "closing"))
+    last = [f for f in os.listdir(tmp_path / "closing") if f.startswith("part-")]
     stats, late, ckpt = str(tmp_path / "stats"), str(tmp_path / "late"), str(tmp_path / "ckpt")
-    for i, names in enumerate((parts[:1], parts[1:], ["closing-0"], ["closing-1"])):
-        if names and names[0].startswith("closing"):
-            closing.coalesce(1).write.parquet(str(tmp_path / names[0]))
-            part = [f for f in os.listdir(tmp_path / names[0]) if f.startswith("part-")][0]
-            os.makedirs(landing, exist_ok=True)
-            shutil.copy(tmp_path / names[0] / part, os.path.join(landing, f"{names[0]}.parquet"))
-        else:
-            land(src, landing, names)
-        for q in jobs.start_hourly_station_stats(read_feed_stream(spark, landing, max_files_per_trigger=1),
-                                                 stats, late, ckpt):
-            q.awaitTermination()
+    for folder, names in ((src, parts[:1]), (src, parts[1:]), (str(tmp_path / "closing"), last)):
+        land(folder, landing, names)
+        jobs.start_hourly_station_stats(read_feed_stream(spark, landing, max_files_per_trigger=1),
+                                        stats, late, ckpt, partitions).awaitTermination()
     events = with_event_time(parse_feed(feed)).where("clean").withColumn(
         "lag", lateness_hours(F.col("kafka_ts"), F.col("event_time")))
     expected = events.where("lag <= 48").groupBy("stationNumber", "event_time").agg(
@@ -119,3 +115,29 @@ def test_hourly_stats_survive_restart(spark, sf001, tmp_path):
     late_expected = events.where("lag > 48").select(
         "kafka_partition", "kafka_offset", "stationNumber", "event_time", "kafka_ts", F.col("lag").alias("lateness_hours"))
     assert_same_rows(spark.read.parquet(late).toPandas(), late_expected.toPandas())
+
+
+def test_hours_wait_for_every_partition_and_not_for_observation_dates(spark, tmp_path):
+    import datetime as dt
+
+    from isobar.schema import FEED_SCHEMA
+
+    landing, stats, late, ckpt = (str(tmp_path / n) for n in ("landing", "stats", "late", "ckpt"))
+
+    def deliver(partition, day, hour, observed, temperature):
+        """Land one made-up record of station 1 as a file, and process it."""
+        at = dt.datetime(2024, 1, day, hour, 30, tzinfo=dt.timezone.utc)
+        row = ("isd-lite-hourly", partition, day * 24 + hour, at, "1-99999-2024", f"{observed} {temperature} 0 10000 0 0 0 0 0")
+        spark.createDataFrame([row], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        jobs.start_hourly_station_stats(read_feed_stream(spark, landing), stats, late, ckpt, [0, 1]).awaitTermination()
+        return sorted((r.event_time.strftime("%d %H"), r.n_records, r.mean_air_temperature)
+                      for r in spark.read.parquet(stats).collect())
+
+    assert deliver(0, 1, 1, "2024 01 01 01", 10) == []
+    assert deliver(0, 1, 2, "2034 01 01 00", 99) == []
+    assert deliver(0, 1, 3, "2024 01 01 02", 20) == []
+    assert deliver(0, 9, 0, "2024 01 09 00", 30) == []
+    assert deliver(1, 1, 4, "2024 01 01 01", 40) == []
+    assert deliver(1, 3, 1, "2024 01 01 02", 50) == [("01 01", 2, 25.0)]
+    assert deliver(1, 9, 0, "2024 01 09 00", 60) == [("01 01", 2, 25.0), ("01 02", 2, 35.0)]
+    assert spark.read.parquet(late).count() == 0
