@@ -3,7 +3,8 @@
 Three patterns find assignments, access keys and long hexadecimal runs.  Beside
 them, every long run that mixes upper case, lower case and digits is a candidate.
 Its hash is counted over the distinct repositories and owners that hold it: an
-example that was copied widely is harmless, one that only its owner has looks live.
+example that was copied widely is harmless, one that only its owner has looks live,
+however many of their repositories hold it.
 All of it runs as Spark SQL expressions.
 """
 
@@ -52,9 +53,9 @@ def secret_spans(docs: DataFrame, max_owners: int = 2) -> DataFrame:
     """Secrets of every row of ``docs`` (``doc_id``, ``text``, and ``source``, which names ``owner/repository``).
 
     Returns ``doc_id``, ``text_key`` (a hash of the id and the text), ``base``
-    (spans of the three patterns) and ``owned`` (further candidates held by at
-    most ``max_owners`` owners and as many repositories).  Spans are sorted by
-    start.  A missing text is empty; rows without a source count as one owner.
+    (spans of the three patterns) and ``owned`` (further candidates held by one
+    owner, or by up to ``max_owners`` owners in no more than as many
+    repositories).  Spans are sorted by start.  A missing text is empty; rows without a source count as one owner.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.concat(pattern_spans(text, ASSIGNMENT, "assign", 2, 6), pattern_spans(text, ACCESS_KEY, "access"),
@@ -69,7 +70,8 @@ def secret_spans(docs: DataFrame, max_owners: int = 2) -> DataFrame:
                                 F.coalesce("source", F.lit("")).alias("repository")).distinct()
               .groupBy("code", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("code").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    live = spread.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_owners)).select("code")
+    few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_owners)
+    live = spread.where((F.col("owners") == 1) | few).select("code")
     owned = (candidates.withColumn("code", F.col("span.code")).join(live, "code", "left_semi")
              .groupBy("text_key").agg(F.collect_set("span").alias("owned")))
     order = {"assign": 0, "access": 1, "hex": 2, "owned": 3}
