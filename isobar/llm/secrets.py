@@ -2,7 +2,8 @@
 
 Three patterns find assignments, access keys and long hexadecimal runs.  Beside
 them, every long run that mixes upper case, lower case and digits is a candidate.
-Its hash is counted over the distinct repositories and owners that hold it: an
+The hash of each (of an assignment, the assigned value) is counted over the
+distinct repositories and owners that hold it, in whatever form: an
 example that was copied widely is harmless, one that only its owner has looks live,
 however many of their repositories hold it.
 All of it runs as Spark SQL expressions.
@@ -53,9 +54,10 @@ def secret_spans(docs: DataFrame, max_owners: int = 2) -> DataFrame:
     """Secrets of every row of ``docs`` (``doc_id``, ``text``, and ``source``, which names ``owner/repository``).
 
     Returns ``doc_id``, ``text_key`` (a hash of the id and the text), ``base``
-    (spans of the three patterns) and ``owned`` (further candidates held by one
-    owner, or by up to ``max_owners`` owners in no more than as many
-    repositories).  Spans are sorted by start.  A missing text is empty; rows without a source count as one owner.
+    (spans of the three patterns), ``live`` (those of ``base`` that look live)
+    and ``owned`` (further candidates that look live).  A candidate looks live
+    when one owner holds it, or up to ``max_owners`` owners in no more than as
+    many repositories.  Spans are sorted by start.  A missing text is empty; rows without a source count as one owner.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.concat(pattern_spans(text, ASSIGNMENT, "assign", 2, 6), pattern_spans(text, ACCESS_KEY, "access"),
@@ -64,7 +66,7 @@ def secret_spans(docs: DataFrame, max_owners: int = 2) -> DataFrame:
     found = written(docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("text_key"),
                                 base.alias("base"), more.alias("more")), "secret-spans")
     apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    candidates = found.select("text_key", "source", F.explode(apart).alias("span"))
+    candidates = found.select("text_key", "source", F.explode(F.concat("base", apart)).alias("span"))
     owner = F.coalesce(F.substring_index("source", "/", 1), F.lit(""))
     spread = (candidates.select(F.col("span.code").alias("code"), owner.alias("owner"),
                                 F.coalesce("source", F.lit("")).alias("repository")).distinct()
@@ -72,15 +74,17 @@ def secret_spans(docs: DataFrame, max_owners: int = 2) -> DataFrame:
               .groupBy("code").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_owners)
     live = spread.where((F.col("owners") == 1) | few).select("code")
-    owned = (candidates.withColumn("code", F.col("span.code")).join(live, "code", "left_semi")
-             .groupBy("text_key").agg(F.collect_set("span").alias("owned")))
+    judged = (candidates.withColumn("code", F.col("span.code")).join(live, "code", "left_semi")
+              .groupBy("text_key").agg(F.collect_set("span").alias("spans")))
     order = {"assign": 0, "access": 1, "hex": 2, "owned": 3}
     rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
     by_start = lambda spans: F.transform(F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), rank[s["kind"]].alias("rank"), s.alias("span")))), lambda s: s["span"])
-    return found.join(owned, "text_key", "left").select(
+    spans = F.coalesce("spans", F.array().cast(f"array<{SPAN}>"))
+    return found.join(judged, "text_key", "left").select(
         "doc_id", "text_key", by_start("base").alias("base"),
-        by_start(F.coalesce("owned", F.array().cast(f"array<{SPAN}>"))).alias("owned"))
+        by_start(F.filter(spans, lambda s: s["kind"] != "owned")).alias("live"),
+        by_start(F.filter(spans, lambda s: s["kind"] == "owned")).alias("owned"))
 
 
 def _mixed(run: Column) -> Column:
@@ -88,9 +92,12 @@ def _mixed(run: Column) -> Column:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; all other columns and rows stay as they are."""
+    """``docs`` with every secret in ``text`` that looks live replaced by ``mask``.
+
+    Copied examples, all other columns and all rows stay as they are.
+    """
     spans = (secret_spans(docs).withColumn("_spans", F.array_sort(F.transform(
-        F.concat("base", "owned"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))))
+        F.concat("live", "owned"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))))
         .where(F.size("_spans") > 0).select(F.col("text_key").alias("_key"), "_spans").dropDuplicates(["_key"]))
     text = F.col("text")
 
@@ -109,7 +116,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets of every document: counts by kind, and all spans as text."""
+    """Secrets of every document: counts by kind, all spans as text, and those of the three patterns that look live."""
     found = secret_spans(read_table(spark, tables_dir, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -118,4 +125,4 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         s["kind"].alias("kind"), s["end"].alias("end"))))
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(named("base"), 256).alias("base_sha256"),
-                        named(both).alias("spans"))
+                        named(both).alias("spans"), named("live").alias("live_spans"))
