@@ -1,11 +1,11 @@
-"""Removal of repeated passages by relative Lempel-Ziv parsing.
+"""Removal of repeated passages by grouping content-defined blocks.
 
 Every text is cut into blocks by content: each window of ``length`` words
 belongs to the phrase of ``PHRASE`` words in it whose hash is smallest, and
 neighbouring windows of one phrase form a block.  All blocks of the corpus are
-indexed by their phrase.  A text is then parsed greedily, left to right, against
-the index: a block that recurs elsewhere extends the current factor, and where a
-factor ends, the windows around its boundary are checked one by one.  Equal
+grouped by their phrase and hash.  A block that recurs is repeated as a whole; in
+the others, windows are compared one by one where they may recur in part.  Runs of
+repeated windows that touch are then joined to factors.  Equal
 passages cut the same blocks wherever they stand, so no repeated window is missed
 and no two texts are ever compared pair by pair.
 """
