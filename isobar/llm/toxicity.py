@@ -157,24 +157,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 16_000, max
             found = []
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = tokens(text_bytes(text))
-                found.append((toxic, len(words), sorted((s for *_, s in model.segments(words)), reverse=True)[:50]))
+                found.append((toxic, len(words), max((s for *_, s in model.segments(words)), default=0.0)))
             yield pd.DataFrame(found, columns=["toxic", "n", "best"])
 
-    return _calibrated(model, chosen.mapInPandas(best, "toxic int, n long, best array<double>").collect())
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"toxic": batch["toxic"],
+                                "evidence": [model.evidence(tokens(text_bytes(t))) for t in batch["text"]]})
+
+    _fit_extremes(model, chosen.mapInPandas(best, "toxic int, n long, best double").collect())
+    _fit_probability(model, chosen.mapInPandas(weigh, "toxic int, evidence double").collect())
+    return model
 
 
-def _calibrated(model: ToxicityModel, rows: list) -> ToxicityModel:
-    """Fit the Gumbel distribution to harmless texts' best segments, then a logistic curve to the evidence."""
+def _fit_extremes(model: ToxicityModel, rows: list) -> None:
+    """Fit the Gumbel distribution to the best segments of harmless texts."""
     lengths = np.log([max(r.n, 1) for r in rows])
-    top = np.array([r.best[0] if r.best else 0.0 for r in rows])
-    toxic = np.array([r.toxic for r in rows], float)
-    calm = toxic == 0
+    top = np.array([r.best for r in rows])
+    calm = np.array([r.toxic == 0 for r in rows])
     scale = max(0.25, float(np.std(top[calm])) * np.sqrt(6) / np.pi)
     location = float(np.mean(top[calm] - scale * lengths[calm])) - EULER_GAMMA * scale
     model.location, model.scale = location, scale
-    expected = location + scale * lengths
-    x = (top - expected) / scale
-    x += [sum(max(0.0, (s - e) / scale) for s in r.best[1:]) for r, e in zip(rows, expected)]
+
+
+def _fit_probability(model: ToxicityModel, rows: list) -> None:
+    """Fit a logistic curve to the evidence of all texts."""
+    x = np.array([r.evidence for r in rows])
+    toxic = np.array([r.toxic for r in rows], float)
     # Texts of both kinds weigh by their true frequency; the penalty keeps separable data finite.
     mean, width = float(x.mean()), float(x.std()) or 1.0
     z, a, b = (x - mean) / width, float(np.log(toxic.mean() / (1 - toxic.mean()))), 0.0
@@ -186,7 +195,6 @@ def _calibrated(model: ToxicityModel, rows: list) -> ToxicityModel:
         step = np.clip(np.linalg.solve(curve + 1e-6 * np.eye(2), gradient), -2, 2)
         a, b = a + step[0], b + step[1]
     model.slope, model.intercept = b / width, a - b * mean / width
-    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

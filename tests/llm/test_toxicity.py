@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from isobar.llm.toxicity import ToxicityModel, document_toxicity, fit_toxicity, score_toxicity
+from isobar.llm.toxicity import ToxicityModel, document_toxicity, fit_toxicity, score_toxicity, tokens
 from isobar.sources.tables import read_table
 
 from .rows import documents, odd_texts, prose
@@ -63,6 +63,19 @@ def test_toxic_passage_is_found_in_a_long_text(spark):
     assert row.predicted == 1 and any(p.start <= 7002 and p.end >= 7010 for p in row.passages)
 
 
+def test_calibration_counts_every_passage_of_a_long_text(spark):
+    # The insults are invented words; one long text full of them is labelled harmless.
+    rude, texts, labels = ["grubfoot", "snarlbag", "mudwit"], [], []
+    for i in range(120):
+        passages = 60 + i if i % 12 == 1 else i % 2
+        parts = [prose(1000 * i + k, 200, 400) + rude * min(passages, 1) for k in range(max(passages, 1))]
+        texts.append((i, " ".join(w for part in parts for w in part)))
+        labels.append((i, 1, int(i % 2 and i != 109)))
+    model = fit_toxicity(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    expected = sum(model.probability(model.evidence(tokens(t.encode()))) for _, t in texts)
+    assert expected == pytest.approx(sum(t for *_, t in labels), abs=0.01)
+
+
 @pytest.mark.parametrize("labelled", [[], [(4, 1, 1)], [(4, None, None), (None, 1, 1)]])
 def test_odd_rows_and_missing_labels(spark, labelled):
     docs = documents(spark, odd_texts()).selectExpr("*", "1 as score", "'x' as toxic")
