@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from isobar.operators import quality as Q
 from isobar.operators import snapshots as SN
+from isobar.functions.calendar import run_date
+from isobar.operators.history import snapshot_dates
 from isobar.operators.ingest import clean_feed
 from isobar.plans.feed import FEED_PARSED_CTE
-from isobar.schema import MEASUREMENTS, OBS_COLUMNS
+from isobar.schema import MEASUREMENTS, OBS_COLUMNS, RUN_DATE
 from isobar.session import scratch_path
 from isobar.sources.current_table import current_version, read_current, write_version
 from isobar.sources import tables
+from isobar.sources.history_table import add_snapshot, build_history, history_dates, read_history
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,6 +80,23 @@ def upsert_feed_into_refined(spark: SparkSession, tables_dir: str, table_path: s
     return read_current(spark, path).drop("delivered")
 
 
+def snapshot_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every observation once, with the run dates it held; any snapshot can be rebuilt from it.
+
+    The first run folds all snapshots into a new table.  Later runs with the same
+    ``table_path`` add those that came since, oldest first.  Returns the table's rows.
+    """
+    path, refined = table_path or scratch_path(spark, "snapshot-history"), tables.refined_obs(spark, tables_dir)
+    known = history_dates(spark, path)
+    if not known:
+        build_history(refined, path)
+    else:
+        for date in snapshot_dates(refined):
+            if date > known[-1]:
+                add_snapshot(refined.where(run_date(F.col(RUN_DATE)) == F.lit(date)), path, date)
+    return read_history(spark, path)
+
+
 # Expected-result SQL (DuckDB, over views named after the tables), checked by the tests.
 
 # The newest snapshot: rows whose run date is the greatest valid dd-MM-yyyy date.
@@ -211,3 +231,20 @@ LEFT JOIN c a ON a.as_of_date = d.as_of_date AND a.stationNumber = k.stationNumb
 LEFT JOIN c b ON b.as_of_date = d.prev_date AND b.stationNumber = k.stationNumber
 WHERE d.prev_date IS NOT NULL AND (a.n IS NULL OR b.n IS NULL)
 """
+
+# Numbered runs of snapshots that hold an observation equally often: run number minus rank is the same within one.
+SNAPSHOT_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT run_date, row_number() OVER (ORDER BY run_date) AS i, lead(run_date) OVER (ORDER BY run_date) AS next_date
+  FROM (SELECT DISTINCT CAST(try_strptime(as_of_date, '%d-%m-%Y') AS DATE) AS run_date FROM refined_obs
+        WHERE regexp_full_match(as_of_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}'))
+  WHERE run_date IS NOT NULL),
+c AS (
+  SELECT {", ".join(OBS_COLUMNS)}, i, run_date, next_date, count(*) AS n_copies
+  FROM refined_obs JOIN d ON as_of_date = strftime(run_date, '%d-%m-%Y') GROUP BY ALL),
+g AS (
+  SELECT *, i - row_number() OVER (PARTITION BY {", ".join(OBS_COLUMNS)}, n_copies ORDER BY i) AS stretch FROM c)
+SELECT {", ".join(OBS_COLUMNS)}, n_copies, min(run_date) AS valid_from,
+       CASE WHEN max(i) < (SELECT max(i) FROM d) THEN max(next_date) END AS valid_to
+FROM g GROUP BY {", ".join(OBS_COLUMNS)}, n_copies, stretch
+"""
