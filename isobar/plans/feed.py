@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from isobar.functions.parsing import ASCII_DIGITS, UNICODE_DIGITS
+from isobar.operators import reconciliation
 from isobar.operators.ingest import feed_quarantine as quarantine_records
+from isobar.operators.ingest import parse_feed, parse_observations
 from isobar.session import scratch_path
 from isobar.sources import tables
 from isobar.sources.filesystem import path_exists
@@ -90,3 +92,55 @@ def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     from isobar.streaming.feed import good_records_with_event_time
 
     return lag_profile(good_records_with_event_time(tables.feed_records_spread(spark, tables_dir)))
+
+
+def feed_archive_reconciliation(spark: SparkSession, tables_dir: str, discrepancy_path: str | None = None) -> DataFrame:
+    """Station-hours of the archive and the feed per station and year, and how many agree.
+
+    Each station-hour that one source lacks, or that conflicts, is written to
+    ``discrepancy_path`` (replaced by every run), to be requested again.
+    """
+    lines, records = tables.obs_lines_spread(spark, tables_dir), tables.feed_records_spread(spark, tables_dir)
+    staged = scratch_path(spark, "compared-hours")
+    reconciliation.compared_hours(
+        parse_observations(lines), parse_feed(records).where("reject_reason is null")).write.parquet(staged)
+    hours = spark.read.parquet(staged)
+    counts = reconciliation.hours_by_station_year(hours)
+    reconciliation.discrepancies(hours, counts).write.mode("overwrite").parquet(
+        discrepancy_path or scratch_path(spark, "discrepancies"))
+    return counts
+
+
+_REAL_HOUR = """year BETWEEN 1 AND 9999 AND hour BETWEEN 0 AND 23
+  AND TRY_CAST(format('{:04d}-{:02d}-{:02d}', year, month, day) AS DATE) IS NOT NULL"""
+
+_READINGS = f"""
+{FEED_PARSED_CTE},
+{parsed_lines_cte("SELECT regexp_extract(file_path, '[^/]*$') AS name, value FROM obs_lines")
+    .replace("split_lines", "split_archive").replace("parsed_lines", "parsed_archive")},
+a AS (SELECT DISTINCT stationNumber, {", ".join(_FIELDS)} FROM parsed_archive WHERE {_REAL_HOUR}),
+f AS (SELECT DISTINCT stationNumber, {", ".join(_FIELDS)} FROM feed_parsed WHERE reason IS NULL AND {_REAL_HOUR}),
+ah AS (SELECT DISTINCT stationNumber, year, month, day, hour FROM a),
+fh AS (SELECT DISTINCT stationNumber, year, month, day, hour FROM f),
+eh AS (SELECT DISTINCT stationNumber, year, month, day, hour FROM (SELECT * FROM a INTERSECT SELECT * FROM f)),
+h AS (
+  SELECT *, (stationNumber, year, month, day, hour) IN (SELECT (stationNumber, year, month, day, hour) FROM ah) AS in_archive,
+         (stationNumber, year, month, day, hour) IN (SELECT (stationNumber, year, month, day, hour) FROM fh) AS in_feed,
+         (stationNumber, year, month, day, hour) IN (SELECT (stationNumber, year, month, day, hour) FROM eh) AS equal
+  FROM (SELECT * FROM ah UNION SELECT * FROM fh)),
+n AS (
+  SELECT stationNumber, year, count(*) FILTER (WHERE in_archive) AS archive_hours,
+         count(*) FILTER (WHERE in_feed) AS feed_hours, count(*) FILTER (WHERE in_archive AND in_feed) AS shared_hours,
+         count(*) FILTER (WHERE equal) AS equal_hours
+  FROM h GROUP BY stationNumber, year)
+"""
+
+FEED_ARCHIVE_RECONCILIATION_SQL = f"WITH {_READINGS} SELECT * FROM n"
+
+DISCREPANCIES_SQL = f"""
+WITH {_READINGS}
+SELECT stationNumber, year, month, day, hour,
+       CASE WHEN NOT in_archive THEN 'missing_in_archive' WHEN NOT in_feed THEN 'missing_in_feed' ELSE 'conflict' END AS problem
+FROM h JOIN n USING (stationNumber, year)
+WHERE NOT equal AND archive_hours > 0 AND feed_hours > 0
+"""
