@@ -81,6 +81,43 @@ def line_features(data: bytes) -> tuple[np.ndarray, np.ndarray, int]:
     return np.array(rows, float).reshape(-1, len(LINE_FEATURES)), np.array(weights, np.int64), repeats
 
 
+def joined_chains(texts: list[np.ndarray], labels: list[int], piece: int = 32) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Chains of lines, each a piece of a text of one label followed by one of the other.
+
+    Returns features, which places hold a line, and labels.  Pieces have at most ``piece``
+    lines; every piece is used, those of the rarer label more than once.
+    """
+    pieces = [[f[i : i + piece] for f, y in zip(texts, labels) if y == label for i in range(0, len(f), piece)]
+              for label in (0, 1)]
+    n = max(map(len, pieces)) if all(pieces) else 0
+    x, real = np.zeros((n, 2 * piece, len(LINE_FEATURES))), np.zeros((n, 2 * piece), bool)
+    y = np.zeros((n, 2 * piece), int)
+    for i in range(n):
+        at = 0
+        for label in (i % 2, 1 - i % 2):
+            lines = pieces[label][i % len(pieces[label])]
+            x[i, at : at + len(lines)], real[i, at : at + len(lines)], y[i, at : at + len(lines)] = lines, True, label
+            at += len(lines)
+    return x, real, y
+
+
+def _expected(emit: np.ndarray, moves: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of label 1 for each line, and expected label-to-label moves of each chain, by forward-backward passes."""
+    forward, backward = np.zeros_like(emit), np.zeros_like(emit)
+    forward[:, 0] = emit[:, 0]
+    for t in range(1, emit.shape[1]):
+        nxt = np.logaddexp(forward[:, t - 1, 0, None] + moves[0], forward[:, t - 1, 1, None] + moves[1])
+        forward[:, t] = np.where(real[:, t, None], nxt + emit[:, t], forward[:, t - 1])
+    for t in range(emit.shape[1] - 2, -1, -1):
+        after = emit[:, t + 1] + backward[:, t + 1]
+        back = np.logaddexp(after[:, 0, None] + moves[:, 0], after[:, 1, None] + moves[:, 1])
+        backward[:, t] = np.where(real[:, t + 1, None], back, 0.0)
+    total = np.logaddexp(forward[:, -1, 0], forward[:, -1, 1])
+    joint = np.exp(forward[:, :-1, :, None] + moves + (emit + backward)[:, 1:, None, :] - total[:, None, None, None])
+    return (np.exp(forward[:, :, 1] + backward[:, :, 1] - total[:, None]) * real,
+            (joint * real[:, 1:, None, None]).sum(1))
+
+
 class LineField:
     """Two-label linear-chain field: per-line weights for "boilerplate", and label-to-label scores."""
 
@@ -92,44 +129,30 @@ class LineField:
             penalty: float = 0.01) -> LineField:
         """Maximise the penalised conditional likelihood by forward-backward passes over all chains at once.
 
-        Every line of a training text carries that text's label (1: boilerplate).
-        Long texts are trained on in pieces of 64 lines.
+        ``labels`` are known for whole texts only (1: boilerplate), yet a page may mix both
+        kinds of lines.  So the field is trained on chains that join a text of each kind,
+        and learns where lines change as well as where they don't.  First every line
+        carries its text's label.  Later the lines that the field itself would label
+        otherwise count as unknown: it only has to explain the rest of the text.
         """
-        chains = [(f[i : i + 64], y) for f, y in zip(texts, labels) for i in range(0, len(f), 64)]
-        if len({y for _, y in chains}) < 2:
+        if len(set(labels)) < 2:
             return self
-        n, longest, width = len(chains), max(len(f) for f, _ in chains), len(LINE_FEATURES)
-        x, real = np.zeros((n, longest, width)), np.zeros((n, longest), bool)
-        y = np.array([label for _, label in chains])
-        for i, (f, _) in enumerate(chains):
-            x[i, : len(f)], real[i, : len(f)] = f, True
-        # Both labels, and each line of a chain, weigh the same in total.
-        share = 0.5 / np.bincount(y, minlength=2)[y] / real.sum(1)
+        x, real, y = joined_chains(texts, labels)
+        share = 1 / len(x) / real.sum(1)
+        width = len(LINE_FEATURES)
         params, mean, square = np.zeros(width + 4), np.zeros(width + 4), np.zeros(width + 4)
-        pairs = real[:, 1:]
+        other = np.stack([y == 1, y == 0], axis=2) * -1e3  # rules out the label that a line doesn't have
         for step in range(1, steps + 1):
-            emit = np.zeros((n, longest, 2))
+            emit = np.zeros((*real.shape, 2))
             emit[:, :, 1] = x @ params[:width]
             moves = params[width:].reshape(2, 2)
-            forward, backward = np.zeros_like(emit), np.zeros_like(emit)
-            forward[:, 0] = emit[:, 0]
-            for t in range(1, longest):
-                nxt = np.logaddexp(forward[:, t - 1, 0, None] + moves[0], forward[:, t - 1, 1, None] + moves[1])
-                forward[:, t] = np.where(real[:, t, None], nxt + emit[:, t], forward[:, t - 1])
-            for t in range(longest - 2, -1, -1):
-                after = emit[:, t + 1] + backward[:, t + 1]
-                back = np.logaddexp(after[:, 0, None] + moves[:, 0], after[:, 1, None] + moves[:, 1])
-                backward[:, t] = np.where(real[:, t + 1, None], back, 0.0)
-            total = np.logaddexp(forward[:, -1, 0], forward[:, -1, 1])
-            marginal = np.exp(forward[:, :, 1] + backward[:, :, 1] - total[:, None]) * real
-            gradient = np.einsum("n,nt,ntf->f", share, (y[:, None] - marginal) * real, x)
-            joint = np.exp(forward[:, :-1, :, None] + moves + (emit + backward)[:, 1:, None, :]
-                           - total[:, None, None, None])
-            seen = np.zeros((n, 2, 2))
-            seen[np.arange(n), y, y] = pairs.sum(1)
-            move_gradient = np.einsum("n,nij->ij", share, seen - (joint * pairs[:, :, None, None]).sum(1))
-            full = np.concatenate([gradient, move_gradient.ravel()]) - penalty * params / 10
-            mean, square = 0.9 * mean + 0.1 * full, 0.99 * square + 0.01 * full**2
+            free, free_moves = _expected(emit, moves, real)
+            if step == steps // 2:
+                other = other * (np.abs(y - free) < 0.5)[:, :, None]
+            known, known_moves = _expected(emit + other, moves, real)
+            gradient = np.concatenate([np.einsum("n,nt,ntf->f", share, known - free, x),
+                                       np.einsum("n,nij->ij", share, known_moves - free_moves).ravel()]) - penalty * params / 10
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
             params = params + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         return LineField(params[:width], params[width:].reshape(2, 2))
 

@@ -3,7 +3,8 @@ import re
 import numpy as np
 import pytest
 
-from isobar.llm.quality import LineField, document_quality, fit_line_field, grade_documents
+from isobar.llm.quality import LineField, document_quality, fit_line_field, grade_documents, line_features
+from isobar.llm.words import text_bytes
 from isobar.sources.tables import read_table
 
 from .rows import documents, odd_texts, prose, words
@@ -77,3 +78,31 @@ def test_field_learns_boilerplate_lines(spark):
     labels = spark.createDataFrame([(i, int(i < 40), 0) for i in range(0, 80, 2)], "doc_id long, quality int, toxic int")
     graded = {r.doc_id: r for r in grade_documents(docs, fit_line_field(docs, labels)).collect()}
     assert all(graded[i].kept == (i < 40) for i in range(80))
+
+
+def test_lines_of_joined_texts_get_their_own_labels(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    rows = read_table(spark, tables, "documents").join(read_table(spark, tables, "labels"), "doc_id").where(
+        "quality is not null").orderBy("doc_id").select("text", "quality").collect()
+    texts = [(line_features(text_bytes(r.text))[0], r.quality) for r in rows]
+    texts = [(lines, quality) for lines, quality in texts if len(lines)]
+    fit, held = texts[::2], texts[1::2]
+    field = LineField().fit([lines for lines, _ in fit], [1 - quality for _, quality in fit])
+    good, bad = ([lines for lines, quality in held if quality == q] for q in (1, 0))
+    right = total = 0
+    for i, (a, b) in enumerate(zip(good, bad)):
+        first, second = ((a, 0), (b, 1))[:: 1 if i % 2 else -1]
+        labels = field.decode(np.concatenate([first[0], second[0]]))
+        right += (labels == np.repeat([first[1], second[1]], [len(first[0]), len(second[0])])).sum()
+        total += len(labels)
+    assert right > 0.9 * total > 1000
+
+
+def test_a_boilerplate_footer_leaves_a_page_its_content(spark):
+    plain = {i: [" ".join(prose(100 * i + k, 12)) for k in range(8)] for i in range(40)}
+    junk = {i: [f"CLICK {w} >> | HOME | {w} $$$ !!! {k}" for k, w in enumerate(prose(i, 20))] for i in range(40, 80)}
+    labels = spark.createDataFrame([(i, int(i < 40), 0) for i in range(80)], "doc_id long, quality int, toxic int")
+    field = fit_line_field(documents(spark, [(i, "\n".join(t)) for i, t in {**plain, **junk}.items()]), labels)
+    pages = [(i, "\n".join(plain[i] + junk[i + 40][:5])) for i in range(40)]
+    for row in grade_documents(documents(spark, pages), field).collect():
+        assert row.kept and row.content_words == 96
