@@ -26,6 +26,9 @@ REPORT_DIRS = {
 # The hourly report is written as this many files; the others keep Spark's count.
 HOURLY_REPORT_FILES = 10
 
+# More distinct sky codes than this are no codes; each would be a column of the report.
+MAX_SKY_CODES = 1000
+
 VIEW_NAME = "WeatherTable"
 
 
@@ -40,8 +43,11 @@ def record_count_by_station(refined: DataFrame) -> DataFrame:
 
 
 def sky_codes_present(refined: DataFrame) -> list[int]:
-    """Distinct sky codes of the input (a short list: one entry per code)."""
-    return sorted(r[0] for r in refined.select("sky_condition").distinct().collect() if r[0] is not None)
+    """Distinct sky codes of the input; more than ``MAX_SKY_CODES`` are an error, and none is dropped."""
+    codes = refined.select("sky_condition").where("sky_condition is not null").distinct().limit(MAX_SKY_CODES + 1).collect()
+    if len(codes) > MAX_SKY_CODES:
+        raise ValueError(f"more than {MAX_SKY_CODES} distinct sky codes; name the codes that should become columns")
+    return sorted(r[0] for r in codes)
 
 
 def temperature_by_sky_pivot(refined: DataFrame, codes: list[int] | None = None) -> DataFrame:

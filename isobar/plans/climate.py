@@ -8,6 +8,8 @@ from isobar.operators import climate as C
 from isobar.operators import stats as S
 from isobar.operators import timeseries as TS
 from isobar.operators.snapshots import latest_snapshot
+from isobar.operators.trend import station_trends
+from isobar.operators.typical_year import typical_year
 from isobar.sources import tables
 
 
@@ -131,6 +133,16 @@ def sigma_clip_outliers(spark, tables_dir):
     return S.sigma_clip_outliers(latest(spark, tables_dir))
 
 
+def typical_weather_year(spark, tables_dir):
+    """Hours of each station's most representative real month for every calendar month, for building simulation."""
+    return typical_year(latest(spark, tables_dir))
+
+
+def station_warming_trend(spark, tables_dir):
+    """Temperature trend per decade of every station, with a rank test of its evidence."""
+    return station_trends(latest(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB, over views named after the tables), checked by the tests.
 
 _LATEST = """
@@ -333,3 +345,43 @@ r AS (SELECT stationNumber, CAST(year(spell_start) AS INTEGER) AS year, spell_st
       FROM s)
 SELECT stationNumber, year, CAST(len AS BIGINT) AS longest_hours, spell_start FROM r WHERE rn = 1
 """
+
+_COMPARED = ["air_temperature", "dew_temperature", "wind_speed_rate"]
+
+# Each year's cumulative share at every pooled value, from the values up to it.
+TYPICAL_WEATHER_YEAR_SQL = f"""
+WITH {_LATEST}, {_VALID},
+h AS (
+  SELECT stationNumber, year, month, day, hour, avg(air_temperature) AS air_temperature,
+         avg(dew_temperature) AS dew_temperature, avg(sea_level_pressure) AS sea_level_pressure,
+         avg(wind_speed_rate) AS wind_speed_rate
+  FROM valid WHERE NOT (month = 2 AND day = 29) GROUP BY ALL),
+v AS ({" UNION ALL ".join(f"SELECT stationNumber, month, year, '{c}' AS what, {c} AS x FROM h" for c in _COMPARED)}),
+y AS (SELECT DISTINCT stationNumber, month, what, year FROM v),
+lists AS (SELECT stationNumber, month, what, list(x) AS pooled FROM v GROUP BY ALL),
+own AS (SELECT stationNumber, month, what, year, list(x) AS xs FROM v GROUP BY ALL),
+d AS (
+  SELECT stationNumber, month, year, sum(list_avg(list_transform(pooled, lambda p: abs(
+           len(list_filter(xs, lambda q: q <= p)) / len(xs) - len(list_filter(pooled, lambda q: q <= p)) / len(pooled))))) AS distance
+  FROM own JOIN lists USING (stationNumber, month, what) GROUP BY ALL),
+best AS (SELECT stationNumber, month, min(distance) AS least FROM d GROUP BY ALL),
+chosen AS (SELECT stationNumber, month, min(year) AS year FROM d JOIN best USING (stationNumber, month)
+           WHERE distance <= least + 1e-9 GROUP BY ALL)
+SELECT stationNumber, month, day, hour, year AS source_year, air_temperature, dew_temperature, sea_level_pressure, wind_speed_rate
+FROM h JOIN chosen USING (stationNumber, month, year)
+"""
+
+STATION_WARMING_TREND_SQL = f"""
+WITH {_LATEST}, {_VALID},
+m AS (SELECT stationNumber, year, month, avg(air_temperature) AS value FROM valid GROUP BY ALL),
+a AS (SELECT *, value - avg(value) OVER (PARTITION BY stationNumber, month) AS anomaly FROM m),
+y AS (SELECT stationNumber, year, avg(anomaly) AS anomaly FROM a GROUP BY ALL),
+n AS (SELECT stationNumber, count(*) AS n FROM y GROUP BY ALL),
+p AS (SELECT stationNumber, b.anomaly - a.anomaly AS rise, b.year - a.year AS span
+      FROM y a JOIN y b USING (stationNumber) WHERE b.year > a.year),
+s AS (SELECT stationNumber, 10 * median(rise / span) AS trend,
+             count(*) FILTER (WHERE rise > 1e-9) - count(*) FILTER (WHERE rise < -1e-9) AS s FROM p GROUP BY ALL)
+SELECT stationNumber, n AS n_years, CASE WHEN abs(trend) > 1e-9 THEN trend ELSE 0 END AS trend_per_decade, s,
+       (s - sign(s)) / sqrt(n * (n - 1) * (2 * n + 5) / 18) AS z
+FROM s JOIN n USING (stationNumber)
+"""

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.schema import OBS_COLUMNS, REFINED_SCHEMA, RUN_DATE
-from isobar.session import scratch_path
 from isobar.sources.filesystem import hadoop_fs, move, path_exists, remove_own_path
 
 DEFAULT_SNAPSHOT_FILES = 10
@@ -28,6 +27,7 @@ def read_snapshots(spark: SparkSession, root: str, as_of_date: str | None = None
     the partition column, which Spark turns into partition pruning: only that
     directory is listed and read.
     """
+    finish_swaps(spark, root)
     df = spark.read.schema(REFINED_SCHEMA).option("basePath", root).parquet(root)
     if as_of_date is not None:
         df = df.where(F.col(RUN_DATE) == F.lit(as_of_date))
@@ -42,37 +42,51 @@ def write_snapshot(
 ) -> str:
     """Write observation rows as run date ``as_of_date`` under ``root``; return the partition path.
 
-    The rows are first materialised in a scratch table under the checkpoint
-    root: any parse error raised while computing them fails the run there,
-    before the root is touched.  Only then is partition ``as_of_date``
-    written anew, compacted into ``num_files`` files by a round-robin
-    repartition, in a hidden folder of the root, and swapped with the old one.
-    The replaced directory is kept in the hidden folder ``_replaced`` until
-    someone clears it.  Cached readers of the root are refreshed afterwards.
+    The rows are written once, as ``num_files`` files, to a hidden folder of the root.
+    An error while they are computed ends the run there and leaves the partition as
+    it was.  Then the new folder takes the old one's place.  The replaced directory
+    stays in the hidden folder ``_replaced`` until someone clears it.  Cached readers
+    of the root are refreshed afterwards.
     """
-    spark = observations.sparkSession
+    spark, root, run = observations.sparkSession, root.rstrip("/"), uuid.uuid4().hex
+    finish_swaps(spark, root)
+    target, new, old = (f"{root}/{name}" for name in (
+        f"{RUN_DATE}={as_of_date}", f"_new-{run}", f"_replaced/{as_of_date}-{run}"))
     rows = observations.select(*OBS_COLUMNS)
-    staging = scratch_path(spark, "snapshot-staging")
-    rows.write.mode("errorifexists").parquet(staging)
     try:
-        staged = spark.read.parquet(staging)
-        if num_files:
-            staged = staged.repartition(num_files)
-        root, run = root.rstrip("/"), uuid.uuid4().hex
-        target, new, old = f"{root}/{RUN_DATE}={as_of_date}", f"{root}/_new-{run}", f"{root}/_replaced/{as_of_date}-{run}"
-        staged.write.parquet(new)
-        replaces = path_exists(spark, target)
-        if replaces:
-            fs, parent = hadoop_fs(spark, f"{root}/_replaced")
-            fs.mkdirs(parent)
-            move(spark, target, old)
-        try:
-            move(spark, new, target)
-        except Exception:
+        (rows.repartition(num_files) if num_files else rows).write.parquet(new)
+    except Exception:
+        remove_own_path(spark, new)
+        raise
+    replaces = path_exists(spark, target)
+    if replaces:
+        fs, parent = hadoop_fs(spark, f"{root}/_replaced")
+        fs.mkdirs(parent)
+        move(spark, target, old)
+    try:
+        move(spark, new, target)
+    except Exception:
+        # A reader may have finished the swap; otherwise the old rows return.
+        if path_exists(spark, new):
             if replaces:
                 move(spark, old, target)
             raise
-    finally:
-        remove_own_path(spark, staging)
     spark.catalog.refreshByPath(root)
     return target
+
+
+def finish_swaps(spark: SparkSession, root: str) -> None:
+    """Put new rows in place where a run ended after it had moved the old ones away.
+
+    Such a run left its finished folder beside the replaced one of the same name, and
+    its run date without a partition.
+    """
+    root = root.rstrip("/")
+    if not path_exists(spark, f"{root}/_replaced"):
+        return
+    fs, folder = hadoop_fs(spark, f"{root}/_replaced")
+    for status in fs.listStatus(folder):
+        date, _, run = status.getPath().getName().rpartition("-")
+        new, target = f"{root}/_new-{run}", f"{root}/{RUN_DATE}={date}"
+        if path_exists(spark, new) and not path_exists(spark, target):
+            move(spark, new, target)

@@ -40,6 +40,8 @@ CASES = [
     (climate.rolling_24h_mean_temperature, climate.ROLLING_24H_MEAN_TEMPERATURE_SQL),
     (climate.pressure_tendency_3h, climate.PRESSURE_TENDENCY_3H_SQL),
     (climate.longest_dry_spell, climate.LONGEST_DRY_SPELL_SQL),
+    (climate.typical_weather_year, climate.TYPICAL_WEATHER_YEAR_SQL),
+    (climate.station_warming_trend, climate.STATION_WARMING_TREND_SQL),
     (archive.parse_observations, archive.PARSE_OBSERVATIONS_SQL),
     (archive.missing_value_profile, archive.MISSING_VALUE_PROFILE_SQL),
     (archive.station_from_filename, archive.STATION_FROM_FILENAME_SQL),

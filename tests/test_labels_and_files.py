@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from isobar.functions.sky import sky_label, sky_label_spaced
 from isobar.functions.parsing import station_number
+from isobar.operators import reports
 from isobar.operators.ingest import parse_observations
 from isobar.plans.ingest import isd_lines, write_station_files
 from isobar.schema import OBS_COLUMNS
@@ -96,3 +98,11 @@ def test_station_from_filename_fails_on_a_bad_name(spark):
     bad = spark.createDataFrame(good + [("hdfs://h:8020/raw/A00002-99999-2016", "z")], "file_path string, value string")
     with pytest.raises(PySparkException, match="A00002-99999-2016"):
         station_from_filename(bad).count()
+
+
+def test_too_many_sky_codes_are_an_error(spark, monkeypatch):
+    refined = spark.range(30).selectExpr("1 as stationNumber", "cast(id as int) as sky_condition", "1 as air_temperature")
+    assert len(reports.temperature_by_sky_pivot(refined).columns) == 31
+    monkeypatch.setattr(reports, "MAX_SKY_CODES", 29)
+    with pytest.raises(ValueError, match="more than 29 distinct sky codes"):
+        reports.temperature_by_sky_pivot(refined)

@@ -103,6 +103,33 @@ def test_a_failed_swap_leaves_the_old_rows(spark, tmp_path, monkeypatch):
     assert [r.air_temperature for r in read_snapshots(spark, root).collect()] == [3]
 
 
+def test_a_run_that_died_between_its_renames_loses_no_rows(spark, tmp_path, monkeypatch):
+    root, real = str(tmp_path / "root"), snapshots.move
+    write_snapshot(observations(spark, 1, 2), root, "01-01-2020")
+
+    def dying(session, source, target):
+        if "/_new-" in source:
+            raise KeyboardInterrupt  # as when the process is killed: nothing else runs
+        real(session, source, target)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(snapshots, "move", dying)
+        with pytest.raises(KeyboardInterrupt):
+            write_snapshot(observations(spark, 3), root, "01-01-2020")
+    assert not os.path.exists(f"{root}/as_of_date=01-01-2020")
+    assert [r.air_temperature for r in read_snapshots(spark, root).collect()] == [3]
+
+
+def test_a_failing_parse_leaves_the_root_as_it_was(spark, tmp_path):
+    root = str(tmp_path / "root")
+    write_snapshot(observations(spark, 1), root, "01-01-2020")
+    broken = observations(spark, 3).withColumn("hour", F.raise_error(F.lit("made-up failure")).cast("int"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_snapshot(broken, root, "01-01-2020")
+    assert [r.air_temperature for r in read_snapshots(spark, root).collect()] == [1]
+    assert not [f for f in os.listdir(root) if f.startswith("_new-")]
+
+
 def test_exported_files_can_be_ingested_again(spark, odd, tmp_path):
     files, root = str(tmp_path / "files"), str(tmp_path / "root")
     lines = export_station_files(spark, odd, files)
