@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobar.functions.calendar import is_real_hour
-from isobar.operators.joins import join_summary
 from isobar.schema import HOUR_KEY, TIME_COLUMNS
 
 # The grouped function travels to the executors with its tasks, so they need not have the package.
@@ -61,5 +60,5 @@ def typical_year(observations: DataFrame) -> DataFrame:
 
     chosen = hours.select("stationNumber", "month", "year", *COMPARED).groupBy("stationNumber", "month").applyInPandas(
         choose, "stationNumber int, month int, year int")
-    return join_summary(hours, chosen, ["stationNumber", "month", "year"]).select(
+    return hours.join(chosen, ["stationNumber", "month", "year"]).select(
         "stationNumber", "month", "day", "hour", F.col("year").alias("source_year"), *AVERAGED)
