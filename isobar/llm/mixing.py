@@ -1,38 +1,31 @@
 """Mixing sources to target weights.
 
-Every source gets a target number of words.  A splitting tree deals each source's
-blocks out to the output shards: at every node a multivariate hypergeometric draw
-decides how many blocks of each source go left.  Shards thus draw disjoint blocks
-of permuted documents, and each shard is shuffled by itself.
+Every source gets a target number of words.  Its documents, in a permuted order, form
+blocks, and as many blocks are drawn as meet the target; a source whose target exceeds its
+size is drawn more than once.  A splitting tree deals these exact quotas out to the
+output shards: at every node a multivariate hypergeometric draw decides how many blocks of
+each source go left.  The shards then take that many of the blocks, none of them twice, and
+each shard is shuffled by itself.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.llm.documents import written
+from isobar.operators.joins import join_summary
 from isobar.sources.tables import read_table
 
-SLOTS = 4096  # hash ranges in which the sizes of a source are summed
-SHARD_BLOCKS = 64  # blocks that make up an output shard
-
-
-def target_words(sizes: np.ndarray, weights: np.ndarray, most: float = 3.0) -> np.ndarray:
-    """Share all words by weight; no source gets over ``most`` times its size, and what is left is shared anew."""
-    targets, free, left = np.zeros(len(sizes)), sizes > 0, float(sizes.sum())
-    while free.any():
-        offer = left * weights / weights[free].sum()
-        full = free & (offer > most * sizes)
-        if not full.any():
-            targets[free] = offer[free]
-            break
-        targets[full] = most * sizes[full]
-        left -= float(targets[full].sum())
-        free &= ~full
-    return targets
+SLOTS = 4096  # hash ranges that cut a source into blocks, at least
+SLOT_WORDS = 20_000_000  # words of a hash range in a source that is larger
+SHARDS = 32  # output shards, at least
+SHARD_WORDS = 50_000_000  # words of a shard in a corpus that is larger
+TREE_SOURCES = 100  # sources whose quotas one tree splits
 
 
 def split_quotas(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
@@ -44,8 +37,10 @@ def split_quotas(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_quotas(taken, left, rng), split_quotas(blocks - taken, shards - left, rng)])
 
 
-def choose_slots(slots: pd.DataFrame, wanted: float) -> pd.DataFrame:
-    """Pick hash slots of one source whose sizes add up close to ``wanted`` words.
+def choose_blocks(slots: pd.DataFrame, wanted: float) -> pd.DataFrame:
+    """Pick blocks of one source whose sizes add up close to ``wanted`` words.
+
+    A block holds the documents of one hash range and one size class.
 
     Works through the size classes from the longest documents down.  Each class
     gives its proportional share, and what it misses or exceeds is made up for
@@ -71,68 +66,79 @@ def source_targets(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)
     """One row per source: ``source``, ``source_size`` and ``target``, both in words.
 
     Sources in the order of their code points, the missing one last, weigh
-    ``weights`` in turn.  ``docs`` has ``source`` and ``size``.
+    ``weights`` in turn and share all words.  No source gets over ``most`` times its
+    size; what is left is shared anew.  ``docs`` has ``source`` and ``size``.
     """
-    rows = docs.groupBy("source").agg(F.sum("size").alias("n")).collect()
-    rows.sort(key=lambda r: (r.source is None, r.source or ""))
-    sizes = np.array([r.n for r in rows], float)
-    targets = target_words(sizes, np.resize(np.array(weights, float), len(rows)), most)
-    plan = [(r.source, r.n, float(t)) for r, t in zip(rows, targets)]
-    return docs.sparkSession.createDataFrame(plan, "source string, source_size long, target double")
-
-
-def _dealt_blocks(targets: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Which shard every block of every source goes to, and how many blocks the source has."""
-    rows = [r for r in targets.collect() if r.target > 0]
-    total = sum(r.target for r in rows)
-    blocks = np.array([max(1, round(r.target / total * shards * SHARD_BLOCKS)) for r in rows], np.int64)
-    dealt = []
-    if rows:
-        quotas = split_quotas(blocks, shards, np.random.default_rng(seed))
-        for r, n, own in zip(rows, blocks, quotas.T):
-            dealt += [(r.source, int(n), block, int(s)) for block, s in enumerate(np.repeat(np.arange(shards), own))]
-    return targets.sparkSession.createDataFrame(dealt, "source string, blocks int, block int, shard int")
-
-
-def mix_sources(docs: DataFrame, targets: DataFrame, shards: int = 32, seed: int = 7) -> DataFrame:
+    turn = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1
+    sizes = written(docs.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
+        "weight", F.get(F.array(*map(F.lit, weights)), turn % len(weights))), "source-sizes")
+    used, limit = sizes.where("source_size > 0"), F.col("source_size") * F.lit(float(most))
+    rate, full, before = 0.0, F.lit(False), -1
+    while True:
+        # Sources that reach their limit leave words over, which raises the rate of the others.
+        free, left, n = used.agg(F.sum(F.when(~full, F.col("weight"))),
+                                 F.sum("source_size") - F.coalesce(F.sum(F.when(full, limit)), F.lit(0.0)), F.count_if(full)).first()
+        if not free or n == before:
+            break
+        rate, before = left / free, n
+        full = F.col("weight") * rate > limit
+    target = F.when(F.col("source_size") > 0, F.least(limit, F.col("weight") * rate)).otherwise(0.0)
+    return written(sizes.select("source", "source_size", target.alias("target")), "source-targets")
+
+
+def _dealt(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The shard of every drawn block, by source ``_key`` and number ``_n``; ``quotas`` has each source's ``blocks``."""
+
+    def deal(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_key")
+        counts = split_quotas(rows["blocks"].to_numpy(), shards, np.random.default_rng([seed, int(rows["tree"].iloc[0])]))
+        parts = [pd.DataFrame({"_key": key, "_n": np.arange(1, own.sum() + 1), "shard": np.repeat(np.arange(shards), own)})
+                 for key, own in zip(rows["_key"], counts.T)]
+        return pd.concat(parts)
+
+    trees = math.ceil(quotas.count() / TREE_SOURCES) or 1
+    return (quotas.withColumn("tree", F.expr(f"cast(pmod(xxhash64(_key), {trees}) as int)")).groupBy("tree")
+            .applyInPandas(deal, "_key string, _n int, shard int"))
+
+
+def mix_sources(docs: DataFrame, targets: DataFrame, shards: int | None = None, seed: int = 7) -> DataFrame:
     """The mixed corpus: rows of ``docs`` repeated or left out so that each source meets its target.
 
     ``docs`` has ``doc_id``, ``source`` and ``size``, ``targets`` comes from
     ``source_targets``.  A source whose target exceeds its size repeats all its
     documents; the rest of the target is met by part of them.  Adds ``copy``
-    (from 1), ``shard`` and ``place``, the order within the shard.  Runs over
+    (from 1), ``shard`` and ``place``, which orders a shard at random.  The number
+    of shards follows the size of the mix unless ``shards`` sets it.  Runs over
     the same rows with the same ``seed`` agree.  Rows that share a ``doc_id``
     are taken together; texts without words are taken as often as whole passes
     go.  Columns of ``docs`` that have a result's name are replaced.
     """
     docs = docs.drop("copy", "shard", "place")
-    columns = docs.columns
-    spot = {"_class": F.floor(F.log2(F.col("size") + 1)).cast("int"),
-            "_slot": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SLOTS)).cast("int"),
-            "_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))}
-    docs = docs.withColumns(spot)
-    plan = targets.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_key"), "target",
-                          F.floor(F.col("target") / F.col("source_size") + 1e-9).cast("int").alias("_full"),
-                          "source_size").where("source_size > 0")
-    sums = docs.groupBy("_key", "_class", "_slot").agg(F.sum("size").alias("words"))
+    key = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit(""))
+    if shards is None:
+        shards = max(SHARDS, math.ceil((targets.agg(F.sum("target")).first()[0] or 0) / SHARD_WORDS))
+    plan = targets.where("source_size > 0").select(
+        key("source").alias("_key"), "target", "source_size", F.floor(F.col("target") / F.col("source_size") + 1e-9).cast("int").alias("_full"),
+        F.greatest(F.lit(SLOTS), F.ceil(F.col("source_size") / SLOT_WORDS)).alias("_slots"))
+    spots = join_summary(docs.select(F.struct("*").alias("_row"), key("source").alias("_key")), plan.select("_key", "_slots"), ["_key"]).select(
+        "_row", "_key", F.floor(F.log2(F.col("_row.size") + 1)).cast("int").alias("_class"),
+        F.expr(f"cast(pmod(xxhash64({seed}, _row.doc_id), _slots) as int)").alias("_slot"))
 
     def choose(slots: pd.DataFrame) -> pd.DataFrame:
-        wanted = slots["target"].iloc[0] - slots["_full"].iloc[0] * slots["source_size"].iloc[0]
-        return choose_slots(slots, wanted)[["_key", "_class", "_slot"]]
-
-    # At most SLOTS rows for each source and size class come together here, however many documents it has.
-    chosen = (sums.where("words > 0").join(F.broadcast(plan), "_key").groupBy("_key")
-              .applyInPandas(choose, "_key string, _class int, _slot int").withColumn("_more", F.lit(1)))
-    dealt = _dealt_blocks(targets, shards, seed)
-    dealt = dealt.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_key"), "blocks", "block", "shard")
-    rows = (docs.join(F.broadcast(plan.select("_key", "_full")), "_key")
-            .join(chosen, ["_key", "_class", "_slot"], "left")
-            .withColumn("_copies", F.col("_full") + F.coalesce("_more", F.lit(0))).where("_copies > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .join(F.broadcast(dealt.select("_key", F.col("blocks").alias("_blocks")).distinct()), "_key")
-            .withColumn("block", F.expr(f"cast(pmod(xxhash64({seed} + 1, doc_id, copy), _blocks) as int)")))
-    return (rows.join(F.broadcast(dealt.drop("blocks")), ["_key", "block"])
-            .select(*columns, "copy", "shard", F.xxhash64(F.lit(seed + 2), "doc_id", "copy").alias("place")))
+        full = int(slots["_full"].iloc[0])
+        more = choose_blocks(slots[slots["words"] > 0], slots["target"].iloc[0] - full * slots["source_size"].iloc[0]).index
+        return slots[["_key", "_class", "_slot"]].assign(copies=full + slots.index.isin(more))
+
+    # A source comes together here as sums of its blocks, however many documents it has.
+    blocks = written(spots.groupBy("_key", "_class", "_slot").agg(F.sum("_row.size").alias("words"))
+                     .join(plan.drop("_slots"), "_key").groupBy("_key")
+                     .applyInPandas(choose, "_key string, _class int, _slot int, copies int").where("copies > 0")
+                     .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"), "drawn-blocks")
+    permuted = Window.partitionBy("_key").orderBy(F.xxhash64(F.lit(seed + 1), "_class", "_slot", "copy"), "_class", "_slot", "copy")
+    quotas = blocks.groupBy("_key").agg(F.count("*").alias("blocks"))
+    drawn = blocks.withColumn("_n", F.row_number().over(permuted)).join(_dealt(quotas, shards, seed), ["_key", "_n"]).drop("_n")
+    return spots.join(written(drawn, "dealt-blocks"), ["_key", "_class", "_slot"]).select(
+        "_row.*", "copy", "shard", F.xxhash64(F.lit(seed + 2), "_row.doc_id", "copy").alias("place"))
 
 
 def shuffled_shards(mixed: DataFrame) -> DataFrame:
@@ -141,11 +147,17 @@ def shuffled_shards(mixed: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document the mix of all documents takes."""
+    """How many words of every document the mix of all documents takes, and where its first copy stands.
+
+    ``shard`` and ``position`` (from 1) are those of the shuffled mix, or null for a document left out.
+    """
     docs = written(with_sizes(read_table(spark, tables_dir, "documents")).select("doc_id", "source", "size"), "sizes")
     targets = source_targets(docs)
-    copies = mix_sources(docs, targets).groupBy("doc_id").agg(F.max("copy").alias("copies"))
-    named = docs.join(F.broadcast(targets.withColumnRenamed("source", "_of")), F.col("source").eqNullSafe(F.col("_of")))
+    order = Window.partitionBy("shard").orderBy("place", "doc_id", "copy")
+    copies = (shuffled_shards(mix_sources(docs, targets)).withColumn("position", F.row_number().over(order)).groupBy("doc_id")
+              .agg(F.max("copy").alias("copies"), F.min(F.struct("copy", "shard", "position")).alias("first")))
+    named = join_summary(docs.withColumn("_of", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))), targets.select(
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_of"), "source_size", "target"), ["_of"])
     return (named.join(copies, "doc_id", "left")
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken")))
+                    (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"), "first.shard", "first.position"))
