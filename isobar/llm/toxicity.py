@@ -76,6 +76,8 @@ class ToxicityModel:
         """
         get, drift = self.known.__getitem__, self.drift
         found: list[tuple[int, int, float, float]] = []
+        # Places in ``found`` with rising totals; a segment that a later one undercuts is never looked at again.
+        rising: list[int] = []
         total, last = 0.0, -1
         for i, s in [(i, s) for i, s in enumerate(map(get, words)) if s is not None]:
             total -= drift * (i - last - 1)
@@ -85,12 +87,13 @@ class ToxicityModel:
                 continue
             start, left = i, before
             while True:
-                j = len(found) - 1
-                while j >= 0 and found[j][2] >= left:
-                    j -= 1
-                if j < 0 or found[j][3] >= total:
+                while rising and found[rising[-1]][2] >= left:
+                    rising.pop()
+                if not rising or found[rising[-1]][3] >= total:
+                    rising.append(len(found))
                     found.append((start, i + 1, left, total))
                     break
+                j = rising.pop()
                 start, left = found[j][0], found[j][2]
                 del found[j:]
         return [(a, b, right - left) for a, b, left, right in found]

@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,14 @@ def test_segments_are_the_maximal_ones():
         assert [(a, b) for a, b, _ in model.segments(words)] == split(0, len(words))
 
 
+def test_segments_of_a_long_harmless_text_take_linear_time():
+    # Every mild word starts a segment that undercuts all earlier ones.
+    model = ToxicityModel({b"mild": 1.0, b"calm": -2.0}, drift=0.0)
+    start = time.process_time()
+    assert len(model.segments([b"calm", b"mild"] * 300_000)) == 300_000
+    assert time.process_time() - start < 60
+
+
 def test_toxic_passage_is_found_in_a_long_text(spark):
     # The insults are invented words.
     rude = ["grubfoot", "snarlbag", "mudwit", "crankle", "dolthead", "vilejaw"]
