@@ -136,7 +136,9 @@ def mix_sources(docs: DataFrame, targets: DataFrame, shards: int | None = None,
                      .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"), "drawn-blocks")
     permuted = Window.partitionBy("_key").orderBy(F.xxhash64(F.lit(seed + 1), "_class", "_slot", "copy"), "_class", "_slot", "copy")
     quotas = blocks.groupBy("_key").agg(F.count("*").alias("blocks"))
-    drawn = blocks.withColumn("_n", F.row_number().over(permuted)).join(_dealt(quotas, shards, seed), ["_key", "_n"]).drop("_n")
+    # Rows of dealt blocks compress so well that Spark takes them for a small table; they are not.
+    dealt = _dealt(quotas, shards, seed).hint("merge")
+    drawn = blocks.withColumn("_n", F.row_number().over(permuted)).join(dealt, ["_key", "_n"]).drop("_n")
     return spots.join(written(drawn, "dealt-blocks"), ["_key", "_class", "_slot"]).select(
         "_row.*", "copy", "shard", F.xxhash64(F.lit(seed + 2), "_row.doc_id", "copy").alias("place"))
 
