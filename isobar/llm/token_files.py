@@ -10,6 +10,7 @@ are coded side by side, which lets NumPy work on a whole column at a time.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -19,6 +20,8 @@ from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,12 +148,13 @@ def decode_block(data: bytes, n: int) -> np.ndarray:
         point = np.minimum((code - low) // unit, np.uint64(SCALE - 1)).view(np.int64)
         by_two = point < mix.second_at
         by_one = (point < mix.rest_at) & ~by_two
-        column = np.searchsorted(mix.bounds, np.maximum(point - mix.rest_at, 0), "right") - 1
-        start = mix.bounds[column] + mix.rest_at
-        width = mix.bounds[column + 1] - mix.bounds[column]
-        start[by_one], width[by_one] = mix.second_at, mix.rest_at - mix.second_at
-        start[by_two], width[by_two] = 0, mix.second_at
-        column[by_one], column[by_two] = one[by_one], two[by_two]
+        column = np.where(by_two, two, one)
+        start = np.where(by_two, 0, mix.second_at)
+        width = np.where(by_two, mix.second_at, mix.rest_at - mix.second_at)
+        rest = np.flatnonzero(point >= mix.rest_at)
+        found = np.searchsorted(mix.bounds, point[rest] - mix.rest_at, "right") - 1
+        column[rest], start[rest] = found, mix.bounds[found] + mix.rest_at
+        width[rest] = mix.bounds[found + 1] - mix.bounds[found]
         low += start.view(np.uint64) * unit
         span = width.view(np.uint64) * unit
         for at, _ in _settled(low, span):
@@ -212,38 +216,79 @@ class CachedTokenizer:
     """A byte-level tokenizer that remembers the ids of pieces it has met.
 
     Tokens never reach across a space that follows a character other than white
-    space, so the pieces between such places are encoded each by itself.
+    space, so texts are cut there and each distinct piece is encoded once.
     """
 
+    TOGETHER = 100  # new pieces encoded in one go
+
     def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.limit = limit
         self.blank = re.compile(r"\s ")
         self.border = re.compile(r"(?<=\S)(?= )")
+        self.opens = np.zeros(SYMBOLS, bool)  # ids whose token begins with a space
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
 
-    def pieces(self, text: str) -> list[str]:
+    def _cut(self, text: str) -> bytes:
+        """The text with its borders marked by a byte that UTF-8 never uses."""
         if self.blank.search(text) or text.startswith(" "):
-            return self.border.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
+            return b"\xff".join(piece.encode() for piece in self.border.split(text))
+        return text.encode().replace(b" ", b"\xff ")
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        texts = [p.decode() for p in pieces]
+        # Pieces of one space, at their start, can follow each other: the next token with a space opens the next piece.
+        joined = [t.startswith(" ") and t.count(" ") == 1 and not t[-1].isspace() for t in texts]
+        for chain in (True, False):
+            names = [p for p, j in zip(pieces, joined) if j == chain]
+            parts = [t for t, j in zip(texts, joined) if j == chain]
+            step = self.TOGETHER if chain else 1
+            groups = ["".join(parts[i : i + step]) for i in range(0, len(parts), step)]
+            found = [np.array(e.ids, "<u2") for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
+            if chain and found:
+                ids = np.concatenate(found)
+                at, data = (2 * np.append(np.flatnonzero(self.opens[ids]), len(ids))).tolist(), ids.tobytes()
+                self.known.update((p, data[a:b]) for p, a, b in zip(names, at[:-1], at[1:], strict=True))
+            else:
+                self.known.update((p, ids.tobytes()) for p, ids in zip(names, found))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
+        if not texts:
+            return []
         if len(self.known) > self.limit:
             self.known = {}
-        cut = [self.pieces(t) for t in texts]
-        new = list({p for pieces in cut for p in pieces} - self.known.keys())
+        cut = pc.split_pattern(pa.array(map(self._cut, texts), pa.large_binary()), b"\xff")
+        pieces = cut.flatten().dictionary_encode()
+        distinct, place = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        new = [p for p in distinct if p not in self.known]
         for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, "<u2").tobytes()) for p, e in zip(part, found))
-        get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, pieces)), "<u2").astype(np.int64) for pieces in cut]
+            self._learn(new[start : start + 20_000])
+        found = [self.known[p] for p in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
+        first, length = (np.cumsum(sizes) - sizes)[place], sizes[place]
+        ends = np.cumsum(length)
+        ids = np.frombuffer(b"".join(found), "<u2")[np.repeat(first - ends + length, length) + np.arange(ends[-1])]
+        last = np.cumsum(pc.list_value_length(cut).to_numpy()) - 1
+        return np.split(ids.astype(np.int64), ends[last[:-1]])
+
+
+def text_parts(batch: pd.DataFrame, characters: int = 4_000_000) -> Iterator[pd.DataFrame]:
+    """The rows of a batch in parts whose texts have about ``characters`` characters each."""
+    before = batch["text"].str.len().fillna(0).cumsum() // characters
+    for _, part in batch.groupby(before, sort=False):
+        yield part
+
+
+@functools.lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> CachedTokenizer:
+    """The tokenizer of a Python worker, which keeps its pieces from one task to the next."""
+    return CachedTokenizer(path)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
@@ -256,12 +301,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     """
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tool = CachedTokenizer(tokenizer)
+        tool = worker_tokenizer(tokenizer)
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
             for batch in batches:
-                for start in range(0, len(batch), 256):
-                    part = batch.iloc[start : start + 256]
+                for part in text_parts(batch):
                     texts = [t if isinstance(t, str) else "" for t in part["text"]]
                     for doc_id, ids in zip(part["doc_id"].tolist(), tool.encode(texts)):
                         yield doc_id, np.append(ids, end_id)
