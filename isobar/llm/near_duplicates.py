@@ -32,6 +32,8 @@ AGREEMENT = 0.55  # share of equal signature values at which candidates join a c
 REGION = 512  # neighbours of one region looked at together
 BLOCK = 512  # documents of one cluster compared together
 
+FILTER_BITS = 1 << 26  # a broadcast filter of 8 MB at most, whatever the number of documents
+
 GROUPS = "array<struct<kind: int, i: int, j: int>>"
 
 
@@ -169,6 +171,21 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return _joined((100 * common >= percent * union) | np.eye(n, dtype=bool))
 
 
+def likely_members(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    The ids are marked in a bit map of fixed size, so that a join with ``ids``
+    need not shuffle the texts of all documents.  The more ids there are, the
+    more other rows pass; none that belongs is ever lost.
+    """
+    place = f"pmod(xxhash64(doc_id), {FILTER_BITS})"
+    marked = (ids.selectExpr(f"{place} as place").groupBy(F.expr("place div 32768 as page"))
+              .agg(F.bitmap_construct_agg(F.expr("place % 32768")).alias("bits")))
+    byte = f"cast(conv(hex(substring(bits, cast({place} % 32768 div 8 as int) + 1, 1)), 16, 10) as int)"
+    return docs.join(F.broadcast(marked), F.expr(
+        f"{place} div 32768 = page and getbit({byte}, cast({place} % 8 as int)) = 1"), "left_semi")
+
+
 def _links_within(docs: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges that connect the linked documents of each group.
 
@@ -189,7 +206,7 @@ def _links_within(docs: DataFrame, placed: DataFrame, size: int, percent: int) -
         other = to != np.arange(len(to))
         return pd.DataFrame({"a": ids[to[other]], "b": ids[other]})
 
-    members = docs.join(placed, "doc_id").select("cluster", F.to_json("groups").alias("groups"), "doc_id", "text")
+    members = likely_members(docs, placed).join(placed, "doc_id").select("cluster", F.to_json("groups").alias("groups"), "doc_id", "text")
     return (members.mapInPandas(gather, "cluster long, groups string, doc_id long, shingles binary")
             .withColumn("group", F.explode(F.from_json("groups", GROUPS)))
             .select("cluster", "group.*", "doc_id", "shingles")

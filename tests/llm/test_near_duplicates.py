@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from isobar.llm.components import connected_components
-from isobar.llm.near_duplicates import document_groups, near_duplicate_groups
+from isobar.llm.near_duplicates import document_groups, likely_members, near_duplicate_groups
 from isobar.sources.tables import read_table
 
 from .rows import documents, odd_texts, prose, words
@@ -74,6 +74,13 @@ def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_filter_keeps_all_members_and_few_others(spark):
+    docs, ids = spark.range(-5000, 5000).toDF("doc_id"), spark.range(-5000, 5000, 7).toDF("doc_id")
+    kept = {r.doc_id for r in likely_members(docs, ids).collect()}
+    assert kept >= set(range(-5000, 5000, 7))
+    assert len(kept) < 1500
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 300)]
