@@ -70,6 +70,28 @@ def test_a_large_group_spans_several_blocks(spark):
     assert as_dict(near_duplicate_groups(documents(spark, texts), 2)) == grouped(texts, 2)
 
 
+def test_a_crowded_region_loses_no_link(spark):
+    # 5,000 texts share most words; only members of one family are alike enough to be linked.
+    n, length = 5000, 200
+    rng, place = np.random.default_rng(3), np.arange(length)
+    families = [np.where(rng.random(length) < 0.16, 1000 + f * length + place, place) for f in range(1000)]
+    texts = np.stack([np.where(rng.random(length) < 0.04, 10**7 + i * length + place, families[rng.integers(1000)])
+                      for i in range(n)])
+    # Every word has its own place, so the common words of two texts are the places where they agree.
+    common = [(texts == text).sum(1) for text in texts]
+    linked = [np.flatnonzero(100 * c >= 80 * (2 * length - c)) for c in common]
+    first = np.full(n, -1)
+    for i in range(n):
+        reached = [i] if first[i] < 0 else []
+        while reached:
+            at = reached.pop()
+            first[at] = i
+            reached += [j for j in linked[at] if first[j] < 0]
+    docs = documents(spark, [(i, " ".join(f"w{x}" for x in text)) for i, text in enumerate(texts)])
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, 1).collect()}
+    assert found == dict(enumerate(first.tolist()))
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
