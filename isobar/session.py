@@ -36,14 +36,16 @@ def build_session(app_name: str = "isobar", master: str | None = None, conf: dic
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session), a new temporary folder is
+    When the setting is absent in a local session, a new temporary folder is
     made the checkpoint directory, so checkpoints and intermediate tables have
-    a home.
+    a home.  On a cluster that is an error, as executors share no such folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
+        if not current and sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = current.rsplit("/", 1)[0] if current else tempfile.mkdtemp(prefix="isobar-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
