@@ -28,3 +28,17 @@ def open_file(path: str) -> BinaryIO:
     """The file at ``path``, open for reading from its start."""
     store, name = _located(path)
     return store.open_input_stream(name)
+
+
+def move_file(path: str, target: str) -> None:
+    """Give a complete file its final name; a name that exists already is an error.
+
+    A task that is run again finds the files that it moved before, and leaves them.
+    """
+    store, old = _located(path)
+    new = _located(target)[1]
+    source, taken = (info.type != fs.FileType.NotFound for info in store.get_file_info([old, new]))
+    if source and taken:
+        raise FileExistsError(f"could not move {path} to {target}")
+    if source or not taken:
+        store.move(old, new)

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from isobar.llm.archive_files import create_file, move_file
+from isobar.llm.documents import written
 from isobar.operators.ingest import clean_observations
 from isobar.operators.snapshots import latest_snapshot
 from isobar.schema import MEASUREMENTS, OBS_COLUMNS, RUN_DATE
 from isobar.session import scratch_path
 from isobar.sources import tables
-from isobar.sources.filesystem import hadoop_fs, list_files, move
+from isobar.sources.filesystem import hadoop_fs
 from isobar.sources.raw_files import scan_station_files
 from isobar.sources.snapshots import DEFAULT_SNAPSHOT_FILES, read_snapshots, write_snapshot
-from isobar.streaming.commit import MOVES_AT_ONCE, commit_batch, query_id, read_batches
+from isobar.streaming.commit import commit_batch, query_id, read_batches
 from isobar.streaming.feed import MAX_FILE_AGE
 
 
@@ -121,23 +125,31 @@ def write_station_files(lines: DataFrame, out_dir: str) -> str:
     task and become exactly one file, sorted by time inside the task.  The
     partition count is explicit (the session's shuffle partitions) so that
     adaptive execution does not merge small inputs into one task that would
-    then create every file in turn.  The files are written to a hidden folder
-    and then moved to their names; a name that exists already is an error.
+    then create every file in turn.  The tasks write the files to a hidden
+    folder and, once all are complete, move them to their names; a name that
+    exists already is an error.
     """
-    spark, out_dir = lines.sparkSession, out_dir.rstrip("/")
-    incoming = f"{out_dir}/_incoming-{uuid.uuid4().hex}"
-    (
-        lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name")
-        .sortWithinPartitions("file_name", "year", "month", "day", "hour")
-        .select("file_name", F.col("line").alias("value"))
-        .write.partitionBy("file_name")
-        .text(incoming)
-    )
-    hadoop_fs(spark, out_dir)[0].mkdirs(hadoop_fs(spark, out_dir)[1])
-    files = [f for f in list_files(spark, incoming) if f.startswith("file_name=") and "/part-" in f]
-    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
-        list(pool.map(lambda f: move(spark, f"{incoming}/{f}", f"{out_dir}/{f.split('/')[0].split('=', 1)[1]}"), files))
-    return out_dir
+    spark = lines.sparkSession
+    fs, folder = hadoop_fs(spark, out_dir.rstrip("/"))
+    fs.mkdirs(folder)
+    target = fs.makeQualified(folder).toString()
+    incoming = f"{target}/_incoming-{uuid.uuid4().hex}"
+
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, files = (part for batch in batches for part in batch.groupby("file_name", sort=False)), []
+        for name, same_name in itertools.groupby(parts, key=lambda part: part[0]):
+            path, out = create_file(incoming, ".txt")
+            with out:
+                for _, part in same_name:
+                    out.write("".join(part["line"] + "\n").encode())
+            files.append((path, name))
+        yield pd.DataFrame(files, columns=["path", "file_name"])
+
+    ordered = (lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name")
+               .sortWithinPartitions("file_name", "year", "month", "day", "hour").select("file_name", "line"))
+    files = written(ordered.mapInPandas(store, "path string, file_name string"), "station-file-list")
+    files.foreach(lambda file: move_file(file["path"], f"{target}/{file['file_name']}"))
+    return out_dir.rstrip("/")
 
 
 def export_station_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from isobar.functions.sky import sky_label, sky_label_spaced
 from isobar.functions.parsing import station_number
+from isobar.llm.archive_files import create_file, move_file
 from isobar.operators import reports
 from isobar.operators.ingest import parse_observations
+from isobar.plans import ingest
 from isobar.plans.ingest import isd_lines, write_station_files
 from isobar.schema import OBS_COLUMNS
+from isobar.sources import filesystem
 from isobar.streaming.commit import commit_batch, read_batches
 
 UNDERSCORE = ["None", "One_okta", "Two_okta", "three_okta", "foru_okta", "five_okta", "six_okta",
@@ -67,6 +70,36 @@ def test_export_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_export_work_on_the_driver_does_not_grow_with_the_files(spark, tmp_path, monkeypatch):
+    paths, real = [], filesystem.hadoop_fs
+    for module in (filesystem, ingest):
+        monkeypatch.setattr(module, "hadoop_fs", lambda session, path: paths.append(path) or real(session, path))
+    used = []
+    for n in (2, 30):
+        rows = spark.range(n).select(*[F.col("id").cast("int").alias(c) for c in OBS_COLUMNS])
+        write_station_files(isd_lines(rows), str(tmp_path / str(n)))
+        assert len([f for f in os.listdir(tmp_path / str(n)) if f[0] not in "._"]) == n
+        used.append(len(paths))
+    assert used[1] == 2 * used[0]
+
+
+def test_export_never_replaces_a_file(spark, tmp_path):
+    rows = spark.range(1).select(*[F.lit(1).alias(c) for c in OBS_COLUMNS])
+    (tmp_path / "000001-99999-1").write_text("kept")
+    with pytest.raises(Exception, match="could not move"):
+        write_station_files(isd_lines(rows), str(tmp_path))
+    assert (tmp_path / "000001-99999-1").read_text() == "kept"
+
+
+def test_moving_a_file_again_changes_nothing(tmp_path):
+    path, out = create_file(str(tmp_path), ".txt")
+    with out:
+        out.write(b"line\n")
+    for _ in range(2):
+        move_file(path, str(tmp_path / "name"))
+    assert [f.read_bytes() for f in tmp_path.iterdir()] == [b"line\n"]
+
+
 def test_commit_batch_is_exactly_once(spark, tmp_path):
     table = str(tmp_path / "t")
     for batch_id in (0, 1, 1, 2, 0):
