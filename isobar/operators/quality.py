@@ -80,19 +80,35 @@ def file_inventory(parsed_lines: DataFrame) -> DataFrame:
     )
 
 
+def by_station_hour(observations: DataFrame) -> DataFrame:
+    """``observations`` shuffled once so that all lines of a station-hour are in one task.
+
+    Groupings by the station-hour and more columns then need no further
+    shuffle.  The partition count is explicit (the session's shuffle
+    partitions): merged by their compressed size, these rows would fill a
+    task's memory.
+    """
+    partitions = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return observations.repartition(partitions, *HOUR_KEY)
+
+
 def duplicate_station_hours(parsed_lines: DataFrame) -> DataFrame:
     """Station-hours with more than one line: lines, distinct parsed tuples, distinct files.
 
-    Lines are first counted per (hour, parsed tuple, file), so repeats are gone
-    before the two exact distinct counts, which share one grouping.
+    Every line is counted under its reading and under its file, so the two
+    exact distinct counts are plain counts of groups.
     """
-    counted = parsed_lines.groupBy(*HOUR_KEY, *MEASUREMENTS, "file_path").agg(F.count(F.lit(1)).alias("c"))
+    reading, file = F.struct(*MEASUREMENTS), F.col("file_path")
+    entries = F.array(F.struct(reading.alias("reading"), F.lit(None).cast("string").alias("file")),
+                      F.struct(F.lit(None).cast(parsed_lines.select(reading).schema[0].dataType).alias("reading"), file.alias("file")))
+    counted = (by_station_hour(parsed_lines).select(*HOUR_KEY, F.inline(entries))
+               .groupBy(*HOUR_KEY, "reading", "file").agg(F.count(F.lit(1)).alias("c")))
     return (
         counted.groupBy(*HOUR_KEY)
         .agg(
-            F.sum("c").cast("long").alias("n_lines"),
-            F.count_distinct(F.struct(*MEASUREMENTS)).alias("n_distinct"),
-            F.count_distinct("file_path").alias("n_files"),
+            F.sum(F.when(F.col("reading").isNotNull(), F.col("c"))).cast("long").alias("n_lines"),
+            F.count("reading").alias("n_distinct"),
+            F.count("file").alias("n_files"),
         )
         .where(F.col("n_lines") > 1)
     )
@@ -174,7 +190,7 @@ def station_hour_cleaned(observations: DataFrame) -> DataFrame:
     them.  Lines are first counted per distinct reading, so repeats cost
     nothing in the medians.
     """
-    readings = observations.groupBy(*HOUR_KEY, *MEASUREMENTS).agg(F.count(F.lit(1)).alias("n"))
+    readings = by_station_hour(observations).groupBy(*HOUR_KEY, *MEASUREMENTS).agg(F.count(F.lit(1)).alias("n"))
     return readings.groupBy(*HOUR_KEY).agg(
         *[F.percentile(F.when(F.col(m) != MISSING, F.col(m)), F.lit(0.5), F.col("n")).alias(m) for m in MEASUREMENTS],
         F.sum("n").cast("long").alias("n_lines"),

@@ -17,6 +17,13 @@ def test_station_hours_parse_each_line_once(spark, sf001):
         assert plan_text(job(spark, sf001)).count("split(") == 1, job.__name__
 
 
+def test_station_hours_are_shuffled_once_into_a_set_number_of_tasks(spark, sf001):
+    for job in (archive.duplicate_station_hours, archive.station_hour_consensus, archive.station_hour_cleaned):
+        plan = plan_text(job(spark, sf001))
+        assert plan.count("Exchange hashpartitioning(stationNumber") == 1, job.__name__
+        assert "REPARTITION_BY_NUM" in plan.split("Exchange hashpartitioning(stationNumber")[1].splitlines()[0], job.__name__
+
+
 def test_validation_parses_each_line_once(spark, sf001):
     plan = plan_text(archive.validate_raw_lines(spark, sf001))
     assert plan.count("split(") == 2  # one for the archive, one for the feed
