@@ -10,7 +10,9 @@ from isobar.plans.models import next_day_temperature_forecast
 
 @pytest.fixture(scope="module")
 def cleaned(spark, data_root):
-    return station_hour_cleaned(spark, f"{data_root}/sf0.01").cache()
+    cleaned = station_hour_cleaned(spark, f"{data_root}/sf0.01").cache()
+    yield cleaned
+    cleaned.unpersist()
 
 
 def expected_pairs(cleaned):
