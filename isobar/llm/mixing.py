@@ -26,6 +26,7 @@ SLOT_WORDS = 20_000_000  # words of a hash range in a source that is larger
 SHARDS = 32  # output shards, at least
 SHARD_WORDS = 50_000_000  # words of a shard in a corpus that is larger
 TREE_SOURCES = 100  # sources whose quotas one tree splits
+BROADCAST_SLOTS = 10_000_000  # hash ranges, of all sources and size classes, whose shards are sent whole to every task
 
 
 def split_quotas(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
@@ -101,6 +102,28 @@ def _dealt(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
             .applyInPandas(deal, "_key string, _n int, shard int"))
 
 
+def _join_dealt(spots: DataFrame, dealt: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add ``copy`` and ``shard`` to the rows of ``spots`` whose block is in ``dealt``, once for every draw.
+
+    The shards of a size class of a source become one array with a place for
+    each hash range, so their size doesn't follow the number of documents.  Such
+    arrays are broadcast, and whole texts stay where they are.  Only where
+    sources are so many that the arrays get too large are rows shuffled instead.
+    """
+    lists = dealt.select("_key", "_class", "copy").distinct().join(slots, "_key")
+    if (lists.agg(F.sum("_slots")).first()[0] or 0) > BROADCAST_SLOTS:
+        return spots.join(dealt, ["_key", "_class", "_slot"])
+
+    def by_slot(rows: pd.DataFrame) -> pd.DataFrame:
+        shards = np.full(int(rows["_slot"].max()) + 1, -1, np.int32)
+        shards[rows["_slot"]] = rows["shard"]
+        return rows[["_key", "_class", "copy"]].head(1).assign(_shards=[shards])
+
+    arrays = dealt.groupBy("_key", "_class", "copy").applyInPandas(by_slot, "_key string, _class int, copy int, _shards array<int>")
+    return (spots.join(F.broadcast(arrays), ["_key", "_class"])
+            .withColumn("shard", F.get("_shards", "_slot")).where("shard >= 0").drop("_shards"))
+
+
 def mix_sources(docs: DataFrame, targets: DataFrame, shards: int | None = None, seed: int = 7) -> DataFrame:
     """The mixed corpus: rows of ``docs`` repeated or left out so that each source meets its target.
 
@@ -139,7 +162,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame, shards: int | None = None,
     # Rows of dealt blocks compress so well that Spark takes them for a small table; they are not.
     dealt = _dealt(quotas, shards, seed).hint("merge")
     drawn = blocks.withColumn("_n", F.row_number().over(permuted)).join(dealt, ["_key", "_n"]).drop("_n")
-    return spots.join(written(drawn, "dealt-blocks"), ["_key", "_class", "_slot"]).select(
+    return _join_dealt(spots, written(drawn, "dealt-blocks"), plan.select("_key", "_slots")).select(
         "_row.*", "copy", "shard", F.xxhash64(F.lit(seed + 2), "_row.doc_id", "copy").alias("place"))
 
 

@@ -89,6 +89,22 @@ def test_shards_grow_with_the_corpus(spark, monkeypatch):
     assert {r.shard for r in mix_sources(docs, source_targets(docs)).select("shard").distinct().collect()} == set(range(150))
 
 
+def test_whole_texts_are_shuffled_once(spark, monkeypatch):
+    docs = with_sizes(documents(spark, [(i, " ".join(prose(i, 5 + i % 60))) for i in range(400)], "a").union(
+        documents(spark, [(i, " ".join(prose(i, 30))) for i in range(400, 500)], None)))
+    targets = source_targets(docs)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        mixed = shuffled_shards(mix_sources(docs, targets))
+        assert "SortMergeJoin" not in mixed._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(str, mixed.collect()))
+        monkeypatch.setattr(mixing, "BROADCAST_SLOTS", 0)
+        assert rows and rows == sorted(map(str, shuffled_shards(mix_sources(docs, targets)).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_empty_table(spark):
     sized = with_sizes(documents(spark, []))
     assert mix_sources(sized, source_targets(sized)).count() == 0
