@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-The merge ranks are a literal lookup table.  A word starts as an array of byte
+The merge ranks are a literal lookup table.  A word starts as a string of byte
 tokens, and a fold merges the adjacent pair of the lowest rank until none is left.
-Frequent words are folded once and kept in a literal dictionary; all others are
-folded where they stand.  Decoding looks up each id's bytes and concatenates them.
+Decoding looks up each id's bytes and concatenates them.  Frequent words are folded
+and decoded once and kept in a literal dictionary; all others are where they stand.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from isobar.sources.tables import read_table
 # numbers or other characters with one space before them, then white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
                  r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
-NO_RANK = 1 << 30
-PLACES = (1540483477, 461845907)  # two multipliers: a pair's two places in the table
+NO_RANK = "\U0010ffff"  # follows all ranks
+ROOM = 5  # places in the table of pairs for each pair
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -57,73 +57,93 @@ def two_place_slots(first: np.ndarray, second: np.ndarray, size: int) -> np.ndar
 
 
 def with_literals(df: DataFrame, arrays: dict[str, np.ndarray | pa.Array | list[str]], name: str,
-                  use: Callable[[Column], Column]) -> DataFrame:
-    """Add the column ``name``, computed by ``use`` from a struct of literal arrays.
+                  use: Callable[[dict[str, Column]], Column]) -> DataFrame:
+    """Add the column ``name``, computed by ``use`` from literal arrays.
 
     The arrays come from a scalar subquery of a single row, so plans need not
     spell out their values.  They are named once only: Catalyst then puts them
     straight into the expression, and no row ever carries them.
     """
+    def each(row: Column, names: list[str], known: dict[str, Column]) -> Column:
+        if not names:
+            return use(known)
+        return let(row[names[0]], lambda array: each(row, names[1:], known | {names[0]: array}))
+
     row = df.sparkSession.createDataFrame(pa.table(
         {k: pa.ListArray.from_arrays([0, len(v)], pa.array(v)) for k, v in arrays.items()}))
     return (df.withColumn("_literals", row.select(F.struct(*arrays)).scalar())
-            .withColumn(name, let(F.col("_literals"), use)).drop("_literals"))
+            .withColumn(name, let(F.col("_literals"), lambda row: each(row, list(arrays), {}))).drop("_literals"))
 
 
 class PairRanks:
-    """The rank of a pair of ids, from a literal table with two places for each pair."""
-
-    def __init__(self, pairs: list[tuple[int, int, int]]):
-        left, right, rank = np.array(pairs or [(0, 0, 0)], np.int64).T
-        keys, self.bits, slots = left << 16 | right, int(2 * len(left)).bit_length(), None
-        while slots is None:
-            slots = two_place_slots(*((keys * m >> 20) & ((1 << self.bits) - 1) for m in PLACES), 1 << self.bits)
-            self.bits += slots is None
-        self.table = np.where(slots >= 0, (keys << 17 | rank)[slots], -1)
+    """The rank of a pair of ids, all as characters, from one literal table in which every left id has its own offset.
 
-    def rank(self, table: Column, left: Column, right: Column) -> Column:
-        def looked_up(key: Column) -> Column:
-            def found(place: int, other: Column) -> Column:
-                at = F.shiftright(key * place, 20).bitwiseAND(F.lit((1 << self.bits) - 1)).cast("int")
-                return let(F.get(table, at), lambda entry: F.when(
-                    F.shiftright(entry, 17) == key, entry.bitwiseAND(F.lit((1 << 17) - 1))).otherwise(other))
+    The entry of a pair is at the offset of its left id plus its right id.
+    Offsets are such that no two pairs meet, and each entry names its left id.
+    """
 
-            return found(PLACES[0], found(PLACES[1], F.lit(NO_RANK).cast("long")))
+    def __init__(self, pairs: list[tuple[int, int, int]]):
+        left, right, rank = np.array(sorted(pairs), np.int64).reshape(-1, 3).T
+        lefts, start, count = np.unique(left, return_index=True, return_counts=True)
+        room = ROOM * len(left) + 1
+        used = np.zeros(room + int(right.max(initial=0)), bool)
+        offsets = np.full(int(left.max(initial=0)) + 1, -(1 << 30), np.int32)
+        rng = np.random.default_rng(1)
+        for i in np.argsort(-count, kind="stable"):  # those with many pairs first, while there is room
+            own = right[start[i] : start[i] + count[i]]
+            for _ in range(2000):
+                at = int(rng.integers(room))
+                if not used[own + at].any():
+                    break
+            else:
+                at = len(used)
+                used = np.append(used, np.zeros(own[-1] + 1, bool))
+            used[own + at] = True
+            offsets[lefts[i]] = at
+        places = offsets[left] + right
+        owners, ranks = np.full(len(used), -1, np.int32), np.full(len(used), "", "U1")
+        owners[places], ranks[places] = left, [chr(r) for r in rank]
+        self.arrays = {"offsets": offsets, "owners": owners, "ranks": ranks.tolist()}
 
-        return let(F.shiftleft(left, 16).bitwiseOR(right), looked_up)
+    @staticmethod
+    def rank(known: dict[str, Column], left: Column, right: Column) -> Column:
+        place = F.get(known["offsets"], F.ascii(left)) + F.ascii(right)
+        return F.when(F.get(known["owners"], place) == F.ascii(left), F.get(known["ranks"], place)).otherwise(F.lit(NO_RANK))
 
 
 def let(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` evaluated once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    """``use(value)``, with ``value`` evaluated once.
+
+    It is the last step of an empty fold, as results of ``transform`` would be copied.
+    """
+    return F.aggregate(F.array().cast("array<int>"), value, lambda kept, _: kept, use)
 
 
 def fold_word(word: Column, byte_ids: Column, rank: Callable[[Column, Column], Column]) -> Column:
     """The ids of one word: its bytes, merged pair by pair in the order of ``rank``.
 
     The fold carries the ranks of all neighbours, so a merge looks up only the
-    two new ones.
+    two new ones.  Ids and ranks are strings with a character for each, which
+    Spark cuts and joins faster than arrays.  A pair's rank is its merged id.
     """
     letters = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
-    no_ranks = F.array().cast("array<long>")
 
     def started(ids: Column) -> Column:
         pairs = F.when(F.size(ids) > 1, F.zip_with(F.slice(ids, F.lit(1), F.size(ids) - 1),
                                                    F.slice(ids, F.lit(2), F.size(ids) - 1), rank))
-        return F.struct(ids.alias("ids"), F.coalesce(pairs, no_ranks).alias("pairs"))
+        return F.struct(F.array_join(ids, "").alias("ids"), F.coalesce(F.array_join(pairs, ""), F.lit("")).alias("pairs"))
 
     def merge(state: Column, low: Column, at: Column) -> Column:
-        ids, pairs, n = state["ids"], state["pairs"], F.size(state["ids"])
-        before = F.when(at > 1, F.array(rank(F.get(ids, at - 2), low))).otherwise(no_ranks)
-        after = F.when(at + 1 < n, F.array(rank(low, F.get(ids, at + 1)))).otherwise(no_ranks)
+        ids, pairs = state["ids"], state["pairs"]
+        before = F.when(at > 1, rank(F.substring(ids, at - 1, F.lit(1)), low)).otherwise("")
+        after = F.when(at < F.length(pairs), rank(low, F.substring(ids, at + 2, F.lit(1)))).otherwise("")
         return F.struct(
-            F.concat(F.slice(ids, F.lit(1), at - 1), F.array(low), F.slice(ids, at + 2, n)).alias("ids"),
-            F.concat(F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after,
-                     F.slice(pairs, at + 2, n)).alias("pairs"))
+            F.concat(F.substring(ids, F.lit(1), at - 1), low, F.substring(ids, at + 2, F.length(ids))).alias("ids"),
+            F.concat(F.substring(pairs, F.lit(1), at - 2), before, after, F.substring(pairs, at + 2, F.length(pairs))).alias("pairs"))
 
     def step(state: Column, _: Column) -> Column:
-        return let(F.array_min(state["pairs"]), lambda low: F.when(low < NO_RANK, let(
-            F.array_position(state["pairs"], low).cast("int"), lambda at: merge(state, low, at))).otherwise(state))
+        return let(F.array_min(F.split(state["pairs"], "")), lambda low: F.when((low != "") & (low != NO_RANK), let(
+            F.instr(state["pairs"], low), lambda at: merge(state, low, at))).otherwise(state))
 
     start = let(F.transform(letters, lambda c: F.get(byte_ids, F.ascii(c))), started)
     return F.aggregate(letters, start, step, lambda s: s["ids"])
@@ -140,18 +160,20 @@ class BytePairs:
         tokens = read_ranks(path)
         by_id = {i: t for t, i in tokens.items()}
         ids = range(max(by_id) + 1)
-        self.ranks = PairRanks(merge_pairs(tokens))
-        self.arrays = {"pairs": self.ranks.table, "bytes": np.array([tokens[bytes([b])] for b in range(256)], np.int64),
-                       "letters": [chr(i) for i in ids], "pieces": [by_id.get(i, b"").hex() for i in ids]}
+        self.arrays = PairRanks(merge_pairs(tokens)).arrays | {
+            "bytes": [chr(tokens[bytes([b])]) for b in range(256)], "pieces": [by_id.get(i, b"").hex() for i in ids]}
         self.word_bits: int | None = None
 
-    def fold(self, word: Column, known: Column) -> Column:
-        """The ids of a word as characters; ``known`` holds the literal arrays."""
-        ids = fold_word(word, known["bytes"], lambda left, right: self.ranks.rank(known["pairs"], left, right))
-        return F.array_join(F.transform(ids, lambda i: F.get(known["letters"], i.cast("int"))), "")
+    def fold(self, word: Column, known: dict[str, Column]) -> Column:
+        """The ids of a word as characters, and the bytes that they stand for; ``known`` holds the literal arrays."""
+        def decode(ids: Column) -> Column:
+            return F.unhex(F.array_join(F.transform(F.split(ids, ""), lambda i: F.get(known["pieces"], F.ascii(i))), ""))
+
+        return let(fold_word(word, known["bytes"], lambda left, right: PairRanks.rank(known, left, right)), lambda ids: F.struct(
+            ids.alias("ids"), decode(ids).cast("string").alias("decoded")))
 
     def learn_words(self, docs: DataFrame, max_docs: int = 20_000, max_words: int = 200_000) -> None:
-        """Fold the ``max_words`` most frequent distinct words once, for all texts.
+        """Fold and decode the ``max_words`` most frequent distinct words once, for all texts.
 
         They are counted in ``max_docs`` documents, in the order of a hash of
         their ids.  This saves work and never changes a result.
@@ -160,9 +182,10 @@ class BytePairs:
         counts = (docs.join(F.broadcast(ids), "doc_id").select(F.explode(text_words(F.col("text"))).alias("word"))
                   .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(max_words))
         spread = counts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
+        code, low = F.xxhash64("word"), F.lit((1 << 30) - 1)
         # The words stay in Arrow columns: as Python objects they would take many times the memory.
-        rows = with_literals(spread.select("word", *self._places("word")), self.arrays, "ids",
-                             lambda known: self.fold(F.col("word"), known)).toArrow()
+        rows = with_literals(spread.select("word", code.bitwiseAND(low).alias("a"), F.shiftrightunsigned(code, 34).alias("b")), self.arrays,
+                             "coded", lambda known: self.fold(F.col("word"), known)).select("word", "coded.*", "a", "b").toArrow()
         if not rows.num_rows:
             return
         first, second = (rows[k].to_numpy() for k in ("a", "b"))
@@ -171,33 +194,26 @@ class BytePairs:
             slots = two_place_slots(first % (1 << bits), second % (1 << bits), 1 << bits)
             bits += slots is None
         self.word_bits = bits
-        at = pa.array(slots, mask=slots < 0)
-        self.arrays |= {k: rows[k].combine_chunks().take(at).fill_null("") for k in ("word", "ids")}
-
-    @staticmethod
-    def _places(word: str | Column) -> list[Column]:
-        code = F.xxhash64(word)
-        return [code.bitwiseAND(F.lit((1 << 30) - 1)).alias("a"), F.shiftrightunsigned(code, 34).alias("b")]
+        entries = rows.select(["word", "ids", "decoded"]).to_struct_array()
+        self.arrays["words"] = pa.chunked_array(entries).combine_chunks().take(pa.array(slots, mask=slots < 0))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Add ``_coded``: the ids of ``text`` as characters, and the bytes that they stand for."""
-        def word_ids(word: Column, known: Column) -> Column:
+        def coded(words: Column, known: dict[str, Column]) -> Column:
             if self.word_bits is None:
-                return self.fold(word, known)
+                return F.transform(words, lambda word: self.fold(word, known))
             low = F.lit((1 << self.word_bits) - 1)
-            return let(F.xxhash64(word), lambda code: let(code.bitwiseAND(low).cast("int"), lambda a: F.when(
-                F.get(known["word"], a) == word, F.get(known["ids"], a)).otherwise(
-                    let(F.shiftrightunsigned(code, 34).bitwiseAND(low).cast("int"), lambda b: F.when(
-                        F.get(known["word"], b) == word, F.get(known["ids"], b)).otherwise(self.fold(word, known))))))
 
-        def decode(ids: Column, known: Column) -> Column:
-            letters = F.when(F.length(ids) > 0, F.split(ids, "")).otherwise(F.array().cast("array<string>"))
-            return F.unhex(F.array_join(F.transform(letters, lambda c: F.get(known["pieces"], F.ascii(c))), ""))
+            def found(code: Column, word: Column, other: Callable[[], Column]) -> Column:
+                return let(F.get(known["words"], code.bitwiseAND(low).cast("int")), lambda entry: F.when(
+                    entry["word"] == word, F.struct(entry["ids"].alias("ids"), entry["decoded"].alias("decoded"))).otherwise(other()))
+
+            return F.transform(words, lambda word: found(F.xxhash64(word), word, lambda: found(
+                F.shiftrightunsigned(F.xxhash64(word), 34), word, lambda: self.fold(word, known))))
 
         words = text_words(F.coalesce("text", F.lit("")))
-        return with_literals(docs, self.arrays, "_coded", lambda known: let(
-            F.array_join(F.transform(words, lambda word: word_ids(word, known)), ""),
-            lambda ids: F.struct(ids.alias("ids"), decode(ids, known).alias("decoded"))))
+        return with_literals(docs, self.arrays, "_coded", lambda known: let(coded(words, known), lambda parts: F.struct(
+            F.array_join(parts["ids"], "").alias("ids"), F.array_join(parts["decoded"], "").cast("binary").alias("decoded"))))
 
 
 def text_words(text: Column) -> Column:

@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 import tiktoken
 
-from isobar.llm.byte_pairs import encode_texts, encoded_documents, read_ranks
+from isobar.llm.byte_pairs import PairRanks, encode_texts, encoded_documents, merge_pairs, read_ranks
 from isobar.sources.tables import read_table
 
 from .rows import documents, odd_texts
@@ -51,5 +51,15 @@ def test_odd_rows(spark, ranks, encoding):
     assert "_other" in encoded.columns
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_every_pair_has_a_place_of_its_own(ranks, crowded):
+    pairs = [(a, b, 1000 + a) for a in range(300) for b in range(0, 720, 2)] if crowded else merge_pairs(read_ranks(ranks))
+    table = PairRanks(pairs).arrays
+    places = {int(table["offsets"][a]) + b: (a, rank) for a, b, rank in pairs}
+    assert len(places) == len(pairs)
+    assert all(table["owners"][i] == a and table["ranks"][i] == chr(rank) for i, (a, rank) in places.items())
+    assert (table["owners"] >= 0).sum() == len(pairs)  # other pairs find no entry
+
+
 def test_empty_table(spark, ranks):
     assert encode_texts(documents(spark, []), ranks).count() == 0
