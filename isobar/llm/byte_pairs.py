@@ -14,9 +14,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobar.llm.archive_files import create_file
+from isobar.session import scratch_path
 from isobar.sources.tables import read_table
 
 # How texts are split before merging: contractions, then runs of letters,
@@ -62,15 +65,19 @@ def with_literals(df: DataFrame, arrays: dict[str, np.ndarray | pa.Array | list[
 
     The arrays come from a scalar subquery of a single row, so plans need not
     spell out their values.  They are named once only: Catalyst then puts them
-    straight into the expression, and no row ever carries them.
+    straight into the expression, and no row ever carries them.  The row comes
+    from a file, as plans over local rows keep several copies of them on the driver.
     """
     def each(row: Column, names: list[str], known: dict[str, Column]) -> Column:
         if not names:
             return use(known)
         return let(row[names[0]], lambda array: each(row, names[1:], known | {names[0]: array}))
 
-    row = df.sparkSession.createDataFrame(pa.table(
-        {k: pa.ListArray.from_arrays([0, len(v)], pa.array(v)) for k, v in arrays.items()}))
+    path, out = create_file(scratch_path(df.sparkSession, "literals"), ".parquet")
+    with out:
+        pq.write_table(pa.table({k: pa.ListArray.from_arrays([0, len(v)], pa.array(v)) for k, v in arrays.items()}),
+                       out, use_dictionary=False)
+    row = df.sparkSession.read.parquet(path)
     return (df.withColumn("_literals", row.select(F.struct(*arrays)).scalar())
             .withColumn(name, let(F.col("_literals"), lambda row: each(row, list(arrays), {}))).drop("_literals"))
 
@@ -103,7 +110,7 @@ class PairRanks:
         places = offsets[left] + right
         owners, ranks = np.full(len(used), -1, np.int32), np.full(len(used), "", "U1")
         owners[places], ranks[places] = left, [chr(r) for r in rank]
-        self.arrays = {"offsets": offsets, "owners": owners, "ranks": ranks.tolist()}
+        self.arrays = {"offsets": offsets, "owners": owners, "ranks": ranks}
 
     @staticmethod
     def rank(known: dict[str, Column], left: Column, right: Column) -> Column:

@@ -2,10 +2,12 @@ import os
 import struct
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from isobar.llm.byte_pairs import PairRanks, encode_texts, encoded_documents, merge_pairs, read_ranks
+from isobar.llm.byte_pairs import PairRanks, encode_texts, encoded_documents, merge_pairs, read_ranks, with_literals
 from isobar.sources.tables import read_table
 
 from .rows import documents, odd_texts
@@ -63,3 +65,10 @@ def test_every_pair_has_a_place_of_its_own(ranks, crowded):
 
 def test_empty_table(spark, ranks):
     assert encode_texts(documents(spark, []), ranks).count() == 0
+
+
+def test_plans_hold_no_local_copies_of_literals(spark):
+    df = with_literals(spark.range(2), {"squares": np.arange(5, 9) ** 2}, "square",
+                       lambda known: F.get(known["squares"], F.col("id").cast("int")))
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [(0, 25), (1, 36)]
+    assert "Local" not in df._jdf.queryExecution().toString()
