@@ -265,11 +265,13 @@ class CachedTokenizer:
             self.known = {}
         cut = pc.split_pattern(pa.array(map(self._cut, texts), pa.large_binary()), b"\xff")
         pieces = cut.flatten().dictionary_encode()
-        distinct, place = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
-        new = [p for p in distinct if p not in self.known]
+        distinct, place = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+        found = list(map(self.known.get, distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
         for start in range(0, len(new), 20_000):
-            self._learn(new[start : start + 20_000])
-        found = [self.known[p] for p in distinct]
+            self._learn([distinct[i] for i in new[start : start + 20_000]])
+        for i in new:
+            found[i] = self.known[distinct[i]]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
         first, length = (np.cumsum(sizes) - sizes)[place], sizes[place]
         ends = np.cumsum(length)
