@@ -10,11 +10,13 @@ are coded side by side, which lets NumPy work on a whole column at a time.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -31,13 +33,18 @@ from isobar.session import scratch_path
 from isobar.sources.tables import read_table
 
 MAGIC = b"IDS1"
-BLOCK_IDS = 1 << 18
+BLOCK_IDS = 1 << 20
 LANE = 128  # ids of a lane
 SYMBOLS = 1 << 16
 SCALE = 1 << 22  # the coder's probabilities are multiples of 1 / SCALE
 SCALE_BITS = np.uint64(22)
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 U16, U48 = np.uint64(16), np.uint64(48)
+# The characters that byte-level vocabularies write for the 256 bytes: printable ones as they are, others from U+0100 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = "".join(chr(b if b in PRINTABLE else 256 + sum(x not in PRINTABLE for x in range(b))) for b in range(256))
+# Words of Latin or Cyrillic letters, which byte-level tokenizers never split before merging.
+PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u048a-\u052f]+$"
 
 
 class _Mixture:
@@ -152,9 +159,12 @@ def decode_block(data: bytes, n: int) -> np.ndarray:
         start = np.where(by_two, 0, mix.second_at)
         width = np.where(by_two, mix.second_at, mix.rest_at - mix.second_at)
         rest = np.flatnonzero(point >= mix.rest_at)
-        found = np.searchsorted(mix.bounds, point[rest] - mix.rest_at, "right") - 1
-        column[rest], start[rest] = found, mix.bounds[found] + mix.rest_at
-        width[rest] = mix.bounds[found + 1] - mix.bounds[found]
+        # A search for sorted points is much faster; each carries its lane in its lower half.
+        ordered = np.sort(((point[rest] - mix.rest_at) << 32) | rest)
+        rest = ordered & 0xFFFFFFFF
+        found = np.searchsorted(mix.bounds, ordered >> 32, "right") - 1
+        first = mix.bounds[found]
+        column[rest], start[rest], width[rest] = found, first + mix.rest_at, mix.bounds[found + 1] - first
         low += start.view(np.uint64) * unit
         span = width.view(np.uint64) * unit
         for at, _ in _settled(low, span):
@@ -205,7 +215,10 @@ def read_blocks(stream: BinaryIO) -> Iterator[tuple[int, np.ndarray]]:
     while head := stream.read(16):
         n_names, n, size, checksum = struct.unpack("<IIII", head)
         table, body = stream.read(12 * n_names), stream.read(size)
-        ids = decode_block(body, n) if n else np.zeros(0, np.int64)
+        try:
+            ids = decode_block(body, n) if n else np.zeros(0, np.int64)
+        except IndexError as error:  # damaged data can lead past its end
+            raise ValueError("a block is damaged") from error
         if zlib.crc32(table + ids.astype("<u4").tobytes()) != checksum:
             raise ValueError("a block does not match its checksum")
         sizes = np.frombuffer(table, "<u4", offset=8 * n_names).astype(np.int64)
@@ -216,23 +229,31 @@ class CachedTokenizer:
     """A byte-level tokenizer that remembers the ids of pieces it has met.
 
     Tokens never reach across a space that follows a character other than white
-    space, so texts are cut there and each distinct piece is encoded once.
+    space, so texts are cut there and each distinct piece is encoded once.  When
+    ``limit`` pieces are known, those not met again are forgotten step by step.
     """
 
     TOGETHER = 100  # new pieces encoded in one go
 
-    def __init__(self, path: str, limit: int = 1_000_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, limit: int = 500_000):
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.limit = limit
         self.blank = re.compile(r"\s ")
         self.border = re.compile(r"(?<=\S)(?= )")
         self.opens = np.zeros(SYMBOLS, bool)  # ids whose token begins with a space
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+        split = self.tokenizer.pre_tokenizer
+        self.model = self.tokenizer.model
+        # Whether a plain word can go straight to the model, as nothing before the model changes or splits it.
+        self.direct = (isinstance(self.model, models.BPE) and self.tokenizer.normalizer is None
+                       and isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
+                       and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values()))
 
     def _cut(self, text: str) -> bytes:
         """The text with its borders marked by a byte that UTF-8 never uses."""
@@ -240,7 +261,22 @@ class CachedTokenizer:
             return b"\xff".join(piece.encode() for piece in self.border.split(text))
         return text.encode().replace(b" ", b"\xff ")
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: pa.Array) -> None:
+        if self.direct:
+            plain = pc.match_substring_regex(pieces.cast(pa.large_string()), PLAIN_WORD)
+            self._learn_words(pieces.filter(plain).to_pylist())
+            pieces = pieces.filter(pc.invert(plain))
+        names = pieces.to_pylist()
+        for start in range(0, len(names), 20_000):
+            self._learn_mixed(names[start : start + 20_000])
+
+    def _learn_words(self, words: list[bytes]) -> None:
+        spelled = codecs.charmap_decode(b"\n".join(words), "strict", BYTE_LETTERS)[0].split(BYTE_LETTERS[10])
+        merge = self.model.tokenize
+        self.known.update((word, array("H", [token.id for token in merge(letters)]).tobytes())
+                          for word, letters in zip(words, spelled))
+
+    def _learn_mixed(self, pieces: list[bytes]) -> None:
         texts = [p.decode() for p in pieces]
         # Pieces of one space, at their start, can follow each other: the next token with a space opens the next piece.
         joined = [t.startswith(" ") and t.count(" ") == 1 and not t[-1].isspace() for t in texts]
@@ -249,7 +285,7 @@ class CachedTokenizer:
             parts = [t for t, j in zip(texts, joined) if j == chain]
             step = self.TOGETHER if chain else 1
             groups = ["".join(parts[i : i + step]) for i in range(0, len(parts), step)]
-            found = [np.array(e.ids, "<u2") for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
+            found = [np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
             if chain and found:
                 ids = np.concatenate(found)
                 at, data = (2 * np.append(np.flatnonzero(self.opens[ids]), len(ids))).tolist(), ids.tobytes()
@@ -262,20 +298,24 @@ class CachedTokenizer:
         if not texts:
             return []
         if len(self.known) > self.limit:
-            self.known = {}
+            self.known, self.older = {}, self.known
         cut = pc.split_pattern(pa.array(map(self._cut, texts), pa.large_binary()), b"\xff")
         pieces = cut.flatten().dictionary_encode()
         distinct, place = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
         found = list(map(self.known.get, distinct))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), 20_000):
-            self._learn([distinct[i] for i in new[start : start + 20_000]])
+        new = []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            if (ids := self.older.get(distinct[i])) is None:
+                new.append(i)
+            else:
+                found[i] = self.known[distinct[i]] = ids
+        self._learn(pieces.dictionary.take(pa.array(new, pa.int64())))
         for i in new:
             found[i] = self.known[distinct[i]]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
         first, length = (np.cumsum(sizes) - sizes)[place], sizes[place]
         ends = np.cumsum(length)
-        ids = np.frombuffer(b"".join(found), "<u2")[np.repeat(first - ends + length, length) + np.arange(ends[-1])]
+        ids = np.frombuffer(b"".join(found), np.uint16)[np.repeat(first - ends + length, length) + np.arange(ends[-1])]
         last = np.cumsum(pc.list_value_length(cut).to_numpy()) - 1
         return np.split(ids.astype(np.int64), ends[last[:-1]])
 

@@ -89,3 +89,21 @@ def test_cached_pieces_encode_like_whole_texts(model):
     plain.encode_special_tokens = True
     texts = ["a  b", " a b ", "a\n b", "  x y　 z", "don't 's  ok", "", " ", "a ́b", "x\x1c y\x85 z"]
     assert [x.tolist() for x in tool.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_plain_words_encode_like_whole_texts(model):
+    tool, plain = CachedTokenizer(model), Tokenizer.from_file(model)
+    letters = [chr(i) for i in range(0x41, 0x530) if chr(i).isalpha()]
+    text = " ".join("".join(letters[i : i + 5]) for i in range(len(letters))) + " naïveté Straße, Москва don't the2nd"
+    assert tool.direct
+    assert tool.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_pieces_in_use_are_not_forgotten(model, monkeypatch):
+    tool, learned = CachedTokenizer(model, limit=3), []
+    learn = tool._learn
+    monkeypatch.setattr(tool, "_learn", lambda pieces: (learned.extend(map(str, pieces)), learn(pieces)))
+    for i in range(20):
+        tool.encode([f"often word{i} other{i}, more{i}"])
+    assert len(learned) == len(set(learned)) == 61
+    assert len(tool.known) + len(tool.older) < 12
