@@ -114,8 +114,8 @@ class PairRanks:
 
     @staticmethod
     def rank(known: dict[str, Column], left: Column, right: Column) -> Column:
-        place = F.get(known["offsets"], F.ascii(left)) + F.ascii(right)
-        return F.when(F.get(known["owners"], place) == F.ascii(left), F.get(known["ranks"], place)).otherwise(F.lit(NO_RANK))
+        return let(F.ascii(left), lambda owner: let(F.get(known["offsets"], owner) + F.ascii(right), lambda place: F.when(
+            F.get(known["owners"], place) == owner, F.get(known["ranks"], place)).otherwise(F.lit(NO_RANK))))
 
 
 def let(value: Column, use) -> Column:
@@ -132,7 +132,9 @@ def fold_word(word: Column, byte_ids: Column, rank: Callable[[Column, Column], C
     The fold carries the ranks of all neighbours, so a merge looks up only the
     two new ones.  Ids and ranks are strings with a character for each, which
     Spark cuts and joins faster than arrays.  A pair's rank is its merged id.
+    Once no pair can merge, the pairs are dropped and the steps left do nothing.
     """
+    rest = F.lit((1 << 31) - 1)
     letters = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
 
     def started(ids: Column) -> Column:
@@ -145,12 +147,13 @@ def fold_word(word: Column, byte_ids: Column, rank: Callable[[Column, Column], C
         before = F.when(at > 1, rank(F.substring(ids, at - 1, F.lit(1)), low)).otherwise("")
         after = F.when(at < F.length(pairs), rank(low, F.substring(ids, at + 2, F.lit(1)))).otherwise("")
         return F.struct(
-            F.concat(F.substring(ids, F.lit(1), at - 1), low, F.substring(ids, at + 2, F.length(ids))).alias("ids"),
-            F.concat(F.substring(pairs, F.lit(1), at - 2), before, after, F.substring(pairs, at + 2, F.length(pairs))).alias("pairs"))
+            F.concat(F.substring(ids, F.lit(1), at - 1), low, F.substring(ids, at + 2, rest)).alias("ids"),
+            F.concat(F.substring(pairs, F.lit(1), at - 2), before, after, F.substring(pairs, at + 2, rest)).alias("pairs"))
 
     def step(state: Column, _: Column) -> Column:
-        return let(F.array_min(F.split(state["pairs"], "")), lambda low: F.when((low != "") & (low != NO_RANK), let(
-            F.instr(state["pairs"], low), lambda at: merge(state, low, at))).otherwise(state))
+        return F.when(state["pairs"] == "", state).otherwise(let(F.array_min(F.split(state["pairs"], "")), lambda low: F.when(
+            low == NO_RANK, F.struct(state["ids"].alias("ids"), F.lit("").alias("pairs"))).otherwise(let(
+                F.instr(state["pairs"], low), lambda at: merge(state, low, at)))))
 
     start = let(F.transform(letters, lambda c: F.get(byte_ids, F.ascii(c))), started)
     return F.aggregate(letters, start, step, lambda s: s["ids"])

@@ -72,3 +72,9 @@ def test_plans_hold_no_local_copies_of_literals(spark):
                        lambda known: F.get(known["squares"], F.col("id").cast("int")))
     assert [tuple(r) for r in df.orderBy("id").collect()] == [(0, 25), (1, 36)]
     assert "Local" not in df._jdf.queryExecution().toString()
+
+
+def test_a_pair_is_looked_up_once_for_its_rank():
+    known = {name: F.col(name) for name in ("offsets", "owners", "ranks")}
+    rank = str(PairRanks.rank(known, F.col("left_id"), F.col("right_id")))
+    assert rank.count("left_id") == rank.count("right_id") == 1
